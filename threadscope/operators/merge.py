@@ -34,15 +34,16 @@ def valid_post_key(c: Column | str = "post_id") -> Column:
 
 
 def collapse_batch(batch: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Per post_id: the values of the last row, the forum of the first row and the first arrival key."""
+    """Per post_id: the values of the last row, the forum of the first row, first and last arrival keys."""
     key = F.struct(*[F.col(c) for c in order])
     return (batch.groupBy("post_id")
             .agg(F.max_by(F.struct(*VALUE_COLUMNS), key).alias("last"),
                  F.min_by(F.col("forum"), key).alias("first_forum"),
-                 F.min(key).alias("first_key")))
+                 F.min(key).alias("first_key"), F.max(key).alias("last_key")))
 
 
-def merge_posts(store: DataFrame, batch: DataFrame, order: Sequence[str]) -> DataFrame:
+def merge_posts(store: DataFrame, batch: DataFrame, order: Sequence[str],
+                version_col: str | None = None) -> DataFrame:
     """Upsert parsed rows into the post store by post_id; returns the whole next store.
 
     `order` names the batch columns giving arrival order (rows equal in it must
@@ -51,25 +52,34 @@ def merge_posts(store: DataFrame, batch: DataFrame, order: Sequence[str]) -> Dat
     cluster_id NULL and id = largest existing id + rank of its first arrival
     among the new posts. The rank is computed with a distributed numbering, so
     no task ever holds all new posts.
+
+    With `version_col`, the store carries the arrival key that last set each
+    post, and a batch row only applies when it arrived later, so redelivered
+    or late rows in later batches never overwrite newer values.
     """
     agg = collapse_batch(batch.where(valid_post_key()), order)
     keys = store.select("post_id")
     max_id = store.agg(F.max("id")).first()[0] or 0
+    cols = POST_COLUMNS + ([version_col] if version_col else [])
 
     new = agg.join(keys, "post_id", "left_anti")
     ranked = global_row_number(new, [F.col("first_key")], out="_rank")
+    extra = [F.col("last_key").alias(version_col)] if version_col else []
     new_rows = ranked.select(
         (F.lit(max_id) + F.col("_rank")).cast("long").alias("id"), "post_id",
         F.col("first_forum").alias("forum"),
         *[F.col("last." + c).alias(c) for c in VALUE_COLUMNS],
-        F.lit(None).cast("int").alias("cluster_id"))
+        F.lit(None).cast("int").alias("cluster_id"), *extra)
 
-    upd = store.join(agg.select("post_id", "last"), "post_id", "left")
+    upd = store.join(agg.select("post_id", "last", "last_key"), "post_id", "left")
     hit = F.col("last").isNotNull()
+    if version_col:
+        hit = hit & (F.col(version_col).isNull() | (F.col("last_key") > F.col(version_col)))
+    extra = [F.when(hit, F.col("last_key")).otherwise(F.col(version_col)).alias(version_col)] if version_col else []
     updated = upd.select("id", "post_id", "forum",
                          *[F.when(hit, F.col("last." + c)).otherwise(F.col(c)).alias(c) for c in VALUE_COLUMNS],
-                         "cluster_id")
-    return updated.unionByName(new_rows).select(*POST_COLUMNS)
+                         "cluster_id", *extra)
+    return updated.unionByName(new_rows).select(*cols)
 
 
 def validate_post_updates(updates: DataFrame) -> DataFrame:
@@ -131,13 +141,13 @@ def backfill_clean_text(posts: DataFrame, limit: int | None = 2000, force: bool
         chosen = F.coalesce(cand, F.lit(False))
         store = posts.withColumn("clean_text", F.when(chosen, new_text).otherwise(F.col("clean_text")))
         cleaned = posts.where(chosen).select("id", new_text.alias("clean_text"))
-        return store.select(*POST_COLUMNS), cleaned
+        return store.select(*posts.columns), cleaned
     ids = newest(posts.where(cand).select("id"), limit).select("id", F.lit(True).alias("_chosen"))
     if limit <= BROADCAST_ID_LIMIT:
         ids = F.broadcast(ids)
     j = posts.join(ids, "id", "left")
     hit = F.col("_chosen").isNotNull()
-    store = j.withColumn("clean_text", F.when(hit, new_text).otherwise(F.col("clean_text"))).select(*POST_COLUMNS)
+    store = j.withColumn("clean_text", F.when(hit, new_text).otherwise(F.col("clean_text"))).select(*posts.columns)
     cleaned = j.where(hit).select("id", new_text.alias("clean_text"))
     return store, cleaned
 
@@ -153,5 +163,5 @@ def update_cluster_ids(posts: DataFrame, labels: DataFrame) -> DataFrame:
 def upsert_by_key(store: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
     """Stored rows whose key is not in the batch (unchanged, repeats kept) plus one batch row per key."""
     one_per_key = batch.dropDuplicates(list(key))
-    kept = store.join(one_per_key.select(*key), list(key), "left_anti")
+    kept = store.join(one_per_key.select(*key), list(key), "left_anti").select(*store.columns)
     return kept.unionByName(one_per_key.select(*store.columns))

@@ -62,9 +62,9 @@ def composed_texts(posts: DataFrame) -> DataFrame:
     return posts.select("id", tx.compose_text("title", "body").alias("text"))
 
 
-def ad_flags(posts: DataFrame, markers: Sequence[str] = tx.AD_MARKERS) -> DataFrame:
-    """Ad flag of each post's entry text (title and body)."""
-    return posts.select("id", tx.flag_ads(tx.compose_text("title", "body"), markers).alias("flagged"))
+def ad_flags(texts: DataFrame, key: str, text: str, markers: Sequence[str] = tx.AD_MARKERS) -> DataFrame:
+    """Ad flag of each entry text: any promotion marker anywhere, case-insensitive."""
+    return texts.select(key, tx.flag_ads(text, markers).alias("flagged"))
 
 
 def image_urls(posts: DataFrame) -> DataFrame:

@@ -64,10 +64,6 @@ def compose_text(spark: SparkSession, base: str) -> DataFrame:
     return po.composed_texts(Tables(spark, base).posts)
 
 
-def flag_ads(spark: SparkSession, base: str) -> DataFrame:
-    return po.ad_flags(Tables(spark, base).posts)
-
-
 def detect_image_url(spark: SparkSession, base: str) -> DataFrame:
     return po.image_urls(Tables(spark, base).posts)
 
@@ -329,3 +325,87 @@ def clean_pending_posts(spark: SparkSession, base: str) -> DataFrame:
     snap = store.read_snapshot(spark, root)
     ids = cleaned.select("id")
     return snap.join(ids, "id", "left_semi").select("id", "clean_text")
+
+
+# ---- landed listing pages -------------------------------------------------------------------
+
+def _parsed(spark: SparkSession, base: str):
+    from threadscope.sources import listing
+
+    pages = Tables(spark, base).listing_pages
+    return pages, listing.parse_pages(pages)
+
+
+def parse_listing_posts(spark: SparkSession, base: str) -> DataFrame:
+    from threadscope.sources import listing
+
+    pages, parsed = _parsed(spark, base)
+    return listing.listing_posts(parsed, pages, SITE_BASE)
+
+
+def listing_next_cursor(spark: SparkSession, base: str) -> DataFrame:
+    from threadscope.sources import listing
+
+    _, parsed = _parsed(spark, base)
+    return listing.next_cursors(parsed)
+
+
+def parse_created_at(spark: SparkSession, base: str) -> DataFrame:
+    from threadscope.sources import listing
+
+    _, parsed = _parsed(spark, base)
+    return listing.time_attributes(parsed)
+
+
+def extract_post_id(spark: SparkSession, base: str) -> DataFrame:
+    from threadscope.sources import listing
+
+    _, parsed = _parsed(spark, base)
+    return listing.entry_post_ids(parsed)
+
+
+def resolve_post_url(spark: SparkSession, base: str) -> DataFrame:
+    from threadscope.sources import listing
+
+    _, parsed = _parsed(spark, base)
+    return listing.entry_post_urls(parsed, SITE_BASE)
+
+
+def ingest_budget(spark: SparkSession, base: str) -> DataFrame:
+    from threadscope.operators import ingest
+
+    pages, parsed = _parsed(spark, base)
+    return ingest.admitted_pages(pages, parsed, 200, 200).drop("visit")
+
+
+def ingest_counts(spark: SparkSession, base: str) -> DataFrame:
+    from threadscope.operators import ingest
+
+    pages, parsed = _parsed(spark, base)
+    return ingest.ingest_counts(ingest.admitted_pages(pages, parsed, 200, 200))
+
+
+def crawl_coverage(spark: SparkSession, base: str) -> DataFrame:
+    from threadscope.operators import ingest
+    from threadscope.sources import listing
+
+    pages, parsed = _parsed(spark, base)
+    parsed = store.cut_lineage(parsed)
+    return ingest.crawl_coverage(pages, parsed, listing.listing_posts(parsed, pages, SITE_BASE))
+
+
+def scrape_ingest(spark: SparkSession, base: str) -> DataFrame:
+    """Crawler job: admit pages by budget, parse entries, merge them into a new post-store snapshot."""
+    from threadscope.operators import ingest
+    from threadscope.sources import listing
+
+    t = Tables(spark, base)
+    pages = t.listing_pages
+    parsed = store.cut_lineage(listing.parse_pages(pages))
+    admitted = store.cut_lineage(ingest.admitted_pages(pages, parsed, 200, 200))
+    ingest.log_ingest(ingest.ingest_counts(admitted))
+    rows = ingest.admitted_rows(listing.listing_posts(parsed, pages, SITE_BASE), admitted)
+    merged = mg.merge_posts(t.posts, rows, ["crawl_id", "visit", "page_no", "page_id", "position"])
+    root = store.work_root(spark, "posts")
+    store.write_snapshot(merged, root, "scrape_ingest")
+    return store.read_snapshot(spark, root)

@@ -14,6 +14,7 @@ All folders live under the cluster's shared checkpoint directory
 from __future__ import annotations
 
 import datetime as _dt
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,11 +29,18 @@ MARKER_SCHEMA = T.StructType([
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder the session names; raises when none is set."""
+    """The shared checkpoint folder the session names.
+
+    On a cluster it must be configured (`spark.checkpoint.dir`); only a
+    single-machine session (master local[...]) without one gets a fresh
+    folder of its own.
+    """
     sc = spark.sparkContext
     d = sc.getCheckpointDir()
     if not d:
         d = spark.conf.get("spark.checkpoint.dir", None)
+        if not d and sc.master.startswith("local"):
+            d = tempfile.mkdtemp(prefix="threadscope-")
         if d:
             sc.setCheckpointDir(d)
             d = sc.getCheckpointDir()
@@ -111,3 +119,17 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise df in the shared checkpoint folder and continue from the copy."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def write_batch(df: DataFrame, table_root: str, batch_id: int) -> str:
+    """Write one micro-batch's rows of an append-only table, once per batch id."""
+    return write_snapshot(df, table_root, f"batch-{batch_id:010d}")
+
+
+def read_batches(spark: SparkSession, table_root: str, schema: T.StructType) -> DataFrame:
+    """All published batches of an append-only table (each batch id once)."""
+    m = _markers(spark, table_root)
+    if m is None:
+        return spark.createDataFrame([], schema)
+    paths = [r["path"] for r in m.groupBy("snapshot").agg(F.max_by("path", "published_at").alias("path")).collect()]
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
