@@ -201,3 +201,23 @@ def tokenize(text: Column | str, stop_words: Iterable[str] | None = None) -> Col
 def lower_squeezed(c: Column | str) -> Column:
     """Case- and spacing-insensitive form of a text: lower case, single spaces, trimmed."""
     return normalize_whitespace(F.lower(F.coalesce(_col(c), F.lit(""))))
+
+
+# ---- the same rules as DuckDB SQL, for reference queries -----------------------------------------
+
+WS_SQL = r"'[\s\p{Z}\x0b\x1c-\x1f\x85]'"
+NORMALIZE_SQL = "trim(regexp_replace(coalesce({x}, ''), '[\\s\\p{{Z}}\\x0b\\x1c-\\x1f\\x85]+', ' ', 'g'))"
+CLEAN_SQL = ("trim(regexp_replace(regexp_replace(regexp_replace(regexp_replace(coalesce({x}, ''), "
+             "'<[^>]+>', ' ', 'g'), 'http[^\\s\\p{{Z}}\\x0b\\x1c-\\x1f\\x85]+', ' ', 'g'), "
+             "'[\\r\\n\\t]+', ' ', 'g'), '[\\s\\p{{Z}}\\x0b\\x1c-\\x1f\\x85]+', ' ', 'g'))")
+
+
+def stop_words_sql() -> str:
+    """The default stop list as a DuckDB list literal."""
+    return "[" + ", ".join("'" + w.replace("'", "''") + "'" for w in sorted(set(english_stop_words()))) + "]"
+
+
+def tokens_sql(x: str) -> str:
+    """DuckDB expression with the tokenize rules applied to column `x`."""
+    return (f"list_filter(regexp_extract_all(lower(coalesce({x}, '')), '[\\p{{L}}\\p{{N}}_]{{2,}}'), "
+            f"lambda t: NOT list_contains({stop_words_sql()}, t))")

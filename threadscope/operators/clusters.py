@@ -153,3 +153,74 @@ def recent_cluster_posts(posts: DataFrame, k: int = 8, n: int = 5) -> DataFrame:
             .select("cluster_id", "id", "title", "post_url", "created_at")
             .withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
             .select("cluster_id", "rank", "id", "title", "post_url"))
+
+
+# ---- reference SQL (DuckDB) ------------------------------------------------------------------
+
+def _centre_sql(version: str, k: int) -> str:
+    return (vops.version_ctes_sql(version, k) +
+            ", el AS (SELECT cluster_id, i, avg(x) AS m FROM (SELECT cluster_id, "
+            "unnest(generate_series(1, len(vector))) AS i, unnest(vector) AS x FROM mem) GROUP BY 1, 2), "
+            "nrm AS (SELECT cluster_id, sqrt(sum(m * m)) AS nn FROM el GROUP BY 1), "
+            "cent AS (SELECT el.cluster_id, list(el.m / (nrm.nn + 1e-12) ORDER BY el.i) AS centroid "
+            "FROM el JOIN nrm USING (cluster_id) GROUP BY 1), "
+            "sizes AS (SELECT cluster_id, count(*) AS size FROM mem GROUP BY 1), "
+            f"allc AS (SELECT CAST(r.range AS INTEGER) AS cluster_id, coalesce(s.size, 0) AS size, "
+            "coalesce(c.centroid, list_transform(range((SELECT n FROM vlen)), lambda x: 0.0::DOUBLE)) AS centroid "
+            f"FROM range({k}) r LEFT JOIN sizes s ON s.cluster_id = r.range LEFT JOIN cent c ON c.cluster_id = r.range)")
+
+
+CLUSTER_CENTROIDS_SQL = _centre_sql("tfidf_svd_v2", 8) + " SELECT cluster_id, size, centroid FROM allc"
+
+CLUSTER_SIZES_SQL = _centre_sql("tfidf_svd_v2", 8) + " SELECT cluster_id, size FROM allc"
+
+CENTROID_DISTANCES_SQL = (_centre_sql("tfidf_svd_v2", 8) +
+                          " SELECT pts.post_row_id, allc.cluster_id, list_distance(pts.vector, allc.centroid) AS distance"
+                          " FROM pts, allc")
+
+CLUSTER_INERTIA_SQL = (vops.version_ctes_sql("tfidf_svd_v2", 8) +
+                       ", el AS (SELECT cluster_id, i, avg(x) AS m FROM (SELECT cluster_id, "
+                       "unnest(generate_series(1, len(vector))) AS i, unnest(vector) AS x FROM mem) GROUP BY 1, 2), "
+                       "mean AS (SELECT cluster_id, list(m ORDER BY i) AS m FROM el GROUP BY 1), "
+                       "d AS (SELECT mem.cluster_id, list_distance(mem.vector, mean.m) AS dist FROM mem JOIN mean "
+                       "USING (cluster_id)), agg AS (SELECT cluster_id, count(*) AS size, sum(dist * dist) AS sse, "
+                       "avg(dist) AS mean_distance FROM d GROUP BY 1) "
+                       "SELECT CAST(r.range AS INTEGER) AS cluster_id, coalesce(a.size, 0) AS size, "
+                       "coalesce(a.sse, 0.0) AS sse, a.mean_distance FROM range(8) r LEFT JOIN agg a "
+                       "ON a.cluster_id = r.range")
+
+
+def _reps_sql(members_only: bool) -> str:
+    cond = " WHERE pl.cluster_id = allc.cluster_id" if members_only else ""
+    return (_centre_sql("tfidf_svd_v2", 8) +
+            ", pl AS (SELECT pts.post_row_id, pts.vector, p.cluster_id, p.title FROM pts JOIN posts p "
+            "ON p.id = pts.post_row_id), "
+            "d AS (SELECT allc.cluster_id, pl.post_row_id, list_distance(pl.vector, allc.centroid) AS distance, "
+            f"pl.title FROM pl, allc{cond}) "
+            "SELECT cluster_id, rank, post_row_id, distance, title_snip FROM (SELECT cluster_id, "
+            "CAST(row_number() OVER (PARTITION BY cluster_id ORDER BY round(distance, 12), post_row_id) AS INTEGER) "
+            "AS rank, post_row_id, distance, substring(coalesce(title, ''), 1, 120) AS title_snip FROM d) "
+            "WHERE rank <= 3")
+
+
+CLUSTER_REPRESENTATIVES_SQL = _reps_sql(False)
+
+REPRESENTATIVES_MEMBERS_ONLY_SQL = _reps_sql(True)
+
+TOPIC_LOOKUP_SQL = ("SELECT CAST(r.range AS INTEGER) AS cluster_id, coalesce(t.top_terms, '') AS top_terms "
+                    "FROM range(12) r LEFT JOIN (SELECT DISTINCT cluster_id, top_terms FROM cluster_topics "
+                    "WHERE model_version = 'tfidf_svd_v2' AND k = 12) t ON t.cluster_id = r.range")
+
+ALL_CLUSTER_SLOTS_SQL = ("WITH dv AS (SELECT DISTINCT * FROM post_vectors WHERE model_version = 'tfidf_svd_v2'), "
+                         "m AS (SELECT p.cluster_id FROM dv JOIN posts p ON p.id = dv.post_row_id "
+                         "WHERE p.cluster_id BETWEEN 0 AND 11), s AS (SELECT cluster_id, count(*) AS size FROM m "
+                         "GROUP BY 1), t AS (SELECT DISTINCT cluster_id, top_terms FROM cluster_topics "
+                         "WHERE model_version = 'tfidf_svd_v2' AND k = 12) "
+                         "SELECT CAST(r.range AS INTEGER) AS cluster_id, coalesce(s.size, 0) AS size, "
+                         "coalesce(t.top_terms, '') AS top_terms FROM range(12) r "
+                         "LEFT JOIN s ON s.cluster_id = r.range LEFT JOIN t ON t.cluster_id = r.range")
+
+RECENT_CLUSTER_POSTS_SQL = ("SELECT cluster_id, rank, id, title, post_url FROM (SELECT cluster_id, "
+                            "CAST(row_number() OVER (PARTITION BY cluster_id ORDER BY created_at DESC NULLS LAST, "
+                            "id DESC) AS INTEGER) AS rank, id, title, post_url FROM posts "
+                            "WHERE cluster_id BETWEEN 0 AND 7) WHERE rank <= 5")

@@ -165,3 +165,73 @@ def upsert_by_key(store: DataFrame, batch: DataFrame, key: Sequence[str]) -> Dat
     one_per_key = batch.dropDuplicates(list(key))
     kept = store.join(one_per_key.select(*key), list(key), "left_anti").select(*store.columns)
     return kept.unionByName(one_per_key.select(*store.columns))
+
+
+# ---- reference SQL (DuckDB) ------------------------------------------------------------------
+
+_VALUES = ", ".join(VALUE_COLUMNS)
+
+
+def merge_posts_sql(batch: str, order: str) -> str:
+    """The post store after merging `batch` (a SELECT over feed-shaped rows) in `order`."""
+    picks = ", ".join(f"CASE WHEN a.post_id IS NOT NULL THEN a.last.{c} ELSE p.{c} END AS {c}" for c in VALUE_COLUMNS)
+    news = ", ".join(f"a.last.{c} AS {c}" for c in VALUE_COLUMNS)
+    return (f"WITH b AS (SELECT * FROM ({batch}) WHERE post_id IS NOT NULL AND post_id <> ''), "
+            f"agg AS (SELECT post_id, arg_max(struct_pack({_VALUES}), {order}) AS last, "
+            f"arg_min(forum, {order}) AS first_forum, min({order}) AS first_key FROM b GROUP BY post_id), "
+            "mx AS (SELECT coalesce(max(id), 0) AS m FROM posts), "
+            f"upd AS (SELECT p.id, p.post_id, p.forum, {picks}, p.cluster_id FROM posts p LEFT JOIN agg a "
+            "USING (post_id)), "
+            f"new AS (SELECT CAST(mx.m + row_number() OVER (ORDER BY a.first_key) AS BIGINT) AS id, a.post_id, "
+            f"a.first_forum AS forum, {news}, CAST(NULL AS INTEGER) AS cluster_id FROM agg a, mx "
+            "WHERE a.post_id NOT IN (SELECT post_id FROM posts)) "
+            "SELECT * FROM upd UNION ALL SELECT * FROM new")
+
+
+UPSERT_POSTS_SQL = merge_posts_sql("SELECT * FROM post_updates", "update_id")
+
+APPLY_POST_UPDATES_SQL = merge_posts_sql("SELECT * FROM post_updates WHERE regexp_full_match(post_id, '[a-z0-9]+')",
+                                         "update_id")
+
+VALIDATE_POST_UPDATES_SQL = ("SELECT update_id, any_value(post_id) AS post_id, CASE WHEN any_value(post_id) IS NULL "
+                             "OR any_value(post_id) = '' THEN 'missing_post_id' WHEN NOT regexp_full_match("
+                             "any_value(post_id), '[a-z0-9]+') THEN 'bad_post_id' ELSE 'ok' END AS status, "
+                             "count(*) AS deliveries FROM post_updates GROUP BY update_id")
+
+_FEED = ", ".join(["update_id", "forum", *VALUE_COLUMNS, "fetched_at"])
+LATEST_UPDATE_PER_POST_SQL = (f"SELECT post_id, l.*, n_updates, first_fetched_at FROM (SELECT post_id, "
+                              f"arg_max(struct_pack({_FEED}), update_id) AS l, count(DISTINCT update_id) AS n_updates, "
+                              "min(fetched_at) AS first_fetched_at FROM post_updates WHERE post_id IS NOT NULL AND "
+                              "post_id <> '' GROUP BY post_id)")
+
+CROSS_FORUM_POST_IDS_SQL = ("SELECT post_id, list_sort(list(DISTINCT forum)) AS forums, arg_min(forum, update_id) AS "
+                            "first_forum, count(DISTINCT update_id) AS n_updates FROM post_updates WHERE post_id IS "
+                            "NOT NULL AND post_id <> '' GROUP BY post_id HAVING count(DISTINCT forum) >= 2")
+
+_NEW_TEXT = tx.CLEAN_SQL.format(x="coalesce(title, '') || ' ' || coalesce(body, '')")
+_CHOSEN = ("SELECT id FROM posts WHERE NOT coalesce(is_ad, false) AND coalesce(clean_text, '') = '' "
+           "ORDER BY id DESC LIMIT 2000")
+
+BACKFILL_CLEAN_TEXT_SQL = (f"SELECT id, post_id, forum, title, body, CASE WHEN id IN ({_CHOSEN}) THEN {_NEW_TEXT} "
+                           "ELSE clean_text END AS clean_text, author_masked, created_at, post_url, image_url, is_ad, "
+                           "cluster_id FROM posts")
+
+CLEAN_PENDING_POSTS_SQL = f"SELECT id, {_NEW_TEXT} AS clean_text FROM posts WHERE id IN ({_CHOSEN})"
+
+UPDATE_CLUSTER_IDS_SQL = ("WITH lab AS (SELECT DISTINCT post_row_id AS id, CAST(post_row_id % 8 AS INTEGER) AS c "
+                          "FROM post_vectors WHERE model_version = 'tfidf_svd_v2') "
+                          "SELECT p.id, p.post_id, CASE WHEN lab.id IS NOT NULL THEN lab.c ELSE p.cluster_id END "
+                          "AS cluster_id FROM posts p LEFT JOIN lab USING (id)")
+
+UPSERT_EMBEDDINGS_SQL = ("WITH n AS (SELECT DISTINCT post_row_id, 'tfidf+svd' AS method, CAST(len(vector) AS INTEGER) "
+                         "AS dim, list_transform(vector, lambda x: -x) AS vector, 'tfidf_svd_v2' AS model_version, "
+                         "TIMESTAMP '2025-01-01 00:00:00' AS created_at FROM post_vectors WHERE model_version = "
+                         "'tfidf_svd_v1' AND post_row_id % 3 = 0) "
+                         "SELECT * FROM post_vectors s WHERE NOT EXISTS (SELECT 1 FROM n WHERE n.post_row_id = "
+                         "s.post_row_id AND n.model_version = s.model_version) UNION ALL SELECT * FROM n")
+
+UPSERT_CLUSTER_TOPICS_SQL = ("WITH n AS (SELECT 'tfidf_svd_v2' AS model_version, 12 AS k, CAST(range AS INTEGER) AS "
+                             "cluster_id, 'term' || range AS top_terms, TIMESTAMP '2025-01-01 00:00:00' AS created_at "
+                             "FROM range(12)) SELECT * FROM cluster_topics s WHERE NOT EXISTS (SELECT 1 FROM n WHERE "
+                             "n.model_version = s.model_version AND n.k = s.k AND n.cluster_id = s.cluster_id) "
+                             "UNION ALL SELECT * FROM n")

@@ -83,3 +83,44 @@ def post_snippets(posts: DataFrame) -> DataFrame:
 def masked_names(names: DataFrame, key: str, name_col: str, salt: str = "") -> DataFrame:
     """Pseudonymise a name column: 'user_NNNNNN', or 'user_unknown' for empty names."""
     return names.select(key, tx.mask_author(name_col, salt).alias("masked"))
+
+
+# ---- reference SQL (DuckDB, tables as views by name) ------------------------------------------
+
+_ELIGIBLE = "SELECT id, clean_text FROM posts WHERE clean_text IS NOT NULL AND clean_text <> '' " \
+            "AND NOT coalesce(is_ad, false)"
+
+ELIGIBLE_POSTS_SQL = _ELIGIBLE
+
+PENDING_POSTS_SQL = ("SELECT id, title, body FROM posts "
+                     "WHERE coalesce(clean_text, '') = '' AND NOT coalesce(is_ad, false)")
+
+LATEST_POSTS_SQL = (f"SELECT id, clean_text, rank FROM (SELECT id, clean_text, "
+                    f"CAST(row_number() OVER (ORDER BY id DESC) AS INTEGER) AS rank FROM ({_ELIGIBLE})) "
+                    f"WHERE rank <= 5000")
+
+VALID_LABELS_SQL = "SELECT id, cluster_id FROM posts WHERE cluster_id BETWEEN 0 AND 7"
+
+NORMALIZED_TITLES_SQL = f"SELECT id, {tx.NORMALIZE_SQL.format(x='title')} AS value FROM posts"
+
+CLEANED_BODIES_SQL = f"SELECT id, {tx.CLEAN_SQL.format(x='body')} AS cleaned FROM posts"
+
+COMPOSED_TEXTS_SQL = "SELECT id, coalesce(title, '') || ' ' || coalesce(body, '') AS text FROM posts"
+
+AD_FLAGS_SQL = ("SELECT id, (contains(t, 'promoted') OR contains(t, 'advertisement') OR contains(t, 'sponsored')) "
+                "AS flagged FROM (SELECT id, lower(coalesce(title, '') || ' ' || coalesce(body, '')) AS t FROM posts)")
+
+IMAGE_URLS_SQL = ("SELECT id, CASE WHEN post_url <> '' AND (lower(post_url) LIKE '%.jpg' OR lower(post_url) LIKE "
+                  "'%.jpeg' OR lower(post_url) LIKE '%.png' OR lower(post_url) LIKE '%.gif' OR lower(post_url) "
+                  "LIKE '%.webp' OR contains(lower(post_url), 'i.redd.it/') OR contains(lower(post_url), "
+                  "'preview.redd.it/')) THEN post_url END AS image_url FROM posts")
+
+POST_TOKENS_SQL = f"SELECT id, {tx.tokens_sql('clean_text')} AS tokens FROM posts"
+
+POST_SNIPPETS_SQL = ("SELECT id, substring(coalesce(title, ''), 1, 120) AS title_snip, "
+                     "substring(coalesce(clean_text, ''), 1, 220) AS text_snip FROM posts")
+
+_NAME = tx.NORMALIZE_SQL.format(x="text")
+MASKED_QUERY_TEXTS_SQL = (f"SELECT query_id, CASE WHEN n = '' THEN 'user_unknown' ELSE 'user_' || "
+                          f"lpad(CAST((CAST(('0x' || substring(sha256(n), 1, 15)) AS UBIGINT) % 1000000) AS VARCHAR), "
+                          f"6, '0') END AS masked FROM (SELECT query_id, {_NAME} AS n FROM topic_queries)")

@@ -78,3 +78,18 @@ def frequent_terms(posts: DataFrame, stop_words: Sequence[str] | None = None,
     counts = toks.groupBy("term").agg(F.count(F.lit(1)).alias("est_count"))
     n = counts.agg(F.sum("est_count")).first()[0] or 0
     return counts.where(F.col("est_count") >= F.lit(support * n)).select("term", "est_count")
+
+
+# ---- reference SQL (DuckDB) ------------------------------------------------------------------
+
+AD_RATE_BY_FORUM_SQL = ("SELECT forum, count(*) AS n_posts, count(*) FILTER (WHERE is_ad) AS n_ads, "
+                        "count(*) FILTER (WHERE is_ad IS NULL) AS n_unknown, "
+                        "count(*) FILTER (WHERE is_ad) / count(*) AS ad_rate FROM posts GROUP BY forum")
+
+TOPIC_TREND_WEEKLY_SQL = ("SELECT CAST(date_trunc('week', created_at) AS DATE) AS week_start, cluster_id, "
+                          "count(*) AS n_posts FROM posts WHERE cluster_id BETWEEN 0 AND 7 AND created_at IS NOT NULL "
+                          "GROUP BY 1, 2")
+
+TOPIC_FORUM_MIX_SQL = ("SELECT cluster_id, forum, count(*) AS n_posts, "
+                       "count(*) / sum(count(*)) OVER (PARTITION BY cluster_id) AS share "
+                       "FROM posts WHERE cluster_id BETWEEN 0 AND 7 GROUP BY 1, 2")

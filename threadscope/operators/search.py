@@ -100,3 +100,42 @@ def assign_new_posts(posts: DataFrame, model_terms: DataFrame, vectors: DataFram
     unl = posts.where(F.col("cluster_id").isNull())
     texts = eligible_posts(unl)
     return nearest_cluster(texts, model_terms, vectors, posts, version, k, "id", "clean_text", stop_words)
+
+
+# ---- reference SQL (DuckDB) ------------------------------------------------------------------
+
+def _routed_sql(texts: str, key: str, text: str, version: str = "tfidf_svd_v2", k: int = 8) -> str:
+    """CTEs up to routed (key, cluster_id, distance, matched)."""
+    centres = cl._centre_sql(version, k)
+    emb = tfidf.embed_sql(texts, key, text, version)
+    return (centres + ", " + emb +
+            f", cd AS (SELECT embm.{key}, allc.cluster_id, embm.matched, CASE WHEN NOT embm.matched OR "
+            "list_bool_and(list_transform(allc.centroid, lambda x: x = 0)) THEN 1.0 ELSE 1.0 - "
+            "list_dot_product(embm.vector, allc.centroid) / (sqrt(list_sum(list_transform(embm.vector, lambda x: x * x))) "
+            "* sqrt(list_sum(list_transform(allc.centroid, lambda x: x * x)))) END AS distance FROM embm, allc), "
+            f"routed AS (SELECT {key}, cluster_id, distance, matched FROM (SELECT *, row_number() OVER "
+            f"(PARTITION BY {key} ORDER BY round(distance, 12), cluster_id) AS rn FROM cd) WHERE rn = 1)")
+
+
+NEAREST_CLUSTER_SQL = (_routed_sql("SELECT query_id, text FROM topic_queries", "query_id", "text") +
+                       " SELECT query_id, cluster_id, distance, matched FROM routed")
+
+ASSIGN_NEW_POSTS_SQL = (_routed_sql("SELECT id, clean_text FROM posts WHERE cluster_id IS NULL AND clean_text IS NOT "
+                                    "NULL AND clean_text <> '' AND NOT coalesce(is_ad, false)", "id", "clean_text") +
+                        " SELECT id, cluster_id, distance, matched FROM routed")
+
+QUERY_TOPIC_COUNTS_SQL = (_routed_sql("SELECT query_id, text FROM topic_queries", "query_id", "text") +
+                          ", qn AS (SELECT query_id, " + tx.NORMALIZE_SQL.format(x="lower(coalesce(text, ''))") +
+                          " AS norm FROM topic_queries), agg AS (SELECT cluster_id, count(*) AS n_queries, "
+                          "count(DISTINCT norm) AS n_distinct_texts FROM routed JOIN qn USING (query_id) WHERE matched "
+                          "GROUP BY 1) SELECT CAST(r.range AS INTEGER) AS cluster_id, coalesce(a.n_queries, 0) AS "
+                          "n_queries, coalesce(a.n_distinct_texts, 0) AS n_distinct_texts FROM range(8) r LEFT JOIN "
+                          "agg a ON a.cluster_id = r.range")
+
+UNMATCHED_QUERIES_SQL = ("WITH q AS (SELECT query_id, text, submitted_at, " +
+                         tx.NORMALIZE_SQL.format(x="lower(coalesce(text, ''))") + " AS text_norm FROM topic_queries), "
+                         "qq AS (SELECT * FROM q WHERE text_norm <> ''), "
+                         "known AS (SELECT DISTINCT query_id FROM (SELECT query_id, unnest(" + tx.tokens_sql("text") +
+                         ") AS term FROM qq) JOIN (SELECT term FROM model_terms WHERE model_version = 'tfidf_svd_v2') "
+                         "USING (term)) SELECT text_norm, count(*) AS n_queries, min(submitted_at) AS "
+                         "first_submitted_at FROM qq WHERE query_id NOT IN (SELECT query_id FROM known) GROUP BY 1")

@@ -137,3 +137,68 @@ def embed_texts(texts: DataFrame, model_terms: DataFrame, version: str, key: str
 
 def idf(n: int, df: int) -> float:
     return math.log((1 + n) / (1 + df)) + 1
+
+
+# ---- reference SQL (DuckDB) ------------------------------------------------------------------
+
+_ELIGIBLE_SQL = ("SELECT id, clean_text FROM posts WHERE clean_text IS NOT NULL AND clean_text <> '' "
+                 "AND NOT coalesce(is_ad, false)")
+
+
+def corpus_vocabulary_sql(min_df: int, max_df: float | None, max_features: int) -> str:
+    """CTEs e, n, c (doc-term counts) and voc (term, term_idx, cf, df, idf) over the eligible posts."""
+    from threadscope.functions.text import tokens_sql
+
+    upper = f" AND df <= {max_df} * n.n" if max_df is not None else ""
+    return (f"WITH e AS ({_ELIGIBLE_SQL}), n AS (SELECT count(*) AS n FROM e), "
+            f"tok AS (SELECT id, unnest({tokens_sql('clean_text')}) AS term FROM e), "
+            "c AS (SELECT id, term, count(*) AS cnt FROM tok GROUP BY 1, 2), "
+            "s AS (SELECT term, sum(cnt) AS cf, count(*) AS df FROM c GROUP BY 1), "
+            f"kept AS (SELECT s.* FROM s, n WHERE df >= {min_df}{upper} ORDER BY cf DESC, term LIMIT {max_features}), "
+            "voc AS (SELECT term, CAST(row_number() OVER (ORDER BY term) - 1 AS INTEGER) AS term_idx, "
+            "CAST(cf AS BIGINT) AS cf, df, ln((1 + n.n) / (1 + df)) + 1 AS idf FROM kept, n)")
+
+
+VOCABULARY_SQL = corpus_vocabulary_sql(5, 0.7, 5000) + " SELECT term, term_idx, cf, df, idf FROM voc"
+
+IDF_WEIGHTS_SQL = corpus_vocabulary_sql(1, None, 3000) + " SELECT term, df, idf FROM voc"
+
+TFIDF_MATRIX_SQL = (corpus_vocabulary_sql(5, 0.7, 5000) +
+                    ", w AS (SELECT c.id, c.term, voc.term_idx, c.cnt * voc.idf AS raw FROM c JOIN voc USING (term)) "
+                    "SELECT id, term, term_idx, raw / sqrt(sum(raw * raw) OVER (PARTITION BY id)) AS weight FROM w")
+
+
+def stored_weights_sql(texts: str, key: str, text: str, version: str) -> str:
+    """CTEs qc (key, term, cnt) and qw (key, term, term_idx, weight) for texts against a stored vocabulary."""
+    from threadscope.functions.text import tokens_sql
+
+    return (f"qt AS (SELECT {key}, unnest({tokens_sql(text)}) AS term FROM ({texts})), "
+            f"qc AS (SELECT {key}, term, count(*) AS cnt FROM qt GROUP BY 1, 2), "
+            f"mt AS (SELECT * FROM model_terms WHERE model_version = '{version}'), "
+            f"qr AS (SELECT qc.{key}, qc.term, mt.term_idx, qc.cnt * mt.idf AS raw FROM qc JOIN mt USING (term)), "
+            f"qw AS (SELECT {key}, term, term_idx, raw / sqrt(sum(raw * raw) OVER (PARTITION BY {key})) AS weight "
+            f"FROM qr)")
+
+
+def embed_sql(texts: str, key: str, text: str, version: str) -> str:
+    """CTEs up to emb (key, vector, matched) for texts projected into a stored space."""
+    return (stored_weights_sql(texts, key, text, version) +
+            ", width AS (SELECT max(len(loading)) AS n FROM mt), "
+            f"zz AS (SELECT qw.{key}, i, sum(qw.weight * x) AS z FROM qw JOIN (SELECT term, "
+            "unnest(generate_series(1, len(loading))) AS i, unnest(loading) AS x FROM mt) l USING (term) "
+            "GROUP BY 1, 2), "
+            f"zn AS (SELECT {key}, sqrt(sum(z * z)) AS nn FROM zz GROUP BY 1), "
+            f"zv AS (SELECT zz.{key}, list(zz.z / (zn.nn + 1e-12) ORDER BY zz.i) AS vector FROM zz JOIN zn "
+            f"USING ({key}) GROUP BY 1), "
+            f"emb AS (SELECT t.{key}, coalesce(zv.vector, list_transform(range((SELECT n FROM width)), "
+            "lambda x: 0.0::DOUBLE)) AS vector FROM "
+            f"({texts}) t LEFT JOIN zv USING ({key})), "
+            f"embm AS (SELECT {key}, vector, NOT list_bool_and(list_transform(vector, lambda x: x = 0)) AS matched "
+            "FROM emb)")
+
+
+TFIDF_APPLY_SQL = ("WITH " + stored_weights_sql("SELECT query_id, text FROM topic_queries", "query_id", "text",
+                                                "tfidf_svd_v2") + " SELECT query_id, term, weight FROM qw")
+
+EMBED_QUERIES_SQL = ("WITH " + embed_sql("SELECT query_id, text FROM topic_queries", "query_id", "text",
+                                         "tfidf_svd_v2") + " SELECT query_id, vector FROM emb")

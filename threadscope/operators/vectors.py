@@ -153,3 +153,59 @@ def zero_vector(length: int):
 
 def empty_vectors(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], "post_row_id bigint, vector array<double>")
+
+
+# ---- reference SQL (DuckDB) ------------------------------------------------------------------
+
+def version_ctes_sql(version: str, k: int | None = None) -> str:
+    """CTEs: vlen (the version's length), dv (distinct rows), pts (with a post, of that length), mem (labelled)."""
+    mem = ""
+    if k is not None:
+        mem = (f", mem AS (SELECT dv.post_row_id, dv.vector, p.cluster_id FROM dv JOIN posts p ON p.id = dv.post_row_id "
+               f"WHERE p.cluster_id BETWEEN 0 AND {k - 1} AND len(dv.vector) = (SELECT n FROM vlen))")
+    return (f"WITH vlen AS (SELECT len(vector) AS n FROM post_vectors WHERE model_version = '{version}' "
+            f"GROUP BY 1 ORDER BY count(*) DESC, n DESC LIMIT 1), "
+            f"dv AS (SELECT DISTINCT * FROM post_vectors WHERE model_version = '{version}'), "
+            f"pts AS (SELECT dv.post_row_id, dv.vector FROM dv JOIN posts p ON p.id = dv.post_row_id "
+            f"WHERE len(dv.vector) = (SELECT n FROM vlen)){mem}")
+
+
+VERSION_SLICE_SQL = "SELECT * FROM post_vectors WHERE model_version = 'tfidf_svd_v2'"
+
+LABELED_VECTORS_SQL = ("WITH dv AS (SELECT DISTINCT * FROM post_vectors WHERE model_version = 'tfidf_svd_v2') "
+                       "SELECT dv.post_row_id, dv.vector, p.cluster_id FROM dv JOIN posts p ON p.id = dv.post_row_id "
+                       "WHERE p.cluster_id IS NOT NULL")
+
+LABELED_TEXTS_SQL = ("SELECT id, clean_text, cluster_id FROM posts WHERE cluster_id IS NOT NULL AND id IN "
+                     "(SELECT post_row_id FROM post_vectors WHERE model_version = 'tfidf_svd_v2')")
+
+ORPHAN_EMBEDDINGS_SQL = ("SELECT model_version, post_row_id, count(*) AS n_rows FROM post_vectors v "
+                         "WHERE NOT EXISTS (SELECT 1 FROM posts p WHERE p.id = v.post_row_id) GROUP BY 1, 2")
+
+NORMALIZED_VECTORS_SQL = ("SELECT post_row_id, model_version, "
+                          "list_transform(vector, lambda x: x / (sqrt(list_sum(list_transform(vector, lambda y: y * y))) + 1e-12)) "
+                          "AS vector FROM post_vectors")
+
+VALIDATE_EMBEDDINGS_SQL = """
+WITH lens AS (
+  SELECT model_version, len(vector) AS n, count(*) AS c FROM post_vectors GROUP BY 1, 2),
+vlen AS (
+  SELECT model_version, arg_max(n, c * 100000 + n) AS n FROM lens GROUP BY 1),
+chk AS (
+  SELECT v.*, len(v.vector) <> v.dim AS dim_mismatch, len(v.vector) <> l.n AS off_length,
+         list_bool_and(list_transform(v.vector, lambda x: x = 0)) AS zero,
+         NOT list_bool_and(list_transform(v.vector, lambda x: x = 0))
+           AND abs(sqrt(list_sum(list_transform(v.vector, lambda x: x * x))) - 1) > 1e-6 AS not_unit,
+         NOT EXISTS (SELECT 1 FROM posts p WHERE p.id = v.post_row_id) AS orphan
+  FROM post_vectors v JOIN vlen l USING (model_version)),
+keys AS (
+  SELECT model_version, post_row_id, count(DISTINCT (method, dim, vector, created_at)) AS d FROM post_vectors GROUP BY 1, 2)
+SELECT c.model_version, count(*) AS n_rows,
+       (SELECT sum(d) FROM keys k WHERE k.model_version = c.model_version) AS n_distinct_rows,
+       count(DISTINCT post_row_id) AS n_keys,
+       (SELECT count(*) FROM keys k WHERE k.model_version = c.model_version AND d >= 2) AS n_shared_keys,
+       count(*) FILTER (WHERE dim_mismatch) AS n_dim_mismatch, count(*) FILTER (WHERE off_length) AS n_off_length,
+       count(*) FILTER (WHERE zero) AS n_zero, count(*) FILTER (WHERE not_unit) AS n_not_unit,
+       count(*) FILTER (WHERE orphan) AS n_orphans
+FROM chk c GROUP BY c.model_version
+"""
