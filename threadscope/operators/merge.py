@@ -161,8 +161,14 @@ def update_cluster_ids(posts: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def upsert_by_key(store: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Stored rows whose key is not in the batch (unchanged, repeats kept) plus one batch row per key."""
-    one_per_key = batch.dropDuplicates(list(key))
+    """Stored rows whose key is not in the batch (unchanged, repeats kept) plus one batch row per key.
+
+    When the batch holds different rows for one key, the least row (comparing
+    the other columns in table order) wins, so reruns agree.
+    """
+    rest = [c for c in store.columns if c not in key]
+    one_per_key = (batch.groupBy(*key).agg(F.min(F.struct(*[F.col(c) for c in rest])).alias("_r"))
+                   .select(*key, *[F.col("_r." + c).alias(c) for c in rest]))
     kept = store.join(one_per_key.select(*key), list(key), "left_anti").select(*store.columns)
     return kept.unionByName(one_per_key.select(*store.columns))
 
@@ -218,20 +224,3 @@ BACKFILL_CLEAN_TEXT_SQL = (f"SELECT id, post_id, forum, title, body, CASE WHEN i
 
 CLEAN_PENDING_POSTS_SQL = f"SELECT id, {_NEW_TEXT} AS clean_text FROM posts WHERE id IN ({_CHOSEN})"
 
-UPDATE_CLUSTER_IDS_SQL = ("WITH lab AS (SELECT DISTINCT post_row_id AS id, CAST(post_row_id % 8 AS INTEGER) AS c "
-                          "FROM post_vectors WHERE model_version = 'tfidf_svd_v2') "
-                          "SELECT p.id, p.post_id, CASE WHEN lab.id IS NOT NULL THEN lab.c ELSE p.cluster_id END "
-                          "AS cluster_id FROM posts p LEFT JOIN lab USING (id)")
-
-UPSERT_EMBEDDINGS_SQL = ("WITH n AS (SELECT DISTINCT post_row_id, 'tfidf+svd' AS method, CAST(len(vector) AS INTEGER) "
-                         "AS dim, list_transform(vector, lambda x: -x) AS vector, 'tfidf_svd_v2' AS model_version, "
-                         "TIMESTAMP '2025-01-01 00:00:00' AS created_at FROM post_vectors WHERE model_version = "
-                         "'tfidf_svd_v1' AND post_row_id % 3 = 0) "
-                         "SELECT * FROM post_vectors s WHERE NOT EXISTS (SELECT 1 FROM n WHERE n.post_row_id = "
-                         "s.post_row_id AND n.model_version = s.model_version) UNION ALL SELECT * FROM n")
-
-UPSERT_CLUSTER_TOPICS_SQL = ("WITH n AS (SELECT 'tfidf_svd_v2' AS model_version, 12 AS k, CAST(range AS INTEGER) AS "
-                             "cluster_id, 'term' || range AS top_terms, TIMESTAMP '2025-01-01 00:00:00' AS created_at "
-                             "FROM range(12)) SELECT * FROM cluster_topics s WHERE NOT EXISTS (SELECT 1 FROM n WHERE "
-                             "n.model_version = s.model_version AND n.k = s.k AND n.cluster_id = s.cluster_id) "
-                             "UNION ALL SELECT * FROM n")

@@ -107,9 +107,6 @@ CLEANED_BODIES_SQL = f"SELECT id, {tx.CLEAN_SQL.format(x='body')} AS cleaned FRO
 
 COMPOSED_TEXTS_SQL = "SELECT id, coalesce(title, '') || ' ' || coalesce(body, '') AS text FROM posts"
 
-AD_FLAGS_SQL = ("SELECT id, (contains(t, 'promoted') OR contains(t, 'advertisement') OR contains(t, 'sponsored')) "
-                "AS flagged FROM (SELECT id, lower(coalesce(title, '') || ' ' || coalesce(body, '')) AS t FROM posts)")
-
 IMAGE_URLS_SQL = ("SELECT id, CASE WHEN post_url <> '' AND (lower(post_url) LIKE '%.jpg' OR lower(post_url) LIKE "
                   "'%.jpeg' OR lower(post_url) LIKE '%.png' OR lower(post_url) LIKE '%.gif' OR lower(post_url) "
                   "LIKE '%.webp' OR contains(lower(post_url), 'i.redd.it/') OR contains(lower(post_url), "
@@ -120,7 +117,3 @@ POST_TOKENS_SQL = f"SELECT id, {tx.tokens_sql('clean_text')} AS tokens FROM post
 POST_SNIPPETS_SQL = ("SELECT id, substring(coalesce(title, ''), 1, 120) AS title_snip, "
                      "substring(coalesce(clean_text, ''), 1, 220) AS text_snip FROM posts")
 
-_NAME = tx.NORMALIZE_SQL.format(x="text")
-MASKED_QUERY_TEXTS_SQL = (f"SELECT query_id, CASE WHEN n = '' THEN 'user_unknown' ELSE 'user_' || "
-                          f"lpad(CAST((CAST(('0x' || substring(sha256(n), 1, 15)) AS UBIGINT) % 1000000) AS VARCHAR), "
-                          f"6, '0') END AS masked FROM (SELECT query_id, {_NAME} AS n FROM topic_queries)")
