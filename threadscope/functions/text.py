@@ -190,12 +190,21 @@ def english_stop_words() -> tuple[str, ...]:
 
 def tokenize(text: Column | str, stop_words: Iterable[str] | None = None) -> Column:
     """Lower-cased word tokens in text order, repeats kept, stop words removed."""
-    stop = tuple(english_stop_words() if stop_words is None else stop_words)
-    toks = F.regexp_extract_all(F.lower(F.coalesce(_col(text), F.lit(""))), F.lit(TOKEN_PATTERN), 0)
+    toks = raw_tokens(text)
+    stop = stop_list(stop_words)
     if not stop:
         return toks
-    stop_arr = F.array(*[F.lit(w) for w in sorted(set(stop))])
-    return F.filter(toks, lambda t: ~F.array_contains(stop_arr, t))
+    # A literal IN list becomes a hash-set lookup, so each token costs one probe.
+    return F.filter(toks, lambda t: ~t.isin(*stop))
+
+
+def raw_tokens(text: Column | str) -> Column:
+    """All lower-cased word runs of a text, stop words included."""
+    return F.regexp_extract_all(F.lower(F.coalesce(_col(text), F.lit(""))), F.lit(TOKEN_PATTERN), 0)
+
+
+def stop_list(stop_words: Iterable[str] | None = None) -> list[str]:
+    return sorted(set(english_stop_words() if stop_words is None else stop_words))
 
 
 def lower_squeezed(c: Column | str) -> Column:

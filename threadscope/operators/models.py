@@ -182,7 +182,7 @@ def _gram_pass(rows: DataFrame, q: np.ndarray) -> np.ndarray:
     return z
 
 
-def randomized_svd_basis(rows: DataFrame, m: int, dim: int, oversample: int = 20, passes: int = 8,
+def randomized_svd_basis(rows: DataFrame, m: int, dim: int, oversample: int = 20, passes: int = 7,
                          seed: int = SEED) -> tuple[np.ndarray, np.ndarray]:
     """Top `dim` right singular vectors (m x dim) and singular values of the sparse rows.
 

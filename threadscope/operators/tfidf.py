@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from threadscope.functions import text as tx
 from threadscope.functions import vectors as vx
+from threadscope.operators.ranking import global_row_number
 
 
 def _partitions(df: DataFrame) -> int:
@@ -32,7 +33,10 @@ def doc_term_counts(docs: DataFrame, key: str = "id", text: str = "clean_text",
                     stop_words: Sequence[str] | None = None) -> DataFrame:
     """(key, term, count) for every term occurring in a document, clustered by key."""
     d = docs.select(key, text).repartition(_partitions(docs), key)
-    toks = d.select(key, F.explode(tx.tokenize(text, stop_words)).alias("term"))
+    toks = d.select(key, F.explode(tx.raw_tokens(text)).alias("term"))
+    stop = tx.stop_list(stop_words)
+    if stop:
+        toks = toks.where(~F.col("term").isin(*stop))
     return toks.groupBy(key, "term").agg(F.count(F.lit(1)).alias("count"))
 
 
@@ -59,9 +63,13 @@ def fit_vocabulary(counts: DataFrame, n_docs: int, min_df: int = 1, max_df: floa
     if max_features is not None:
         kept = kept.orderBy(F.desc("cf"), F.asc("term")).limit(int(max_features))
     idf = F.log((F.lit(1.0) + F.lit(n_docs)) / (F.lit(1.0) + F.col("df"))) + F.lit(1.0)
-    # At most max_features rows remain, so numbering them in one task is bounded.
-    vocab = (kept.withColumn("term_idx", (F.row_number().over(Window.orderBy("term")) - 1).cast("int"))
-             .select("term", "term_idx", "cf", "df", idf.alias("idf")))
+    if max_features is not None:
+        # At most max_features rows remain, so numbering them in one task is bounded.
+        numbered = kept.withColumn("term_idx", F.row_number().over(Window.orderBy("term")))
+    else:
+        numbered = global_row_number(kept, [F.col("term")], out="term_idx")
+    vocab = numbered.select("term", (F.col("term_idx") - 1).cast("int").alias("term_idx"), "cf", "df",
+                            idf.alias("idf"))
     return Vocabulary(vocab, n_docs)
 
 

@@ -7,6 +7,8 @@ published snapshots under a work folder of the shared checkpoint directory.
 from __future__ import annotations
 
 import logging
+import time
+from contextlib import contextmanager
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +32,17 @@ log = logging.getLogger(__name__)
 METHOD = "tfidf+svd"
 
 
+@contextmanager
+def stage(name: str, timings: dict | None = None):
+    """Log (and record) how long one stage of a job took."""
+    t0 = time.time()
+    yield
+    took = time.time() - t0
+    if timings is not None:
+        timings[name] = took
+    log.info("stage %s took %.1f s", name, took)
+
+
 class CorpusTooSmall(ValueError):
     """Raised by fits that need at least two documents and two dimensions."""
 
@@ -279,36 +292,45 @@ def refresh_cycle(spark: SparkSession, pages: DataFrame, posts: DataFrame, vecto
     from threadscope.sources import listing
 
     ts = run_timestamp()
-    parsed = store.cut_lineage(listing.parse_pages(pages))
-    rows = listing.listing_posts(parsed, pages, site_base)
-    if budget is not None:
-        admitted = store.cut_lineage(ingest.admitted_pages(pages, parsed, budget, 200))
-        rows = ingest.admitted_rows(rows, admitted)
-        order = ["crawl_id", "visit", "page_no", "page_id", "position"]
-    else:
-        order = ["page_id", "position"]
-    merged = mg.merge_posts(posts, rows, order)
-    cleaned, _ = mg.backfill_clean_text(merged, 2000, False)
-    store.write_snapshot(cleaned, f"{root}/posts", "ingest")
-    cur_posts = store.read_snapshot(spark, f"{root}/posts")
-
-    vecs = embed_corpus_job(spark, cur_posts, vectors, root, version, embed_limit, 128)
-    if vecs is None:
-        raise CorpusTooSmall("refresh found too few posts to embed")
-    cur_vectors = store.read_snapshot(spark, f"{root}/post_vectors", POST_VECTORS)
-    model_terms = store.read_snapshot(spark, f"{root}/model_terms", MODEL_TERMS)
-
-    cluster_embeddings_job(spark, cur_posts, cur_vectors, f"{root}/clusters", version, k, cluster_limit)
-    lab_posts = store.read_snapshot(spark, f"{root}/clusters/posts")
-
-    terms = kw.format_topic_terms(spark, lab_posts, cur_vectors, model_terms, version, k, topn)
-    new_topics = terms.select(F.lit(version).alias("model_version"), F.lit(k).alias("k"), "cluster_id",
-                              "top_terms", F.lit(ts).cast("timestamp_ntz").alias("created_at"))
-    store.write_snapshot(mg.upsert_by_key(topics, store.cut_lineage(new_topics),
-                                          ["model_version", "k", "cluster_id"]), f"{root}/cluster_topics", "refresh")
-    coords = project_2d(cur_vectors, lab_posts, version)
-    store.write_snapshot(coords, f"{root}/coordinates", version)
+    timings: dict[str, float] = {}
+    with stage("ingest", timings):
+        parsed = store.cut_lineage(listing.parse_pages(pages))
+        rows = listing.listing_posts(parsed, pages, site_base)
+        if budget is not None:
+            admitted = store.cut_lineage(ingest.admitted_pages(pages, parsed, budget, 200))
+            rows = ingest.admitted_rows(rows, admitted)
+            order = ["crawl_id", "visit", "page_no", "page_id", "position"]
+        else:
+            order = ["page_id", "position"]
+        merged = mg.merge_posts(posts, rows, order)
+    with stage("clean", timings):
+        cleaned, _ = mg.backfill_clean_text(merged, 2000, False)
+        store.write_snapshot(cleaned, f"{root}/posts", "ingest")
+        cur_posts = store.read_snapshot(spark, f"{root}/posts")
+
+    with stage("embed", timings):
+        vecs = embed_corpus_job(spark, cur_posts, vectors, root, version, embed_limit, 128)
+        if vecs is None:
+            raise CorpusTooSmall("refresh found too few posts to embed")
+        cur_vectors = store.read_snapshot(spark, f"{root}/post_vectors", POST_VECTORS)
+        model_terms = store.read_snapshot(spark, f"{root}/model_terms", MODEL_TERMS)
+
+    with stage("cluster", timings):
+        cluster_embeddings_job(spark, cur_posts, cur_vectors, f"{root}/clusters", version, k, cluster_limit)
+        lab_posts = store.read_snapshot(spark, f"{root}/clusters/posts")
+
+    with stage("keywords", timings):
+        terms = kw.format_topic_terms(spark, lab_posts, cur_vectors, model_terms, version, k, topn)
+        new_topics = terms.select(F.lit(version).alias("model_version"), F.lit(k).alias("k"), "cluster_id",
+                                  "top_terms", F.lit(ts).cast("timestamp_ntz").alias("created_at"))
+        store.write_snapshot(mg.upsert_by_key(topics, store.cut_lineage(new_topics),
+                                              ["model_version", "k", "cluster_id"]),
+                             f"{root}/cluster_topics", "refresh")
+    with stage("project", timings):
+        coords = project_2d(cur_vectors, lab_posts, version)
+        store.write_snapshot(coords, f"{root}/coordinates", version)
     store.publish(spark, f"{root}/cycle", f"{ts:%Y%m%dT%H%M%S}", root)
+    log.info("refresh cycle stages: %s", {k: round(v, 1) for k, v in timings.items()})
     return (store.read_snapshot(spark, f"{root}/cluster_topics")
             .where((F.col("model_version") == version) & (F.col("k") == k)))
 
