@@ -109,13 +109,22 @@ def embed_corpus_job(spark: SparkSession, posts: DataFrame, stored_vectors: Data
         return None
     ts = run_timestamp()
     vecs = store.cut_lineage(vecs)
-    store.write_snapshot(model, f"{root}/model_terms", version)
-    others = stored_vectors.where(F.col("model_version") != F.lit(version))
+    store.write_snapshot(model, f"{root}/model_terms/{version}", version)
     new_rows = vecs.withColumn("created_at", F.lit(ts).cast("timestamp_ntz"))
-    store.write_snapshot(others.unionByName(new_rows.select(*others.columns)), f"{root}/post_vectors", version)
+    # Each version is its own table, so a refit replaces one version and rewrites nothing else.
+    store.write_snapshot(new_rows.select(*[f.name for f in POST_VECTORS.fields]), f"{root}/post_vectors/{version}",
+                         version)
     return vecs
 
 
+def vectors_after_refit(stored_vectors: DataFrame, root: str, version: str) -> DataFrame:
+    """The vector table as readers see it after a refit: other versions as stored, `version` refitted."""
+    spark = stored_vectors.sparkSession
+    new = store.read_snapshot(spark, f"{root}/post_vectors/{version}", POST_VECTORS)
+    others = stored_vectors.where(F.col("model_version") != F.lit(version))
+    return others if new is None else others.unionByName(new)
+
+
 def embed_corpus(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     root = store.work_root(spark, "embed_corpus")
@@ -312,8 +321,8 @@ def refresh_cycle(spark: SparkSession, pages: DataFrame, posts: DataFrame, vecto
         vecs = embed_corpus_job(spark, cur_posts, vectors, root, version, embed_limit, 128)
         if vecs is None:
             raise CorpusTooSmall("refresh found too few posts to embed")
-        cur_vectors = store.read_snapshot(spark, f"{root}/post_vectors", POST_VECTORS)
-        model_terms = store.read_snapshot(spark, f"{root}/model_terms", MODEL_TERMS)
+        cur_vectors = vectors_after_refit(vectors, root, version)
+        model_terms = store.read_snapshot(spark, f"{root}/model_terms/{version}", MODEL_TERMS)
 
     with stage("cluster", timings):
         cluster_embeddings_job(spark, cur_posts, cur_vectors, f"{root}/clusters", version, k, cluster_limit)
