@@ -135,3 +135,56 @@ def test_projection_of_training_text_equals_its_vector(spark):
     again = tfidf.embed_texts(df.withColumnRenamed("clean_text", "text"), model, "v", "id", "text")
     for r in again.collect():
         assert np.allclose(np.array(r["vector"]), stored[r["id"]], atol=1e-9)
+
+
+def test_sparse_features_equal_long_weights(spark):
+    # Made-up texts: repeats, stop words, a text without known terms, an empty one.
+    docs = spark.createDataFrame(
+        [(1, "apple banana apple cherry"), (2, "banana banana the of"), (3, "zzz qqq"), (4, ""),
+         (5, "cherry apple durian durian durian")], "id bigint, clean_text string")
+    voc, counts = tfidf.corpus_vocabulary(docs, 1, None, 3)
+    weights = {(r["id"], r["term_idx"]): r["weight"] for r in tfidf.weigh(counts, voc.terms).collect()}
+    feats = {r["id"]: r["features"] for r in tfidf.sparse_features(docs, voc.terms).collect()}
+    assert set(feats) == {1, 2, 3, 4, 5}
+    for i, v in feats.items():
+        got = {int(j): float(x) for j, x in zip(v.indices, v.values) if x != 0.0}
+        want = {j: w for (d, j), w in weights.items() if d == i}
+        assert got.keys() == want.keys()
+        for j in want:
+            assert got[j] == pytest.approx(want[j], abs=1e-12)
+
+
+def test_direct_clustering_labels_every_post(spark, sf001, tmp_path):
+    from threadscope.sources.tables import Tables
+
+    posts = Tables(spark, sf001).posts
+    labels = modeling.cluster_tfidf_direct_job(spark, posts, str(tmp_path / "direct"), 5, 300)
+    got = {r["id"]: r["cluster_id"] for r in labels.collect()}
+    from threadscope.operators import posts as po
+
+    want_ids = {r["id"] for r in po.latest_posts(posts, 300).select("id").collect()}
+    assert set(got) == want_ids
+    assert set(got.values()) <= set(range(5))
+    reps = store.read_snapshot(spark, str(tmp_path / "direct" / "representatives"))
+    r = reps.collect()
+    assert r and all(1 <= x["rank"] <= 3 for x in r)
+    # Representatives are the posts nearest each centre, drawn from all posts, in rank order.
+    by_cluster = {}
+    for x in sorted(r, key=lambda x: (x["cluster_id"], x["rank"])):
+        by_cluster.setdefault(x["cluster_id"], []).append(x["distance"])
+    assert all(d == sorted(d) for d in by_cluster.values())
+
+
+def test_sparse_distances_match_numpy(spark):
+    x, rows = sparse_corpus(spark, n=30, m=12)
+    weights = rows.select("id", F.posexplode(F.arrays_zip("idx", "w")).alias("p", "t")).select(
+        "id", F.col("t.idx").alias("term_idx"), F.col("t.w").alias("weight"))
+    rng = np.random.default_rng(5)
+    centres = rng.random((4, 12))
+    centres[:, 3] = 0.0  # a term no centre uses
+    d = md.sparse_distances(weights, rows.select("id"), centres.tolist())
+    got = {(r["id"], r["cluster_id"]): r["distance"] for r in d.collect()}
+    assert len(got) == 30 * 4
+    for i in range(30):
+        for c in range(4):
+            assert got[(i, c)] == pytest.approx(np.linalg.norm(x[i] - centres[c]), abs=1e-9)

@@ -23,7 +23,6 @@ import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import PCA
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.linalg import SparseVector, VectorUDT
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -105,34 +104,38 @@ def sparse_rows(weights: DataFrame, key: str = "id") -> DataFrame:
             .select(key, F.col("t.term_idx").alias("idx"), F.col("t.weight").alias("w")))
 
 
-@F.udf(returnType=VectorUDT())
-def _pack_sparse(size, idx, w):
-    return SparseVector(int(size), list(idx or []), list(w or []))
-
-
-def kmeans_sparse(rows: DataFrame, size: int, k: int, key: str = "id", seed: int = SEED,
+def kmeans_sparse(rows: DataFrame, k: int, features: str = "features", seed: int = SEED,
                   max_iter: int = 300) -> tuple[DataFrame, list[list[float]], bool]:
-    """K-Means on sparse rows (key, idx, w) of dimension `size`; documents without terms are zero vectors."""
-    p = rows.withColumn("features", _pack_sparse(F.lit(size), "idx", "w"))
-    labelled, centres, cap = fit_kmeans(p, k, "features", seed, max_iter)
-    return labelled.drop("features"), centres, cap
-
+    """K-Means on a SparseVector column; documents without terms are zero vectors."""
+    labelled, centres, cap = fit_kmeans(rows, k, features, seed, max_iter)
+    return labelled.drop(features), centres, cap
 
-def sparse_distances(rows: DataFrame, centres: list[list[float]]) -> DataFrame:
-    """(rows..., cluster_id, distance) for every sparse row and centre: |x|^2 - 2 x.c + |c|^2."""
-    cs = vx.literal_vectors(centres)
-    cn = [float(sum(x * x for x in c)) for c in centres]
-    xx = F.aggregate("w", F.lit(0.0), lambda a, x: a + x * x)
 
-    def to_centre(c):
-        return F.aggregate(F.arrays_zip("idx", "w"), F.lit(0.0),
-                           lambda a, t: a + t["w"] * F.element_at(c, t["idx"] + 1))
+def sparse_distances(weights: DataFrame, docs: DataFrame, centres: list[list[float]],
+                     key: str = "id") -> DataFrame:
+    """(key, cluster_id, distance) for every document of `docs` and centre: sqrt(|x|^2 - 2 x.c + |c|^2).
 
-    dots = F.transform(cs, to_centre)
-    d = F.transform(dots, lambda dt, i: F.sqrt(F.greatest(
-        xx - F.lit(2.0) * dt + F.element_at(F.array(*[F.lit(v) for v in cn]), i + 1), F.lit(0.0))))
-    return rows.select("*", F.posexplode(d).alias("cluster_id", "distance")) \
-        .withColumn("cluster_id", F.col("cluster_id").cast("int"))
+    The dot products x.c are one projection of the long weights (key, term_idx,
+    weight) onto the centres' transposed matrix (one row of K values per term, so
+    its size is bounded by K x the vocabulary); a document without terms is at
+    |c| from each centre.
+    """
+    from threadscope.operators.tfidf import project
+
+    spark = weights.sparkSession
+    cmat = np.asarray(centres, dtype=np.float64)
+    terms = np.nonzero(np.any(cmat != 0, axis=0))[0]
+    loading = spark.createDataFrame([(int(j), [float(x) for x in cmat[:, j]]) for j in terms],
+                                    "term_idx int, loading array<double>")
+    dots = project(weights, loading, key, len(centres))
+    xx = weights.groupBy(key).agg(F.sum(F.col("weight") * F.col("weight")).alias("xx"))
+    cn = F.array(*[F.lit(float(v)) for v in (cmat * cmat).sum(axis=1)])
+    base = docs.select(key).join(dots, key, "left").join(xx, key, "left")
+    dist = F.transform(cn, lambda c, i: F.sqrt(F.greatest(
+        F.coalesce(F.col("xx"), F.lit(0.0)) - F.lit(2.0) * F.coalesce(F.element_at("z", i + 1), F.lit(0.0)) + c,
+        F.lit(0.0))))
+    return (base.select(key, F.posexplode(dist).alias("cluster_id", "distance"))
+            .withColumn("cluster_id", F.col("cluster_id").cast("int")))
 
 
 # ---- truncated SVD -------------------------------------------------------------------------

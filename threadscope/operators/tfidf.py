@@ -90,6 +90,27 @@ def weigh(counts: DataFrame, vocab: DataFrame, key: str = "id") -> DataFrame:
     return raw.select(key, "term", "term_idx", (F.col("raw") / denom).alias("weight"))
 
 
+def sparse_features(docs: DataFrame, vocab: DataFrame, key: str = "id", text: str = "clean_text",
+                    stop_words: Sequence[str] | None = None, out: str = "features") -> DataFrame:
+    """(key, out): each document's unit-length TF-IDF row as an MLlib SparseVector.
+
+    The same weights as `weigh`, built inside the JVM: counts over the fitted
+    terms (CountVectorizerModel), times idf (ElementwiseProduct), scaled to unit
+    length (Normalizer; a document without known terms stays all-zero). The
+    vocabulary is collected once; it is capped at `max_features` terms when fitted.
+    """
+    from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
+    from pyspark.ml.linalg import DenseVector
+
+    rows = vocab.select("term", "term_idx", "idf").orderBy("term_idx").collect()
+    terms = [r["term"] for r in rows]
+    idfs = DenseVector([float(r["idf"]) for r in rows])
+    toks = docs.select(key, tx.tokenize(text, stop_words).alias("_tokens"))
+    tf = CountVectorizerModel.from_vocabulary(terms, inputCol="_tokens", outputCol="_tf").transform(toks)
+    raw = ElementwiseProduct(scalingVec=idfs, inputCol="_tf", outputCol="_raw").transform(tf)
+    return Normalizer(p=2.0, inputCol="_raw", outputCol=out).transform(raw).select(key, out)
+
+
 def tfidf_matrix(docs: DataFrame, min_df: int = 5, max_df: float | None = 0.7, max_features: int | None = 5000,
                  stop_words: Sequence[str] | None = None) -> DataFrame:
     """Unit-length TF-IDF rows of a corpus as a long table (id, term, term_idx, weight)."""

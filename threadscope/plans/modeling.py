@@ -220,16 +220,12 @@ def cluster_tfidf_direct_job(spark: SparkSession, posts: DataFrame, root: str, k
     corpus = store.cut_lineage(po.latest_posts(posts, limit).select("id", "clean_text"))
     voc, counts = tfidf.corpus_vocabulary(corpus, 1, None, 3000)
     vocab = store.cut_lineage(voc.terms)
-    m = vocab.count()
-    weights = tfidf.weigh(counts, vocab)
-    rows = corpus.select("id").join(md.sparse_rows(weights), "id", "left").select(
-        "id", F.coalesce("idx", F.array().cast("array<int>")).alias("idx"),
-        F.coalesce("w", F.array().cast("array<double>")).alias("w"))
-    rows = store.cut_lineage(rows)
-    labelled, centres, _ = md.kmeans_sparse(rows, max(m, 1), k)
+    rows = store.cut_lineage(tfidf.sparse_features(corpus, vocab))
+    labelled, centres, _ = md.kmeans_sparse(rows, k)
     labels = store.cut_lineage(labelled.select("id", "cluster_id"))
     store.write_snapshot(mg.update_cluster_ids(posts, labels), f"{root}/posts", f"direct-k{k}")
-    d = md.sparse_distances(rows, centres)
+    weights = store.cut_lineage(tfidf.weigh(counts, vocab))
+    d = md.sparse_distances(weights, corpus, centres)
     w = Window.partitionBy("cluster_id").orderBy(vx.round_sig("distance"), "id")
     texts = posts.select("id", "title", "clean_text")
     reps = (d.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= topn)
