@@ -167,20 +167,26 @@ def _gram_pass(rows: DataFrame, q: np.ndarray) -> np.ndarray:
             y = np.zeros((len(starts), qq.shape[1]))
             y[nonempty] = np.add.reduceat(contrib, starts[nonempty], axis=0)
             doc = np.repeat(np.arange(len(starts)), np.diff(offsets))
-            np.add.at(acc, idx, w[:, None] * y[doc])                 # X^T y
+            order = np.argsort(idx, kind="stable")                   # X^T y, summed per term
+            terms, first = np.unique(idx[order], return_index=True)
+            acc[terms] += np.add.reduceat((w[:, None] * y[doc])[order], first, axis=0)
         touched = np.nonzero(np.any(acc != 0, axis=1))[0]
         if len(touched):
-            yield pa.RecordBatch.from_pydict(
-                {"term_idx": pa.array(touched.astype(np.int32)),
-                 "part": pa.array([acc[i].tolist() for i in touched], type=pa.list_(pa.float64()))})
+            width = qq.shape[1]
+            flat = pa.array(acc[touched].ravel())
+            bounds = pa.array(np.arange(len(touched) + 1, dtype=np.int32) * width)
+            yield pa.RecordBatch.from_arrays([pa.array(touched.astype(np.int32)),
+                                              pa.ListArray.from_arrays(bounds, flat)], schema=arrow_schema)
 
+    arrow_schema = pa.schema([("term_idx", pa.int32()), ("part", pa.list_(pa.float64()))])
     parts = rows.select("idx", "w").mapInArrow(partial, out_schema)
     summed = (parts.groupBy("term_idx")
               .agg(vector_to_array(Summarizer.sum(array_to_vector("part"))).alias("z"))
-              .collect())
+              .toArrow())
     z = np.zeros((m, l))
-    for r in summed:
-        z[int(r["term_idx"])] = np.asarray(r["z"], dtype=np.float64)
+    if summed.num_rows:
+        at = summed.column("term_idx").to_numpy()
+        z[at] = summed.column("z").combine_chunks().flatten().to_numpy().reshape(len(at), l)
     bq.unpersist()
     return z
 
