@@ -4,11 +4,13 @@ import math
 from collections import Counter, defaultdict
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from threadscope.functions import text as tx
 from threadscope.operators import ingest, keywords
 from threadscope.plans import jobs, modeling
+from threadscope.plans.jobs import DEFAULT_VERSION
 from threadscope.sources import listing
 from threadscope.sources.tables import Tables
 
@@ -159,3 +161,32 @@ def test_mask_uses_normalized_text(spark):
     df = spark.createDataFrame([(" bob  smith ",), ("bob smith",)], "s string")
     a, b = [r[0] for r in df.select(tx.mask_author("s")).collect()]
     assert a == b
+
+
+def test_cluster_silhouette_matches_numpy(spark, sf001):
+    from threadscope.operators import clusters as cl
+    from threadscope.operators import vectors as vops
+
+    t = Tables(spark, sf001)
+    length = vops.version_length(t.post_vectors, DEFAULT_VERSION)
+    mem = [(r["cluster_id"], np.array(r["vector"]))
+           for r in cl.members(t.post_vectors, t.posts, DEFAULT_VERSION, 8, length).collect()]
+    assert mem
+    means = {c: np.mean([v for cc, v in mem if cc == c], axis=0) for c in {c for c, _ in mem}}
+    per = {}
+    for c, v in mem:
+        a = np.linalg.norm(v - means[c])
+        others = [np.linalg.norm(v - m) for cc, m in means.items() if cc != c]
+        b = min(others) if others else None
+        alone = sum(1 for cc, _ in mem if cc == c) == 1
+        s = 0.0 if alone or b is None or max(a, b) == 0 else (b - a) / max(a, b)
+        per.setdefault(c, []).append(s)
+    got = {r["cluster_id"]: (r["size"], r["silhouette"])
+           for r in cl.cluster_silhouette(spark, t.post_vectors, t.posts, DEFAULT_VERSION, 8).collect()}
+    assert set(got) == set(range(8))
+    for c in range(8):
+        if c in per:
+            assert got[c][0] == len(per[c])
+            assert got[c][1] == pytest.approx(float(np.mean(per[c])), abs=1e-9)
+        else:
+            assert got[c] == (0, None)

@@ -90,6 +90,37 @@ def cluster_inertia(spark: SparkSession, vectors: DataFrame, posts: DataFrame, v
                     F.coalesce("sse", F.lit(0.0)).alias("sse"), "mean_distance"))
 
 
+def cluster_silhouette(spark: SparkSession, vectors: DataFrame, posts: DataFrame, version: str,
+                       k: int = 8) -> DataFrame:
+    """Per cluster: members and mean simplified silhouette of its members (NULL when empty).
+
+    A member's value is (b - a) / max(a, b), with a its distance to its own
+    cluster's mean and b the distance to the nearest mean of another non-empty
+    cluster; it is 0 for the member of a one-member cluster, when there is no
+    other cluster, or when both distances are 0. Values near 1 mean
+    tight, well separated clusters; comparing the average over several k helps
+    choose the number of topics. Each point meets only the K means, so the cost
+    is linear in the points, unlike the all-pairs silhouette.
+    """
+    length = vops.version_length(vectors, version) or 0
+    mem = members(vectors, posts, version, k, length)
+    stats = cluster_means(mem, k, length)
+    d = vx.euclidean_to_each("vector", vx.literal_vectors([m for _, m in stats]))
+    empty = F.array(*[F.lit(n == 0) for n, _ in stats])
+    single = F.array(*[F.lit(n == 1) for n, _ in stats])
+    a = F.element_at(d, F.col("cluster_id") + 1)
+    b = F.array_min(F.transform(d, lambda x, i: F.when(
+        (i != F.col("cluster_id")) & ~F.element_at(empty, i + 1), x)))
+    top = F.greatest(a, b)
+    alone = F.element_at(single, F.col("cluster_id") + 1)
+    sil = F.when(alone | b.isNull() | (top == 0), F.lit(0.0)).otherwise((b - a) / top)
+    agg = (mem.select("cluster_id", sil.alias("s"))
+           .groupBy("cluster_id")
+           .agg(F.count(F.lit(1)).alias("size"), F.avg("s").alias("silhouette")))
+    return (cluster_ids(spark, k).join(agg, "cluster_id", "left")
+            .select("cluster_id", F.coalesce("size", F.lit(0)).cast("long").alias("size"), "silhouette"))
+
+
 def distances_to_centres(pts: DataFrame, centres: list[list[float]]) -> DataFrame:
     """One row per point and centre with the Euclidean distance."""
     d = vx.euclidean_to_each("vector", vx.literal_vectors(centres))

@@ -159,6 +159,12 @@ def cluster_inertia(spark: SparkSession, base: str) -> DataFrame:
     return cl.cluster_inertia(spark, t.post_vectors, t.posts, DEFAULT_VERSION, 8)
 
 
+def cluster_silhouette(spark: SparkSession, base: str) -> DataFrame:
+    """How well the stored labels separate the posts: mean simplified silhouette per cluster."""
+    t = Tables(spark, base)
+    return cl.cluster_silhouette(spark, t.post_vectors, t.posts, DEFAULT_VERSION, 8)
+
+
 def centroid_distances(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     return cl.centroid_distances(t.post_vectors, t.posts, DEFAULT_VERSION, 8)
