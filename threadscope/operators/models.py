@@ -127,7 +127,7 @@ def sparse_distances(weights: DataFrame, docs: DataFrame, centres: list[list[flo
     terms = np.nonzero(np.any(cmat != 0, axis=0))[0]
     loading = spark.createDataFrame([(int(j), [float(x) for x in cmat[:, j]]) for j in terms],
                                     "term_idx int, loading array<double>")
-    dots = project(weights, loading, key, len(centres))
+    dots = project(weights, loading, key, len(centres), max_terms=len(terms))
     xx = weights.groupBy(key).agg(F.sum(F.col("weight") * F.col("weight")).alias("xx"))
     cn = F.array(*[F.lit(float(v)) for v in (cmat * cmat).sum(axis=1)])
     base = docs.select(key).join(dots, key, "left").join(xx, key, "left")

@@ -18,6 +18,7 @@ from threadscope.functions import vectors as vx
 from threadscope.operators import clusters as cl
 from threadscope.operators import tfidf
 from threadscope.operators.posts import eligible_posts
+from threadscope.operators.sizing import small_side
 
 
 def route(embedded: DataFrame, centroids: list[list[float]]) -> DataFrame:
@@ -87,7 +88,8 @@ def unmatched_queries(queries: DataFrame, model_terms: DataFrame, version: str,
     q = queries.select("query_id", "text", "submitted_at", tx.lower_squeezed("text").alias("text_norm"))
     q = q.where(F.col("text_norm") != F.lit(""))
     known = (tfidf.doc_term_counts(q, "query_id", "text", stop_words)
-             .join(F.broadcast(tfidf.stored_model(model_terms, version).select("term")), "term", "left_semi")
+             .join(small_side(tfidf.stored_model(model_terms, version).select("term"), tfidf.TERM_ROW_BYTES),
+                   "term", "left_semi")
              .select("query_id").distinct())
     return (q.join(known, "query_id", "left_anti")
             .groupBy("text_norm")

@@ -5,8 +5,9 @@ keyed by the document id. Documents are hash-partitioned on that id once; every
 later per-document grouping, window and join reuses that partitioning, so the
 whole chain costs one shuffle of the text. The corpus-wide term statistics are
 one more aggregation keyed by term, with map-side combining for frequent terms.
-The fitted vocabulary is capped at `max_features` terms, so it is broadcast with
-a known size bound.
+A fitted vocabulary is capped at `max_features` terms and is broadcast with that
+bound; a stored vocabulary or basis is counted first and broadcast only when
+small (`sizing.small_side`).
 """
 
 from __future__ import annotations
@@ -23,6 +24,10 @@ from pyspark.sql import functions as F
 from threadscope.functions import text as tx
 from threadscope.functions import vectors as vx
 from threadscope.operators.ranking import global_row_number
+from threadscope.operators.sizing import small_side
+
+# Estimated bytes of one vocabulary row (term text, index, idf) when shipped to every task.
+TERM_ROW_BYTES = 96
 
 
 def _partitions(df: DataFrame) -> int:
@@ -82,9 +87,12 @@ def corpus_vocabulary(docs: DataFrame, min_df: int = 5, max_df: float | None = 0
     return fit_vocabulary(counts, n, min_df, max_df, max_features), counts
 
 
-def weigh(counts: DataFrame, vocab: DataFrame, key: str = "id") -> DataFrame:
-    """(key, term, term_idx, weight): count x idf over known terms, scaled to unit length per document."""
-    v = F.broadcast(vocab.select("term", "term_idx", "idf"))
+def weigh(counts: DataFrame, vocab: DataFrame, key: str = "id", max_terms: int | None = None) -> DataFrame:
+    """(key, term, term_idx, weight): count x idf over known terms, scaled to unit length per document.
+
+    The vocabulary is broadcast when its size (`max_terms`, else counted) is small.
+    """
+    v = small_side(vocab.select("term", "term_idx", "idf"), TERM_ROW_BYTES, max_terms)
     raw = counts.join(v, "term").withColumn("raw", F.col("count") * F.col("idf"))
     denom = F.sqrt(F.sum(F.col("raw") * F.col("raw")).over(Window.partitionBy(key)))
     return raw.select(key, "term", "term_idx", (F.col("raw") / denom).alias("weight"))
@@ -115,7 +123,7 @@ def tfidf_matrix(docs: DataFrame, min_df: int = 5, max_df: float | None = 0.7, m
                  stop_words: Sequence[str] | None = None) -> DataFrame:
     """Unit-length TF-IDF rows of a corpus as a long table (id, term, term_idx, weight)."""
     vocab, counts = corpus_vocabulary(docs, min_df, max_df, max_features, stop_words)
-    return weigh(counts, vocab.terms)
+    return weigh(counts, vocab.terms, max_terms=max_features)
 
 
 def stored_model(model_terms: DataFrame, version: str) -> DataFrame:
@@ -135,14 +143,15 @@ def basis_width(model_terms: DataFrame, version: str) -> int:
     return 0 if row is None else int(row["n"])
 
 
-def project(weights: DataFrame, basis: DataFrame, key: str, width: int) -> DataFrame:
+def project(weights: DataFrame, basis: DataFrame, key: str, width: int, max_terms: int | None = None) -> DataFrame:
     """(key, z): sum over a document's terms of weight x the term's basis row.
 
-    `basis` is (term_idx, loading) with one row per vocabulary term, so its size
-    is bounded by the vocabulary cap and it is broadcast. The per-document sum
-    reuses the key partitioning of `weights`.
+    `basis` is (term_idx, loading) with one row per vocabulary term; it is
+    broadcast when its size (`max_terms` rows, else counted, of `width`
+    doubles) is small. The per-document sum reuses the key partitioning of
+    `weights`.
     """
-    b = F.broadcast(basis.select("term_idx", "loading"))
+    b = small_side(basis.select("term_idx", "loading"), 8 * width + 64, max_terms)
     scaled = (weights.join(b, "term_idx")
               .select(key, array_to_vector(F.transform("loading", lambda x: x * F.col("weight"))).alias("v")))
     return scaled.groupBy(key).agg(vector_to_array(Summarizer.sum(F.col("v"))).alias("z"))

@@ -64,7 +64,7 @@ def fit_lsa(docs: DataFrame, dim: int = 128, min_df: int = 5, max_df: float | No
     width = min(dim, n - 1, m - 1)
     if n < 2 or width < 2:
         raise CorpusTooSmall(f"cannot fit {dim} dimensions on {n} documents and {m} terms")
-    weights = store.cut_lineage(tfidf.weigh(counts, vocab))
+    weights = store.cut_lineage(tfidf.weigh(counts, vocab, max_terms=m))
     basis, _ = md.randomized_svd_basis(md.sparse_rows(weights), m, width)
     rows = [(t["term"], int(t["term_idx"]), [float(x) for x in basis[int(t["term_idx"])]]) for t in terms]
     basis_df = spark.createDataFrame(rows, "term string, term_idx int, loading array<double>")
@@ -224,7 +224,7 @@ def cluster_tfidf_direct_job(spark: SparkSession, posts: DataFrame, root: str, k
     labelled, centres, _ = md.kmeans_sparse(rows, k)
     labels = store.cut_lineage(labelled.select("id", "cluster_id"))
     store.write_snapshot(mg.update_cluster_ids(posts, labels), f"{root}/posts", f"direct-k{k}")
-    weights = store.cut_lineage(tfidf.weigh(counts, vocab))
+    weights = store.cut_lineage(tfidf.weigh(counts, vocab, max_terms=3000))
     d = md.sparse_distances(weights, corpus, centres)
     w = Window.partitionBy("cluster_id").orderBy(vx.round_sig("distance"), "id")
     texts = posts.select("id", "title", "clean_text")
