@@ -84,3 +84,17 @@ def test_feed_checks(spark):
     assert latest == {"ab1": (5, 2), " AB1": (4, 1)}
     cross = [(r["post_id"], r["forums"], r["first_forum"]) for r in mg.cross_forum_post_ids(feed).collect()]
     assert cross == [("ab1", ["f", "g"], "f")]
+
+
+def test_large_batch_path_gives_the_same_store(spark, sf001, monkeypatch):
+    from tests.util import rows_of
+    from threadscope.sources.tables import Tables
+
+    t = Tables(spark, sf001)
+    store, batch = t.posts, mg.ok_updates(t.post_updates)
+    small = rows_of(mg.merge_posts(store, batch, ["update_id"]))
+    # Pretend the batch keys are too large to ship, so the store is joined by shuffling.
+    monkeypatch.setattr(mg, "small_side", lambda df, *a, **k: df)
+    large = rows_of(mg.merge_posts(store, batch, ["update_id"]))
+    assert small == large
+    assert len(small) == store.count() + batch.join(store, "post_id", "left_anti").select("post_id").distinct().count()

@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from threadscope.functions import text as tx
 from threadscope.operators.posts import newest, not_ad
 from threadscope.operators.ranking import global_row_number
+from threadscope.operators.sizing import small_side
+from threadscope.sources.store import cut_lineage
 from threadscope.sources.tables import POST_COLUMNS
 
 # Columns a delivery overwrites; id, forum and cluster_id of a known post are kept.
@@ -27,6 +29,9 @@ VALUE_COLUMNS = ["title", "body", "clean_text", "author_masked", "created_at",
 # Largest number of chosen ids that is shipped to every task instead of shuffled.
 BROADCAST_ID_LIMIT = 1_000_000
 
+# Estimated bytes of one post key when shipped to every task.
+KEY_ROW_BYTES = 64
+
 
 def valid_post_key(c: Column | str = "post_id") -> Column:
     col = F.col(c) if isinstance(c, str) else c
@@ -56,13 +61,26 @@ def merge_posts(store: DataFrame, batch: DataFrame, order: Sequence[str],
     With `version_col`, the store carries the arrival key that last set each
     post, and a batch row only applies when it arrived later, so redelivered
     or late rows in later batches never overwrite newer values.
+
+    When the batch's distinct keys are few enough to ship to every task, the
+    store is never shuffled: untouched posts pass through a map-side anti join
+    and only the posts the batch touches meet its rows. Larger batches join the
+    store by shuffling both sides.
     """
-    agg = collapse_batch(batch.where(valid_post_key()), order)
-    keys = store.select("post_id")
+    agg = cut_lineage(collapse_batch(batch.where(valid_post_key()), order))
     max_id = store.agg(F.max("id")).first()[0] or 0
     cols = POST_COLUMNS + ([version_col] if version_col else [])
 
-    new = agg.join(keys, "post_id", "left_anti")
+    batch_keys = agg.select("post_id")
+    keys = small_side(batch_keys, KEY_ROW_BYTES)
+    if keys is not batch_keys:
+        untouched = store.join(keys, "post_id", "left_anti").select(*cols)
+        touched = store.join(keys, "post_id", "left_semi")
+    else:
+        untouched, touched = None, store
+    known = touched.select("post_id")
+
+    new = agg.join(known, "post_id", "left_anti")
     ranked = global_row_number(new, [F.col("first_key")], out="_rank")
     extra = [F.col("last_key").alias(version_col)] if version_col else []
     new_rows = ranked.select(
@@ -71,7 +89,7 @@ def merge_posts(store: DataFrame, batch: DataFrame, order: Sequence[str],
         *[F.col("last." + c).alias(c) for c in VALUE_COLUMNS],
         F.lit(None).cast("int").alias("cluster_id"), *extra)
 
-    upd = store.join(agg.select("post_id", "last", "last_key"), "post_id", "left")
+    upd = touched.join(agg.select("post_id", "last", "last_key"), "post_id", "left")
     hit = F.col("last").isNotNull()
     if version_col:
         hit = hit & (F.col(version_col).isNull() | (F.col("last_key") > F.col(version_col)))
@@ -79,7 +97,8 @@ def merge_posts(store: DataFrame, batch: DataFrame, order: Sequence[str],
     updated = upd.select("id", "post_id", "forum",
                          *[F.when(hit, F.col("last." + c)).otherwise(F.col(c)).alias(c) for c in VALUE_COLUMNS],
                          "cluster_id", *extra)
-    return updated.unionByName(new_rows).select(*cols)
+    out = updated.unionByName(new_rows).select(*cols)
+    return out if untouched is None else untouched.unionByName(out)
 
 
 def validate_post_updates(updates: DataFrame) -> DataFrame:
