@@ -90,6 +90,8 @@ def masked_names(names: DataFrame, key: str, name_col: str, salt: str = "") -> D
 _ELIGIBLE = "SELECT id, clean_text FROM posts WHERE clean_text IS NOT NULL AND clean_text <> '' " \
             "AND NOT coalesce(is_ad, false)"
 
+MODEL_INPUT_COLUMNS_SQL = "SELECT id, post_id, forum, clean_text, is_ad, cluster_id, created_at FROM posts"
+
 ELIGIBLE_POSTS_SQL = _ELIGIBLE
 
 PENDING_POSTS_SQL = ("SELECT id, title, body FROM posts "

@@ -36,6 +36,12 @@ def run_timestamp() -> _dt.datetime:
 
 # ---- selections over the post store ---------------------------------------------------------
 
+def scan_tables(spark: SparkSession, base: str) -> DataFrame:
+    """The post-store columns the model jobs read, through the declared schema (only these are scanned)."""
+    return Tables(spark, base).posts.select("id", "post_id", "forum", "clean_text", "is_ad", "cluster_id",
+                                            "created_at")
+
+
 def eligible_posts(spark: SparkSession, base: str) -> DataFrame:
     return po.eligible_posts(Tables(spark, base).posts)
 
