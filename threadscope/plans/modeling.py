@@ -23,6 +23,7 @@ from threadscope.operators import models as md
 from threadscope.operators import posts as po
 from threadscope.operators import tfidf
 from threadscope.operators import vectors as vo
+from threadscope.operators.sizing import small_side
 from threadscope.plans.jobs import DEFAULT_VERSION, run_timestamp
 from threadscope.sources import store
 from threadscope.sources.tables import MODEL_TERMS, POST_VECTORS, Tables
@@ -31,6 +32,9 @@ log = logging.getLogger(__name__)
 
 METHOD = "tfidf+svd"
 
+# Estimated bytes of one (id, cluster_id) label row when shipped to every task.
+LABEL_ROW_BYTES = 32
+
 
 @contextmanager
 def stage(name: str, timings: dict | None = None):
@@ -187,7 +191,9 @@ def cluster_embeddings_job(spark: SparkSession, posts: DataFrame, vectors: DataF
     labelled = store.cut_lineage(labelled)
     labels = labelled.select("post_row_id", "cluster_id")
     one_label = labels.groupBy("post_row_id").agg(F.min("cluster_id").alias("cluster_id"))
-    new_posts = mg.update_cluster_ids(posts, one_label.withColumnRenamed("post_row_id", "id"))
+    # At most `limit` labels: shipped to every task when that bound is small, so the store is not shuffled.
+    new_posts = mg.update_cluster_ids(posts, small_side(one_label.withColumnRenamed("post_row_id", "id"),
+                                                        LABEL_ROW_BYTES, limit))
     store.write_snapshot(new_posts, f"{root}/posts", f"{version}-k{k}")
     store.write_snapshot(labels.select(F.lit(version).alias("model_version"), F.lit(k).alias("k"),
                                        "post_row_id", "cluster_id"), f"{root}/assignments", f"{version}-k{k}")
@@ -223,7 +229,8 @@ def cluster_tfidf_direct_job(spark: SparkSession, posts: DataFrame, root: str, k
     rows = store.cut_lineage(tfidf.sparse_features(corpus, vocab))
     labelled, centres, _ = md.kmeans_sparse(rows, k)
     labels = store.cut_lineage(labelled.select("id", "cluster_id"))
-    store.write_snapshot(mg.update_cluster_ids(posts, labels), f"{root}/posts", f"direct-k{k}")
+    store.write_snapshot(mg.update_cluster_ids(posts, small_side(labels, LABEL_ROW_BYTES, limit)), f"{root}/posts",
+                         f"direct-k{k}")
     weights = store.cut_lineage(tfidf.weigh(counts, vocab, max_terms=3000))
     d = md.sparse_distances(weights, corpus, centres)
     w = Window.partitionBy("cluster_id").orderBy(vx.round_sig("distance"), "id")
