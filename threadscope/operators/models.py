@@ -246,3 +246,38 @@ def pca_2d(points: DataFrame, length: int) -> tuple[DataFrame, list[float], list
 
 def empty_like(spark: SparkSession, schema: str) -> DataFrame:
     return spark.createDataFrame([], schema)
+
+
+# ---- reference SQL (DuckDB) ------------------------------------------------------------------
+
+def lloyd_fixed_start_sql(version: str, k: int, steps: int) -> str:
+    """Fixed-start Lloyd steps as a recursive CTE: one row per step holding the list of centres.
+
+    Start centres are the least vectors of the k smallest post_row_id; each step
+    assigns every point to the centre nearest to 12 significant digits (lowest
+    id on ties) and moves each centre to its points' mean, a centre without
+    points staying where it is.
+    """
+    from threadscope.operators import vectors as vops
+
+    def nearest(cs: str) -> str:
+        d = (f"list_transform(list_transform({cs}, lambda c: list_distance(vector, c)), "
+             "lambda d: CAST(printf('%.11e', d) AS DOUBLE))")
+        return f"list_position({d}, list_min({d})) - 1"
+
+    return (vops.version_ctes_sql(version).replace("WITH ", "WITH RECURSIVE ", 1) +
+            f", start AS (SELECT list(v ORDER BY post_row_id) AS cs FROM (SELECT post_row_id, min(vector) AS v "
+            f"FROM pts GROUP BY 1 ORDER BY 1 LIMIT {k})), "
+            "it(step, cs) AS (SELECT 0, cs FROM start UNION ALL "
+            "SELECT it.step + 1, (SELECT list(coalesce(m.mean, it.cs[r.range + 1]) ORDER BY r.range) "
+            "FROM range(len(it.cs)) r LEFT JOIN (SELECT lab, list(mx ORDER BY i) AS mean FROM (SELECT lab, i, "
+            "avg(x) AS mx FROM (SELECT lab, unnest(generate_series(1, len(vector))) AS i, unnest(vector) AS x "
+            f"FROM (SELECT p.vector, {nearest('it.cs')} AS lab FROM pts p)) GROUP BY 1, 2) GROUP BY 1) m "
+            f"ON m.lab = r.range) FROM it WHERE it.step < {steps}), "
+            f"fin AS (SELECT cs FROM it WHERE step = {steps}), "
+            "a AS (SELECT p.post_row_id, p.vector, fin.cs FROM pts p, fin) "
+            f"SELECT post_row_id, CAST({nearest('cs')} AS INTEGER) AS cluster_id, "
+            f"list_distance(vector, cs[{nearest('cs')} + 1]) AS distance FROM a")
+
+
+KMEANS_FIXED_START_SQL = lloyd_fixed_start_sql("tfidf_svd_v2", 8, 10)
