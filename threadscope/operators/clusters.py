@@ -221,6 +221,21 @@ CLUSTER_INERTIA_SQL = (vops.version_ctes_sql("tfidf_svd_v2", 8) +
                        "ON a.cluster_id = r.range")
 
 
+CLUSTER_SILHOUETTE_SQL = (vops.version_ctes_sql("tfidf_svd_v2", 8) +
+                          ", el AS (SELECT cluster_id, i, avg(x) AS m FROM (SELECT cluster_id, "
+                          "unnest(generate_series(1, len(vector))) AS i, unnest(vector) AS x FROM mem) GROUP BY 1, 2), "
+                          "mean AS (SELECT cluster_id, list(m ORDER BY i) AS m FROM el GROUP BY 1), "
+                          "sizes AS (SELECT cluster_id, count(*) AS size FROM mem GROUP BY 1), "
+                          "ab AS (SELECT mem.cluster_id, list_distance(mem.vector, own.m) AS a, "
+                          "(SELECT min(list_distance(mem.vector, o.m)) FROM mean o WHERE o.cluster_id <> mem.cluster_id) "
+                          "AS b FROM mem JOIN mean own USING (cluster_id)), "
+                          "s AS (SELECT ab.cluster_id, CASE WHEN sizes.size = 1 OR b IS NULL OR greatest(a, b) = 0 "
+                          "THEN 0.0 ELSE (b - a) / greatest(a, b) END AS s FROM ab JOIN sizes USING (cluster_id)), "
+                          "agg AS (SELECT cluster_id, count(*) AS size, avg(s) AS silhouette FROM s GROUP BY 1) "
+                          "SELECT CAST(r.range AS INTEGER) AS cluster_id, coalesce(a.size, 0) AS size, a.silhouette "
+                          "FROM range(8) r LEFT JOIN agg a ON a.cluster_id = r.range")
+
+
 def _reps_sql(members_only: bool) -> str:
     cond = " WHERE pl.cluster_id = allc.cluster_id" if members_only else ""
     return (_centre_sql("tfidf_svd_v2", 8) +
