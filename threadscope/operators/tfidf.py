@@ -25,6 +25,7 @@ from threadscope.functions import text as tx
 from threadscope.functions import vectors as vx
 from threadscope.operators.ranking import global_row_number
 from threadscope.operators.sizing import small_side
+from threadscope.sources.store import cut_lineage
 
 # Estimated bytes of one vocabulary row (term text, index, idf) when shipped to every task.
 TERM_ROW_BYTES = 96
@@ -80,9 +81,16 @@ def fit_vocabulary(counts: DataFrame, n_docs: int, min_df: int = 1, max_df: floa
 
 def corpus_vocabulary(docs: DataFrame, min_df: int = 5, max_df: float | None = 0.7,
                       max_features: int | None = 5000, stop_words: Sequence[str] | None = None,
-                      key: str = "id", text: str = "clean_text") -> tuple[Vocabulary, DataFrame]:
-    """Fit a vocabulary on a corpus; also returns the (key, term, count) table it was fitted on."""
+                      key: str = "id", text: str = "clean_text",
+                      materialize: bool = False) -> tuple[Vocabulary, DataFrame]:
+    """Fit a vocabulary on a corpus; also returns the (key, term, count) table it was fitted on.
+
+    With `materialize`, the counts are written to the shared checkpoint folder
+    first, so a caller that weighs them afterwards does not tokenize the texts again.
+    """
     counts = doc_term_counts(docs, key, text, stop_words)
+    if materialize:
+        counts = cut_lineage(counts)
     n = docs.count()
     return fit_vocabulary(counts, n, min_df, max_df, max_features), counts
 

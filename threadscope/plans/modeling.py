@@ -61,7 +61,7 @@ def fit_lsa(docs: DataFrame, dim: int = 128, min_df: int = 5, max_df: float | No
     or raises CorpusTooSmall when dim = min(DIM, n - 1, m - 1) is below 2.
     """
     spark = docs.sparkSession
-    voc, counts = tfidf.corpus_vocabulary(docs, min_df, max_df, max_features, stop_words)
+    voc, counts = tfidf.corpus_vocabulary(docs, min_df, max_df, max_features, stop_words, materialize=True)
     vocab = store.cut_lineage(voc.terms)
     terms = vocab.select("term", "term_idx").orderBy("term_idx").collect()
     n, m = voc.n, len(terms)
@@ -224,7 +224,7 @@ def cluster_tfidf_direct_job(spark: SparkSession, posts: DataFrame, root: str, k
     from pyspark.sql import Window
 
     corpus = store.cut_lineage(po.latest_posts(posts, limit).select("id", "clean_text"))
-    voc, counts = tfidf.corpus_vocabulary(corpus, 1, None, 3000)
+    voc, counts = tfidf.corpus_vocabulary(corpus, 1, None, 3000, materialize=True)
     vocab = store.cut_lineage(voc.terms)
     rows = store.cut_lineage(tfidf.sparse_features(corpus, vocab))
     labelled, centres, _ = md.kmeans_sparse(rows, k)
