@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadscope.llm.components import connected_components
-from threadscope.llm.rolling import find_words, hash_sums, ngram_hashes, span_hashes
+from threadscope.llm.rolling import LOWER, find_words, hash_sums, ngram_hashes, span_hashes
 from threadscope.llm.texts import map_texts, utf8, written
 
 SHINGLE_WORDS = 5
@@ -36,8 +36,6 @@ COLLECTION_HASHES = 3
 
 _rng = np.random.default_rng(11)
 _FACTORS = _rng.integers(1, 1 << 62, COLLECTIONS * COLLECTION_HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[0x41:0x5B] += 32
 
 
 def _scramble(x: np.ndarray) -> np.ndarray:
@@ -49,7 +47,7 @@ def _scramble(x: np.ndarray) -> np.ndarray:
 def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Each text's distinct shingle hashes, sorted, one text after the other, and their offsets."""
     buf, at = utf8(texts)
-    buf = _LOWER[buf]
+    buf = LOWER[buf]
     starts, ends, doc = find_words(buf, at)
     counts = np.bincount(doc, minlength=len(at) - 1)
     words = _scramble(span_hashes(hash_sums(buf), starts, ends))

@@ -12,6 +12,10 @@ _BASE_INVERSE = pow(BASE, -1, 1 << 64)
 _NGRAM_BASE = np.uint64(0xD6E8FEB86659FD93)
 _BYTE_VALUE = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
+# A-Z to lower case, other bytes as they are.
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[0x41:0x5B] += 32
+
 _powers: dict[int, np.ndarray] = {}
 
 
@@ -25,9 +29,9 @@ def _powers_of(base: int, n: int) -> np.ndarray:
     return have[:n]
 
 
-def find_words(buf: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start, end and text number of every word; `at` holds the texts' offsets into buf."""
-    word = ~BLANK[buf]
+def find_words(buf: np.ndarray, at: np.ndarray, blank: np.ndarray = BLANK) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, end and text number of every word; `at` holds the texts' offsets into buf, `blank` the bytes between words."""
+    word = ~blank[buf]
     first = word.copy()
     first[1:] &= ~word[:-1]
     inner = at[:-1][at[:-1] < at[1:]]
