@@ -9,8 +9,8 @@ minhashes each give 66 tables of six minhashes, so 36 minhashes do the work of 3
 threshold shares a table with probability 0.9998.
 
 Documents with equal sets stand as one from the start, so exact copies meet only aggregations. In each
-bucket every member is first compared with one centre; only members that this leaves in different groups
-are then compared with each other. No link is lost to a cap.
+bucket every member is first compared with one centre; members that this leaves in different groups are
+then compared where their differences to the centre overlap enough. No link is lost to a cap.
 
 A document without words has an empty set and is linked with nothing. A document without an id is
 linked with nothing and kept. Rows that share an id are one document. Nothing depends on other columns.
@@ -98,17 +98,46 @@ def _sets(texts: pa.Array) -> list:
     return [pa.ListArray.from_arrays(at.astype(np.int32), hashes.view(np.int64))]
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
-    """The pairs (a, b) whose whole shingle sets are similar enough; docs has id and text."""
-    pairs = written(pairs, "candidates")
-    wanted = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
-    sets = written(map_texts(docs.join(wanted, "id", "left_semi"), "text", "shingles array<bigint>", _sets, ["id"])
-                   .dropDuplicates(["id"]), "shingles")
+def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs (a, b) whose whole shingle sets are similar enough."""
     both = (pairs.join(sets.toDF("b", "set_b"), "b").join(sets.toDF("a", "set_a"), "a")
             .withColumn("shared", F.size(F.array_intersect("set_a", "set_b"))))
     return both.where(100 * F.col("shared") >= MIN_PERCENT * (F.size("set_a") + F.size("set_b") - F.col("shared"))).select("a", "b")
 
 
+def _separated_pairs(stars: DataFrame, groups: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs of one centre's members that could be similar although they are in different groups.
+
+    A member is described by its difference to the centre. Two members can only be similar when their differences
+    share enough shingles, and then the first one they share, rarest first, comes early in both. So members meet on
+    such early shingles alone: copies with many edits of their own meet nobody.
+    """
+    placed = (stars.join(groups.withColumnRenamed("node", "b"), "b", "left")
+              .select("a", "b", F.coalesce("component", "b").alias("component")))
+    split = placed.groupBy("a").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("a")
+    differences = (placed.join(split, "a").join(sets.toDF("b", "set_b"), "b").join(sets.toDF("a", "set_a"), "a")
+                   .select("a", "b", "component", F.size("set_b").alias("size"),
+                           F.concat(F.array_except("set_b", "set_a"), F.array_except("set_a", "set_b")).alias("own")))
+    differences = written(differences, "differences")
+    tokens = differences.select("a", "b", F.explode("own").alias("token"))
+    common = tokens.groupBy("a", "token").agg(F.count("*").alias("n")).where("n > 1")
+    # Shingles that only one member has can't be shared: they count towards the rank and are left out.
+    ranked = (tokens.join(common, ["a", "token"]).groupBy("a", "b").agg(F.array_sort(F.collect_list(F.struct("n", "token"))).alias("shared"))
+              .join(differences.withColumn("d", F.size("own")).drop("own"), ["a", "b"]))
+    limit = (100 - MIN_PERCENT) / (100 + MIN_PERCENT)
+    early = (ranked.select("a", "b", "component", "size", "d", (F.col("d") - F.size("shared")).alias("unique"), F.posexplode("shared"))
+             .select("a", "b", "component", "size", "d", "col.token", (F.col("unique") + F.col("pos") + 1).alias("rank"))
+             .where(F.col("rank") <= limit * F.col("size") * (1 + 100 / MIN_PERCENT) + 1.001))
+    early = written(early, "early-shingles")
+    names = ["b", "component", "size", "d", "rank"]
+    left, right = (early.select("a", "token", *[F.col(c).alias(f"{c}_{side}") for c in names]) for side in (1, 2))
+    allowed = limit * (F.col("size_1") + F.col("size_2"))
+    return (left.join(right, ["a", "token"]).where("b_1 < b_2 AND component_1 != component_2")
+            .where((F.col("rank_1") <= (F.col("d_1") - F.col("d_2") + allowed) / 2 + 1.001)
+                   & (F.col("rank_2") <= (F.col("d_2") - F.col("d_1") + allowed) / 2 + 1.001))
+            .select(F.col("b_1").alias("a"), F.col("b_2").alias("b")).distinct())
+
+
 def group_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id, n_shingles, component_id, kept) for every document; the smallest id of a group is kept."""
     named = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
@@ -120,25 +149,21 @@ def group_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
     keys = F.array(*[F.xxhash64(F.lit(i * COLLECTIONS + j), F.col("sketch")[i], F.col("sketch")[j])
                      for i, j in combinations(range(COLLECTIONS), 2)])
-    keyed = nodes.select("node", "size", F.explode(keys).alias("key"))
-    shared = keyed.groupBy("key").agg(F.min("node").alias("centre"), F.max("node").alias("last")).where("centre < last")
-    members = written(keyed.join(shared.select("key", "centre"), "key"), "buckets")
-
-    texts = named.where(F.col("id").isNotNull())
-    stars = members.where("centre < node").select(F.col("centre").alias("a"), F.col("node").alias("b")).distinct()
-    links = _confirmed(stars, texts)
-    groups = connected_components(links)
-
-    # Members of one bucket that are still in different groups, and could be similar by their sizes.
-    placed = members.join(groups, "node", "left").select("key", "node", "size", F.coalesce("component", "node").alias("component"))
-    open_keys = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    placed = written(placed.join(open_keys.select("key"), "key", "left_semi"), "open-buckets")
-    left, right = placed.toDF("key", "a", "size_a", "group_a"), placed.toDF("key", "b", "size_b", "group_b")
-    rest = (left.join(right, "key").where("a < b AND group_a != group_b")
-            .where(100 * F.least("size_a", "size_b") >= MIN_PERCENT * F.greatest("size_a", "size_b"))
-            .select("a", "b").distinct().join(stars, ["a", "b"], "left_anti"))
-    more = _confirmed(rest, texts)
-    groups = connected_components(more.union(groups.select("component", "node")))
+    keyed = nodes.select("node", F.explode(keys).alias("key"))
+    shared = keyed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+    members = written(keyed.join(shared, "key"), "buckets")
+
+    # A bucket's centre is the member that meets most others over all its buckets.
+    met = members.groupBy("node").agg(F.sum("n").alias("met"))
+    centres = members.join(met, "node").groupBy("key").agg(F.max(F.struct("met", (-F.col("node")).alias("minus"))).alias("best"))
+    stars = written(members.join(centres, "key").select((-F.col("best.minus")).alias("a"), F.col("node").alias("b"))
+                    .where("a != b").distinct(), "stars")
+    compared = stars.select(F.col("a").alias("id")).union(stars.select("b")).distinct()
+    sets = written(map_texts(named.join(compared, "id", "left_semi"), "text", "shingles array<bigint>", _sets, ["id"])
+                   .dropDuplicates(["id"]), "shingles")
+    links = written(_confirmed(stars, sets), "links")
+    more = _confirmed(_separated_pairs(stars, connected_components(links), sets), sets)
+    groups = connected_components(links.union(more))
 
     found = nodes.join(groups, "node", "left").select("set_1", "set_2", F.coalesce("component", "node").alias("component"))
     component = F.when(F.col("id").isNotNull(), F.coalesce("component", "id"))
