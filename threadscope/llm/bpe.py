@@ -17,13 +17,16 @@ from __future__ import annotations
 
 import base64
 import codecs
+import gc
 import hashlib
 import os
-from collections.abc import Iterable, Iterator
+import uuid
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import regex
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,7 +39,7 @@ PIECES = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}
 LOOKAHEAD = 32
 
 # Encoded pieces, states and neighbour checks that a task remembers before it starts afresh.
-MAX_REMEMBERED = 400_000
+MAX_REMEMBERED = 250_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -52,7 +55,7 @@ class State:
 
     def __init__(self, before: bytes, pending: bytes, last: tuple[bytes, ...]):
         self.before, self.pending, self.last = before, pending, last
-        self.after: dict[int, tuple[State, tuple[bytes, ...]]] = {}
+        self.after: dict[int, tuple[State, tuple[bytes, ...]]] | None = None
 
     def chain(self, end: int) -> list[bytes]:
         """The tokens of the first `end` pending bytes."""
@@ -71,29 +74,63 @@ class Transducer:
         self.longest = max(map(len, ranks))
         self.prefixes = {t[:i] for t in ranks for i in range(1, len(t))}
         self.neighbours: dict[tuple[bytes, bytes], bool] = {}
+        self.grown: dict[bytes, tuple | None] = {}
         self.start, self.states = State(b"", b"", (b"",)), 1
 
-    def merged(self, data: bytes) -> list[bytes]:
-        """Apply the merges in rank order; only used on a token or two."""
-        parts = [data[i: i + 1] for i in range(len(data))]
+    def edges(self, token: bytes) -> tuple[list[tuple[bytes, int]], list[tuple[bytes, int]]] | None:
+        """How a token's first and last part grow while it is merged, each with the highest rank merged until it is used up.
+
+        None for a token that its own merges don't produce.
+        """
+        if token in self.grown:
+            return self.grown[token]
+        parts = [token[i: i + 1] for i in range(len(token))]
         none, rank = len(self.ranks) + 1, self.ranks.get
+        firsts, lasts, first_high, last_high = [], [], -1, -1
         while len(parts) > 1:
             ranked = [rank(a + b, none) for a, b in zip(parts, parts[1:])]
             best = min(ranked)
             if best == none:
                 break
             i = ranked.index(best)
+            first_high, last_high = max(first_high, best), max(last_high, best)
+            if i == 0:
+                firsts.append((parts[0], first_high))
+                first_high = -1
+            if i == len(parts) - 2:
+                lasts.append((parts[-1], last_high))
+                last_high = -1
             parts[i: i + 2] = [parts[i] + parts[i + 1]]
-        return parts
+        found = self.grown[token] = ([*firsts, (token, none)], [*lasts, (token, none)]) if len(parts) == 1 else None
+        return found
 
     def stand_together(self, left: bytes, right: bytes) -> bool:
-        """Whether the encoding of the two tokens' bytes is these two tokens."""
+        """Whether the encoding of the two tokens' bytes is these two tokens: no merge across their border comes first."""
+        firsts = self.edges(right)
+        if firsts is None or not left:
+            return firsts is not None
         known = self.neighbours.get((left, right))
-        if known is None:
-            if len(self.neighbours) > MAX_REMEMBERED:
-                self.neighbours.clear()
-            known = self.merged(left + right) == ([left, right] if left else [right])
-            self.neighbours[left, right] = known
+        if known is not None:
+            return known
+        if len(self.neighbours) > MAX_REMEMBERED:
+            self.neighbours.clear()
+        firsts, lasts, none = firsts[0], self.edges(left)[1], len(self.ranks) + 1
+        i = j = 0
+        while True:
+            (last, last_until), (first, first_until) = lasts[i], firsts[j]
+            across = self.ranks.get(last + first, none)
+            if across < last_until and across <= first_until and across < none:
+                known = False
+                break
+            if last_until == none and first_until == none:
+                known = True
+                break
+            # The side whose merges come earlier grows; the left one does on equal ranks.
+            if last_until <= first_until:
+                i += 1
+            else:
+                j += 1
+        self.neighbours[left, right] = known
         return known
 
     def step(self, state: State, byte: bytes) -> tuple[State, tuple[bytes, ...]]:
@@ -134,13 +171,15 @@ class Transducer:
             self.start, self.states = State(b"", b"", (b"",)), 1
         state = self.start
         for i, byte in enumerate(piece):
-            known = state.after.get(byte)
+            known = state.after.get(byte) if state.after else None
             if known is None:
                 known = self.step(state, piece[i: i + 1])
-                if self.states <= MAX_REMEMBERED:
-                    state.after[byte] = known
+                if state.after is None:
+                    state.after = {}
+                state.after[byte] = known
             state, tokens = known
-            yield from tokens
+            if tokens:
+                yield from tokens
         yield from state.chain(len(state.pending))
 
 
@@ -163,6 +202,8 @@ class Codec:
     """Encodes texts to ids and ids to text."""
 
     def __init__(self, ranks: dict[bytes, int]):
+        # The remembered states hold no reference cycles; searching them for some takes a fifth of the time.
+        gc.disable()
         self.pieces = _Pieces(Transducer(ranks))
         self.tokens = {i: t for t, i in ranks.items()}
 
@@ -180,18 +221,22 @@ class Codec:
         yield decoder.decode(b"", final=True)
 
 
-def _codec(spark: SparkSession, ranks_path: str | None):
-    """A function that gives the task's codec; the rank file is read once, by the caller's process."""
-    shared = spark.sparkContext.broadcast(
-        read_ranks(ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")))
-    made: list[Codec] = []
+_task_codecs: dict[str, Codec] = {}
 
-    def codec() -> Codec:
-        if not made:
-            made.append(Codec(shared.value))
-        return made[0]
 
-    return codec
+def task_codec(run: str, shared: Broadcast) -> Codec:
+    """The codec of this Python worker, kept from task to task of a run with what it has already encoded."""
+    if run not in _task_codecs:
+        _task_codecs.clear()
+        _task_codecs[run] = Codec(shared.value)
+    return _task_codecs[run]
+
+
+def _codec(spark: SparkSession, ranks_path: str | None) -> Callable[[], Codec]:
+    """A function that gives the task's codec; the rank file is read once, by the caller's process."""
+    path = ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    shared, run = spark.sparkContext.broadcast(read_ranks(path)), uuid.uuid4().hex
+    return lambda: task_codec(run, shared)
 
 
 def encode_texts(docs: DataFrame, text_col: str = "text", ranks_path: str | None = None,
