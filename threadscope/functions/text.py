@@ -128,9 +128,9 @@ def snippet(c: Column | str, n: int) -> Column:
 # ISO-8601 shapes accepted for post times: extended or basic date, optional
 # time with an optional 1-6 digit fraction, optional zone.
 _EXT = (r"^(\d{4})-(\d{2})-(\d{2})(?:T(\d{2}):(\d{2}):(\d{2})(?:\.(\d{1,6}))?)?"
-        r"(Z|[+-]\d{2}:\d{2}|[+-]\d{4})?$")
+        r"(Z|[+-]\d{2}:\d{2}|[+-]\d{4})?\z")
 _BASIC = (r"^(\d{4})(\d{2})(\d{2})(?:T(\d{2})(\d{2})(\d{2})(?:\.(\d{1,6}))?)?"
-          r"(Z|[+-]\d{2}:\d{2}|[+-]\d{4})?$")
+          r"(Z|[+-]\d{2}:\d{2}|[+-]\d{4})?\z")
 
 
 def parse_created_at(raw: Column | str) -> Column:

@@ -105,7 +105,7 @@ def validate_post_updates(updates: DataFrame) -> DataFrame:
     """One row per distinct update_id: post_id, status of its key and number of deliveries."""
     pid = F.col("post_id")
     status = (F.when(~valid_post_key(pid), F.lit("missing_post_id"))
-              .when(~pid.rlike("^[a-z0-9]+$"), F.lit("bad_post_id"))
+              .when(~pid.rlike(r"^[a-z0-9]+\z"), F.lit("bad_post_id"))
               .otherwise(F.lit("ok")))
     return (updates.groupBy("update_id")
             .agg(F.first("post_id").alias("post_id"), F.count(F.lit(1)).alias("deliveries"))
@@ -114,14 +114,14 @@ def validate_post_updates(updates: DataFrame) -> DataFrame:
 
 def ok_updates(updates: DataFrame) -> DataFrame:
     """Deliveries whose post key is usable (status 'ok')."""
-    return updates.where(F.col("post_id").rlike("^[a-z0-9]+$"))
+    return updates.where(F.col("post_id").rlike(r"^[a-z0-9]+\z"))
 
 
 def bad_updates(updates: DataFrame) -> DataFrame:
     """Deliveries whose post key is missing or malformed, with their status."""
     pid = F.col("post_id")
     status = F.when(~valid_post_key(pid), F.lit("missing_post_id")).otherwise(F.lit("bad_post_id"))
-    return (updates.where(~F.coalesce(pid.rlike("^[a-z0-9]+$"), F.lit(False)))
+    return (updates.where(~F.coalesce(pid.rlike(r"^[a-z0-9]+\z"), F.lit(False)))
             .withColumn("status", status))
 
 

@@ -10,6 +10,7 @@ checkpoint directory.
 from __future__ import annotations
 
 import datetime as _dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,8 @@ from threadscope.operators import vectors as vo
 from threadscope.sources import store
 from threadscope.sources.tables import Tables
 
+log = logging.getLogger(__name__)
+
 DEFAULT_VERSION = "tfidf_svd_v2"
 SITE_BASE = "https://forum.example.com"
 
@@ -335,7 +338,8 @@ def clean_pending_posts(spark: SparkSession, base: str) -> DataFrame:
     new_store, cleaned = mg.backfill_clean_text(Tables(spark, base).posts, 2000, False)
     store.write_snapshot(new_store, root, "clean_pending")
     snap = store.read_snapshot(spark, root)
-    ids = cleaned.select("id")
+    ids = store.cut_lineage(cleaned.select("id"))
+    log.info("cleaned %s posts", ids.count())
     return snap.join(ids, "id", "left_semi").select("id", "clean_text")
 
 

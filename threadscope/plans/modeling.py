@@ -178,6 +178,11 @@ def cluster_balance_by_k(spark: SparkSession, base: str) -> DataFrame:
     return cluster_balance(spark, version_points(t.post_vectors, t.posts, DEFAULT_VERSION), (8, 10, 12))
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Rows dealt over all cores: a limit leaves them in one partition, which an iterative fit would keep."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+
+
 def cluster_embeddings_job(spark: SparkSession, posts: DataFrame, vectors: DataFrame, root: str,
                            version: str = DEFAULT_VERSION, k: int = 8, limit: int | None = 5000,
                            topn: int = 3) -> DataFrame:
@@ -186,7 +191,7 @@ def cluster_embeddings_job(spark: SparkSession, posts: DataFrame, vectors: DataF
     pts = vo.vectors_with_titles(vectors, posts, version, limit)
     if length is not None:
         pts = pts.where(F.size("vector") == F.lit(length))
-    pts = store.cut_lineage(pts)
+    pts = store.cut_lineage(spread(pts))
     labelled, centres, _ = md.kmeans_dense(pts, k)
     labelled = store.cut_lineage(labelled)
     labels = labelled.select("post_row_id", "cluster_id")
@@ -223,7 +228,7 @@ def cluster_tfidf_direct_job(spark: SparkSession, posts: DataFrame, root: str, k
     """K-Means on the sparse TF-IDF of the newest posts (3,000 terms, no df bounds); labels written back."""
     from pyspark.sql import Window
 
-    corpus = store.cut_lineage(po.latest_posts(posts, limit).select("id", "clean_text"))
+    corpus = store.cut_lineage(spread(po.latest_posts(posts, limit).select("id", "clean_text")))
     voc, counts = tfidf.corpus_vocabulary(corpus, 1, None, 3000, materialize=True)
     vocab = store.cut_lineage(voc.terms)
     rows = store.cut_lineage(tfidf.sparse_features(corpus, vocab))
@@ -293,17 +298,27 @@ def model_roundtrip(spark: SparkSession, base: str) -> DataFrame:
 
 def refresh_cycle(spark: SparkSession, pages: DataFrame, posts: DataFrame, vectors: DataFrame,
                   topics: DataFrame, root: str, version: str = DEFAULT_VERSION, k: int = 12,
-                  embed_limit: int | None = 5000, cluster_limit: int | None = 5000, topn: int = 10,
-                  budget: int | None = 200, site_base: str = "https://forum.example.com") -> DataFrame:
+                  embed_limit: int | None = None, cluster_limit: int | None = None, topn: int = 10,
+                  budget: int | None = None, clean_limit: int | None = None,
+                  site_base: str = "https://forum.example.com") -> DataFrame:
     """One refresh: ingest pages, clean, embed, cluster, keywords, 2-D projection; publish one snapshot.
 
-    Returns the published topic rows of (version, k). Each stage's output is a
-    snapshot under `root`; the cycle is published by a final marker naming them.
+    Every landed page, pending post and eligible post is processed unless a limit is given. Returns the
+    published topic rows of (version, k). Each stage's output is a snapshot under `root`; the cycle is published
+    by a final marker naming them.
     """
+    ingest_cycle_pages(spark, pages, posts, f"{root}/posts", budget, clean_limit, site_base)
+    return refit_cycle(spark, store.read_snapshot(spark, f"{root}/posts"), vectors, topics, root, version, k,
+                       embed_limit, cluster_limit, topn)
+
+
+def ingest_cycle_pages(spark: SparkSession, pages: DataFrame, posts: DataFrame, posts_root: str, budget: int | None = None,
+                       clean_limit: int | None = None, site_base: str = "https://forum.example.com",
+                       snapshot: str = "ingest") -> None:
+    """Merge landed pages into the post store, clean pending posts, and publish the store under posts_root."""
     from threadscope.operators import ingest
     from threadscope.sources import listing
 
-    ts = run_timestamp()
     timings: dict[str, float] = {}
     with stage("ingest", timings):
         parsed = store.cut_lineage(listing.parse_pages(pages))
@@ -316,10 +331,17 @@ def refresh_cycle(spark: SparkSession, pages: DataFrame, posts: DataFrame, vecto
             order = ["page_id", "position"]
         merged = mg.merge_posts(posts, rows, order)
     with stage("clean", timings):
-        cleaned, _ = mg.backfill_clean_text(merged, 2000, False)
-        store.write_snapshot(cleaned, f"{root}/posts", "ingest")
-        cur_posts = store.read_snapshot(spark, f"{root}/posts")
+        cleaned, _ = mg.backfill_clean_text(merged, clean_limit, False)
+        store.write_snapshot(cleaned, posts_root, snapshot)
+    log.info("ingest stages: %s", {k: round(v, 1) for k, v in timings.items()})
+
 
+def refit_cycle(spark: SparkSession, cur_posts: DataFrame, vectors: DataFrame, topics: DataFrame, root: str,
+                version: str = DEFAULT_VERSION, k: int = 12, embed_limit: int | None = None,
+                cluster_limit: int | None = None, topn: int = 10) -> DataFrame:
+    """Embed, cluster, describe and project the current posts; publish the cycle and return its topic rows."""
+    ts = run_timestamp()
+    timings: dict[str, float] = {}
     with stage("embed", timings):
         vecs = embed_corpus_job(spark, cur_posts, vectors, root, version, embed_limit, 128)
         if vecs is None:
@@ -350,7 +372,7 @@ def refresh_cycle(spark: SparkSession, pages: DataFrame, posts: DataFrame, vecto
 def refresh_topics(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     return refresh_cycle(spark, t.listing_pages, t.posts, t.post_vectors, t.cluster_topics,
-                         store.work_root(spark, "refresh"), DEFAULT_VERSION, 12, 5000, 5000)
+                         store.work_root(spark, "refresh"), DEFAULT_VERSION, 12)
 
 
 def basis_matrix(basis: DataFrame) -> np.ndarray:

@@ -17,6 +17,7 @@ import datetime as _dt
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -58,7 +59,9 @@ def work_root(spark: SparkSession, job: str) -> str:
 def _markers(spark: SparkSession, table_root: str) -> DataFrame | None:
     try:
         return spark.read.schema(MARKER_SCHEMA).parquet(f"{table_root.rstrip('/')}/_published")
-    except Exception:
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
@@ -68,13 +71,14 @@ def is_published(spark: SparkSession, table_root: str, snapshot: str) -> bool:
 
 
 def write_snapshot(df: DataFrame, table_root: str, snapshot: str,
-                   partition_by: list[str] | None = None) -> str:
-    """Write df as snapshot `snapshot` of a table and publish it; returns its path.
+                   partition_by: list[str] | None = None, once: bool = False) -> str:
+    """Write df as snapshot `snapshot` of a table and publish it as the newest; returns its path.
 
-    A snapshot name that is already published is not written again.
+    A name can be used again: the later write replaces the earlier one for readers. With `once`, as for a
+    replayed stream batch, a name that is already published is not written again.
     """
     spark = df.sparkSession
-    if is_published(spark, table_root, snapshot):
+    if once and is_published(spark, table_root, snapshot):
         return snapshot_path(spark, table_root, snapshot)
     path = f"{table_root.rstrip('/')}/snapshots/{snapshot}-{uuid.uuid4().hex[:12]}"
     w = df.write.mode("errorifexists")
@@ -123,7 +127,7 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 
 def write_batch(df: DataFrame, table_root: str, batch_id: int) -> str:
     """Write one micro-batch's rows of an append-only table, once per batch id."""
-    return write_snapshot(df, table_root, f"batch-{batch_id:010d}")
+    return write_snapshot(df, table_root, f"batch-{batch_id:010d}", once=True)
 
 
 def read_batches(spark: SparkSession, table_root: str, schema: T.StructType) -> DataFrame:
