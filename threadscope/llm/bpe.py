@@ -38,7 +38,8 @@ PIECES = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}
 # Bytes read before certain tokens are looked for and emitted; a shorter word is emitted at its end.
 LOOKAHEAD = 32
 
-# Encoded pieces, states and neighbour checks that a task remembers before it starts afresh.
+# Encoded pieces, and states and neighbour checks, that a task remembers before it starts afresh.
+MAX_PIECES = 1_000_000
 MAX_REMEMBERED = 250_000
 
 
@@ -191,7 +192,7 @@ class _Pieces(dict):
         self.transducer = transducer
 
     def __missing__(self, piece: str) -> bytes:
-        if len(self) > MAX_REMEMBERED:
+        if len(self) > MAX_PIECES:
             self.clear()
         ranks = self.transducer.ranks
         ids = self[piece] = np.array([ranks[t] for t in self.transducer.encode(piece.encode())], "<u4").tobytes()
