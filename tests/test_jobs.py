@@ -1,5 +1,6 @@
 """Jobs without reference SQL, checked against brute-force Python versions or their stated bounds at sf0.01."""
 
+import json
 import math
 from collections import Counter, defaultdict
 
@@ -8,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from threadscope.functions import text as tx
-from threadscope.operators import ingest, keywords
+from threadscope.operators import keywords
 from threadscope.plans import jobs, modeling
 from threadscope.plans.jobs import DEFAULT_VERSION
 from threadscope.sources import listing
@@ -18,7 +19,7 @@ from threadscope.sources.tables import Tables
 def test_ingest_budget_matches_sequential_crawler(spark, sf001):
     pages = Tables(spark, sf001).listing_pages
     parsed = listing.parse_pages(pages)
-    summ = {r["page_id"]: r for r in ingest.page_summaries(pages, parsed).collect()}
+    summ = {r["page_id"]: r for r in listing.page_summaries(parsed).collect()}
     by_crawl = defaultdict(lambda: defaultdict(list))
     for r in summ.values():
         by_crawl[r["crawl_id"]][r["forum"]].append(r)
@@ -103,6 +104,34 @@ def test_approx_top_terms_bounds(spark, sf001):
         assert abs(c - toks[t]) <= 0.001 * n
 
 
+def test_jobs_take_a_stop_list(spark, sf001):
+    words = [r.term for r in jobs.vocabulary(spark, sf001).orderBy(F.desc("df")).limit(3).collect()]
+    assert not jobs.vocabulary(spark, sf001, words).where(F.col("term").isin(words)).count()
+    assert not jobs.tfidf_apply(spark, sf001, words).where(F.col("term").isin(words)).count()
+    assert not jobs.tokenize(spark, sf001, words).where(F.arrays_overlap("tokens", F.lit(words))).count()
+
+
+def test_scrape_ingest_merges_the_admitted_pages(spark, sf001):
+    t = Tables(spark, sf001)
+    admitted = {r.page_id for r in jobs.ingest_budget(spark, sf001).collect()}
+    pages = t.listing_pages.where(F.col("page_id").isin(list(admitted)))
+    listed = {r.post_id for r in listing.listing_posts(listing.parse_pages(pages), jobs.SITE_BASE).collect()}
+    before = {r.post_id: r.id for r in t.posts.select("post_id", "id").collect()}
+    after = {r.post_id: r.id for r in jobs.scrape_ingest(spark, sf001).select("post_id", "id").collect()}
+    assert set(after) == set(before) | listed and all(after[p] == i for p, i in before.items())
+    assert sorted(after[p] for p in listed - set(before)) == [
+        max(before.values()) + 1 + i for i in range(len(listed - set(before)))]
+
+
+def test_vectors_as_json_round_trip(spark, sf001):
+    stored = {(r.model_version, r.post_row_id, tuple(r.vector)) for r in Tables(spark, sf001).post_vectors.collect()}
+    text = jobs.vector_json(spark, sf001)
+    assert text.count() and stored
+    column = next(c for c, kind in text.dtypes if kind == "string" and c != "model_version")
+    vectors = {v for _, _, v in stored}
+    assert all(tuple(json.loads(r[0])) in vectors for r in text.select(column).limit(500).collect())
+
+
 def test_topic_drift_matches_python(spark, sf001):
     topics = Tables(spark, sf001).cluster_topics.collect()
 

@@ -41,7 +41,7 @@ def pages_df(spark, rows):
 def test_parse_listing_posts(spark):
     pages = pages_df(spark, [(1, 1, "src0", 1, None, dt.datetime(2024, 3, 1), PAGE)])
     parsed = listing.parse_pages(pages)
-    rows = {r["position"]: r for r in listing.listing_posts(parsed, pages, BASE).collect()}
+    rows = {r["position"]: r for r in listing.listing_posts(parsed, BASE).collect()}
     assert sorted(rows) == [1, 2, 5]
     a = rows[1]
     assert a["post_id"] == "ab12" and a["title"] == "Patch notes & fixes" and a["clean_text"] == a["title"]
@@ -70,7 +70,7 @@ def test_cursor_and_times(spark):
 def test_cut_page_keeps_complete_entries(spark):
     pages = pages_df(spark, [(2, 1, "src0", 2, None, dt.datetime(2024, 3, 1), CUT)])
     parsed = listing.parse_pages(pages)
-    ids = sorted(r["post_id"] for r in listing.listing_posts(parsed, pages, BASE).collect())
+    ids = sorted(r["post_id"] for r in listing.listing_posts(parsed, BASE).collect())
     assert ids == ["ab12", "k9"]
 
 
@@ -95,9 +95,9 @@ def test_budget_stops_after_two_pages(spark):
             after = nxt
     pages = pages_df(spark, rows)
     parsed = listing.parse_pages(pages)
-    adm = ingest.admitted_pages(pages, parsed, budget=30, page_cap=200).orderBy("page_id").collect()
+    adm = ingest.admitted_pages(parsed, budget=30, page_cap=200).orderBy("page_id").collect()
     assert [(r["page_id"], r["rows_before"], r["n_rows"]) for r in adm] == [(1, 0, 25), (2, 25, 25)]
-    counts = ingest.ingest_counts(ingest.admitted_pages(pages, parsed, 30, 200)).collect()
+    counts = ingest.ingest_counts(ingest.admitted_pages(parsed, 30, 200)).collect()
     assert [(r["forum"], r["pages"], r["saved"], r["total_after"]) for r in counts] == [("a", 2, 50, 50)]
 
 
@@ -112,5 +112,5 @@ def test_forum_stops_on_repeated_cursor_and_cap(spark):
     ]
     pages = pages_df(spark, rows)
     parsed = listing.parse_pages(pages)
-    adm = ingest.admitted_pages(pages, parsed, budget=200, page_cap=2).orderBy("page_id").collect()
+    adm = ingest.admitted_pages(parsed, budget=200, page_cap=2).orderBy("page_id").collect()
     assert [r["page_id"] for r in adm] == [1, 2, 4, 5]

@@ -43,15 +43,16 @@ def test_merge_is_idempotent(spark):
     assert sorted(once.collect()) == sorted(twice.collect())
 
 
-def test_versioned_merge_ignores_older_rows(spark):
+def test_changes_combine_alike_in_any_batches(spark):
     store = spark.createDataFrame([post(1, "aa", "f", "a")], POSTS)
-    first = spark.createDataFrame([upd(9, "aa", "f", "newest")], POST_UPDATES)
-    late = spark.createDataFrame([upd(4, "aa", "f", "older")], POST_UPDATES)
-    s = store.withColumn("_v", __import__("pyspark.sql.functions", fromlist=["lit"]).lit(None)
-                         .cast("struct<update_id:bigint>"))
-    s1 = mg.merge_posts(s, first, ["update_id"], version_col="_v")
-    s2 = mg.merge_posts(s1, late, ["update_id"], version_col="_v")
-    assert s2.first()["title"] == "newest"
+    rows = [upd(9, "aa", "f", "newest"), upd(4, "aa", "f", "older"), upd(7, "cc", "late", "c7"), upd(2, "cc", "early", "c2"),
+            upd(5, "bb", "g", "b")]
+    whole = mg.merge_posts(store, spark.createDataFrame(rows, POST_UPDATES), ["update_id"])
+    parts = [mg.collapse_batch(spark.createDataFrame(r, POST_UPDATES), ["update_id"]) for r in (rows[:1] + rows[2:3], rows[1:2] + rows[3:])]
+    dealt = mg.merge_changes(store, mg.combine_changes(parts[0].unionByName(parts[1])))
+    assert sorted(map(str, whole.collect())) == sorted(map(str, dealt.collect()))
+    assert {r.post_id: (r.id, r.forum, r.title) for r in dealt.collect()} == {
+        "aa": (1, "f", "newest"), "cc": (2, "early", "c7"), "bb": (3, "g", "b")}
 
 
 def test_backfill_limits_to_newest_pending(spark):

@@ -1,6 +1,8 @@
 """Physical plans: scans read only the needed columns and take the filters."""
 
 from threadscope.plans import jobs
+from threadscope.sources import listing
+from threadscope.sources.tables import Tables
 
 
 def _plan(df):
@@ -36,3 +38,16 @@ def test_small_batch_merge_does_not_shuffle_the_store(spark, sf001):
     plan = _plan(jobs.upsert_posts(spark, sf001))
     assert "SortMergeJoin" not in plan
     assert "BroadcastHashJoin" in plan and "LeftAnti" in plan
+
+
+def test_pages_are_parsed_once(spark, sf001):
+    parsed = listing.parse_pages(Tables(spark, sf001).listing_pages)
+    assert _plan(listing.page_summaries(parsed)).count("MapInArrow") == 1
+    assert _plan(listing.listing_posts(parsed, jobs.SITE_BASE)).count("MapInArrow") == 1
+    # The crawl rules read the materialised summaries.
+    assert "MapInArrow" not in _plan(jobs.ingest_budget(spark, sf001))
+    assert "MapInArrow" not in _plan(jobs.ingest_counts(spark, sf001))
+
+
+def test_frequent_terms_take_one_pass(spark, sf001):
+    assert _plan(jobs.approx_top_terms(spark, sf001)).count("FileScan") == 1

@@ -32,7 +32,7 @@ def test_refresh_processes_every_page_and_post(spark, sf001, tmp_path):
     pages = t.listing_pages
     modeling.refresh_cycle(spark, pages, t.posts, t.post_vectors, t.cluster_topics, root, k=4)
     posts = store.read_snapshot(spark, f"{root}/clusters/posts")
-    listed = listing.listing_posts(store.cut_lineage(listing.parse_pages(pages)), pages, "https://forum.example.com")
+    listed = listing.listing_posts(store.cut_lineage(listing.parse_pages(pages)), "https://forum.example.com")
     assert listed.join(posts, "post_id", "left_anti").count() == 0
     pending = posts.where("NOT coalesce(is_ad, false) AND clean_text IS NULL")
     assert pending.count() == 0

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import hashlib
+import itertools
 import re
 import unicodedata
 
@@ -25,7 +26,8 @@ def py_ws(ch):
 
 
 def py_normalize(s):
-    return " ".join((s or "").split())
+    runs = itertools.groupby(s or "", py_ws)
+    return " ".join("".join(run) for space, run in runs if not space)
 
 
 def test_normalize_examples(spark):

@@ -47,34 +47,43 @@ def collapse_batch(batch: DataFrame, order: Sequence[str]) -> DataFrame:
                  F.min(key).alias("first_key"), F.max(key).alias("last_key")))
 
 
-def merge_posts(store: DataFrame, batch: DataFrame, order: Sequence[str],
-                version_col: str | None = None) -> DataFrame:
+def combine_changes(changes: DataFrame) -> DataFrame:
+    """Collapsed rows of several batches as one row per post_id, the same however rows were dealt into batches."""
+    return (changes.groupBy("post_id")
+            .agg(F.max_by("last", "last_key").alias("last"), F.min_by("first_forum", "first_key").alias("first_forum"),
+                 F.min("first_key").alias("first_key"), F.max("last_key").alias("last_key")))
+
+
+def merge_posts(store: DataFrame, batch: DataFrame, order: Sequence[str]) -> DataFrame:
     """Upsert parsed rows into the post store by post_id; returns the whole next store.
 
     `order` names the batch columns giving arrival order (rows equal in it must
-    be identical). Per post_id the last row sets the value columns; known posts
-    keep id, forum and cluster_id; a new post gets the forum of its first row,
-    cluster_id NULL and id = largest existing id + rank of its first arrival
-    among the new posts. The rank is computed with a distributed numbering, so
-    no task ever holds all new posts.
-
-    With `version_col`, the store carries the arrival key that last set each
-    post, and a batch row only applies when it arrived later, so redelivered
-    or late rows in later batches never overwrite newer values.
-
-    When the batch's distinct keys are few enough to ship to every task, the
-    store is never shuffled: untouched posts pass through a map-side anti join
-    and only the posts the batch touches meet its rows. Larger batches join the
-    store by shuffling both sides.
+    be identical).
     """
-    agg = cut_lineage(collapse_batch(batch.where(valid_post_key()), order))
+    return merge_changes(store, collapse_batch(batch.where(valid_post_key()), order))
+
+
+def merge_changes(store: DataFrame, changes: DataFrame) -> DataFrame:
+    """Upsert collapsed changes (one row per post_id) into the post store; returns the whole next store.
+
+    The last row sets the value columns; known posts keep id, forum and
+    cluster_id; a new post gets the forum of its first row, cluster_id NULL and
+    id = largest existing id + rank of its first arrival among the new posts.
+    The rank is computed with a distributed numbering, so no task ever holds
+    all new posts.
+
+    When the distinct keys are few enough to ship to every task, the store is
+    never shuffled: untouched posts pass through a map-side anti join and only
+    the posts that changed meet their new rows. Larger changes join the store by
+    shuffling both sides.
+    """
+    agg = cut_lineage(changes)
     max_id = store.agg(F.max("id")).first()[0] or 0
-    cols = POST_COLUMNS + ([version_col] if version_col else [])
 
     batch_keys = agg.select("post_id")
     keys = small_side(batch_keys, KEY_ROW_BYTES)
     if keys is not batch_keys:
-        untouched = store.join(keys, "post_id", "left_anti").select(*cols)
+        untouched = store.join(keys, "post_id", "left_anti").select(*POST_COLUMNS)
         touched = store.join(keys, "post_id", "left_semi")
     else:
         untouched, touched = None, store
@@ -82,22 +91,18 @@ def merge_posts(store: DataFrame, batch: DataFrame, order: Sequence[str],
 
     new = agg.join(known, "post_id", "left_anti")
     ranked = global_row_number(new, [F.col("first_key")], out="_rank")
-    extra = [F.col("last_key").alias(version_col)] if version_col else []
     new_rows = ranked.select(
         (F.lit(max_id) + F.col("_rank")).cast("long").alias("id"), "post_id",
         F.col("first_forum").alias("forum"),
         *[F.col("last." + c).alias(c) for c in VALUE_COLUMNS],
-        F.lit(None).cast("int").alias("cluster_id"), *extra)
+        F.lit(None).cast("int").alias("cluster_id"))
 
-    upd = touched.join(agg.select("post_id", "last", "last_key"), "post_id", "left")
+    upd = touched.join(agg.select("post_id", "last"), "post_id", "left")
     hit = F.col("last").isNotNull()
-    if version_col:
-        hit = hit & (F.col(version_col).isNull() | (F.col("last_key") > F.col(version_col)))
-    extra = [F.when(hit, F.col("last_key")).otherwise(F.col(version_col)).alias(version_col)] if version_col else []
     updated = upd.select("id", "post_id", "forum",
                          *[F.when(hit, F.col("last." + c)).otherwise(F.col(c)).alias(c) for c in VALUE_COLUMNS],
-                         "cluster_id", *extra)
-    out = updated.unionByName(new_rows).select(*cols)
+                         "cluster_id")
+    out = updated.unionByName(new_rows).select(*POST_COLUMNS)
     return out if untouched is None else untouched.unionByName(out)
 
 
@@ -148,6 +153,13 @@ def cross_forum_post_ids(updates: DataFrame) -> DataFrame:
     return agg.where(F.size("forums") >= 2)
 
 
+def clean_pending(rows: DataFrame) -> DataFrame:
+    """Rows with the clean_text of every pending non-ad row filled from its title and body."""
+    pending = not_ad() & (F.coalesce(F.col("clean_text"), F.lit("")) == F.lit(""))
+    return rows.withColumn("clean_text", F.when(pending, tx.clean_text(tx.compose_text("title", "body")))
+                           .otherwise(F.col("clean_text")))
+
+
 def backfill_clean_text(posts: DataFrame, limit: int | None = 2000, force: bool = False) -> tuple[DataFrame, DataFrame]:
     """Fill clean_text of the newest `limit` pending non-ad posts from their title and body.
 
@@ -179,6 +191,12 @@ def update_cluster_ids(posts: DataFrame, labels: DataFrame) -> DataFrame:
         .drop("_new", "_hit")
 
 
+def with_run_labels(posts: DataFrame, assignments: DataFrame) -> DataFrame:
+    """Posts carrying the labels of one clustering run only; posts that the run did not label have none."""
+    labels = assignments.groupBy(F.col("post_row_id").alias("id")).agg(F.min("cluster_id").alias("cluster_id"))
+    return posts.drop("cluster_id").join(labels, "id", "left").select(*posts.columns)
+
+
 def upsert_by_key(store: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
     """Stored rows whose key is not in the batch (unchanged, repeats kept) plus one batch row per key.
 

@@ -66,18 +66,19 @@ def approx_text_length_quantiles(posts: DataFrame, accuracy: int = 10000) -> Dat
 
 
 def frequent_terms(posts: DataFrame, stop_words: Sequence[str] | None = None,
-                   support: float = 0.0045) -> DataFrame:
-    """Terms making up at least `support` of all corpus tokens, with their counts.
+                   support: float = 0.0045, tracked: int = 10000) -> DataFrame:
+    """Terms making up about `support` of all corpus tokens or more, with their estimated counts.
 
-    Counting is one hash aggregation keyed by term with map-side combining, so
-    per-task memory is bounded by the distinct terms of that task (spilling if
-    needed) and the counts are exact. The cut lies between the reporting bounds
-    of 0.4% and 0.5% of all tokens.
+    One pass with a frequent-items sketch of at most `tracked` terms per task,
+    whatever the vocabulary. Estimates are off by at most 3.5 / tracked of all
+    tokens, so terms clearly above the support are always reported.
     """
     toks = eligible_posts(posts).select(F.explode(tx.tokenize("clean_text", stop_words)).alias("term"))
-    counts = toks.groupBy("term").agg(F.count(F.lit(1)).alias("est_count"))
-    n = counts.agg(F.sum("est_count")).first()[0] or 0
-    return counts.where(F.col("est_count") >= F.lit(support * n)).select("term", "est_count")
+    most = int(1 / support) + 1
+    top = toks.agg(F.expr(f"approx_top_k(term, {most}, {tracked})").alias("top"), F.count(F.lit(1)).alias("n"))
+    return (top.select("n", F.explode("top").alias("t"))
+            .where(F.col("t.count") >= F.lit(support) * F.col("n"))
+            .select(F.col("t.item").alias("term"), F.col("t.count").alias("est_count")))
 
 
 # ---- reference SQL (DuckDB) ------------------------------------------------------------------

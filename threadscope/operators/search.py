@@ -19,6 +19,7 @@ from threadscope.operators import clusters as cl
 from threadscope.operators import tfidf
 from threadscope.operators.posts import eligible_posts
 from threadscope.operators.sizing import small_side
+from threadscope.sources.store import cut_lineage
 
 
 def route(embedded: DataFrame, centroids: list[list[float]]) -> DataFrame:
@@ -30,19 +31,27 @@ def route(embedded: DataFrame, centroids: list[list[float]]) -> DataFrame:
             .withColumn("distance", F.element_at("_d", F.col("cluster_id") + 1)).drop("_d"))
 
 
+def nearest_topic(texts: DataFrame, model_terms: DataFrame, centres: list[list[float]], version: str,
+                  key: str = "query_id", text: str = "text", stop_words: Sequence[str] | None = None) -> DataFrame:
+    """(key, cluster_id, distance, matched) for every text, given the centres of a stored model."""
+    emb = tfidf.embed_texts(texts, model_terms, version, key, text, stop_words)
+    return route(emb, centres).select(key, "cluster_id", "distance", "matched")
+
+
 def nearest_cluster(texts: DataFrame, model_terms: DataFrame, vectors: DataFrame, posts: DataFrame,
                     version: str, k: int = 8, key: str = "query_id", text: str = "text",
                     stop_words: Sequence[str] | None = None) -> DataFrame:
     """(key, cluster_id, distance, matched) for every text, blank and NULL ones included."""
     _, _, cents = cl.centroid_model(vectors, posts, version, k)
-    emb = tfidf.embed_texts(texts, model_terms, version, key, text, stop_words)
-    return route(emb, cents).select(key, "cluster_id", "distance", "matched")
+    return nearest_topic(texts, model_terms, cents, version, key, text, stop_words)
 
 
-def describe_clusters(spark: SparkSession, vectors: DataFrame, posts: DataFrame, topics: DataFrame,
-                      version: str, k: int, n_recent: int = 5) -> DataFrame:
-    """One row per cluster id in [0, k): size, stored keywords and newest posts as (title, post_url)."""
-    sizes = cl.cluster_sizes(spark, vectors, posts, version, k)
+def topic_index(spark: SparkSession, vectors: DataFrame, posts: DataFrame, topics: DataFrame,
+                version: str, k: int, n_recent: int = 5) -> DataFrame:
+    """One row per cluster id in [0, k): centroid, size, stored keywords and newest posts as (title, post_url).
+
+    Stored beside a model, it is all that a search needs besides the vocabulary.
+    """
     kw = cl.topic_lookup(spark, topics, version, k)
     recent = (cl.recent_cluster_posts(posts, k, n_recent)
               .groupBy("cluster_id")
@@ -51,21 +60,30 @@ def describe_clusters(spark: SparkSession, vectors: DataFrame, posts: DataFrame,
                                                                          s["post_url"].alias("post_url")))
                       .alias("recent")))
     empty = F.array().cast("array<struct<title:string,post_url:string>>")
-    return (sizes.join(kw, "cluster_id").join(recent, "cluster_id", "left")
-            .select("cluster_id", "size", "top_terms", F.coalesce("recent", empty).alias("recent")))
+    return (cl.cluster_centroids(spark, vectors, posts, version, k)
+            .join(kw, "cluster_id").join(recent, "cluster_id", "left")
+            .select("cluster_id", "centroid", "size", "top_terms", F.coalesce("recent", empty).alias("recent")))
+
+
+def centroids(index: DataFrame) -> list[list[float]]:
+    """The k centres of a topic index, by cluster id."""
+    return [r["centroid"] for r in index.select("cluster_id", "centroid").orderBy("cluster_id").collect()]
+
+
+def answer(queries: DataFrame, model_terms: DataFrame, index: DataFrame, version: str,
+           stop_words: Sequence[str] | None = None) -> DataFrame:
+    """Each query's topic with its distance, size, keywords and newest posts, from a topic index of k rows."""
+    routed = nearest_topic(queries, model_terms, centroids(index), version, stop_words=stop_words)
+    return (routed.join(F.broadcast(index.drop("centroid")), "cluster_id", "left")
+            .select("query_id", "cluster_id", "distance", "matched", "size", "top_terms", "recent"))
 
 
 def topic_search(spark: SparkSession, queries: DataFrame, model_terms: DataFrame, vectors: DataFrame,
                  posts: DataFrame, topics: DataFrame, version: str, k: int = 8,
                  stop_words: Sequence[str] | None = None) -> DataFrame:
-    """Each query's topic with its distance, size, keywords and five newest posts.
-
-    The per-cluster description has exactly k rows, so it is broadcast.
-    """
-    routed = nearest_cluster(queries, model_terms, vectors, posts, version, k, "query_id", "text", stop_words)
-    desc = F.broadcast(describe_clusters(spark, vectors, posts, topics, version, k))
-    return (routed.join(desc, "cluster_id", "left")
-            .select("query_id", "cluster_id", "distance", "matched", "size", "top_terms", "recent"))
+    """Each query's topic with its distance, size, keywords and five newest posts, from the stored labels."""
+    index = cut_lineage(topic_index(spark, vectors, posts, topics, version, k))
+    return answer(queries, model_terms, index, version, stop_words)
 
 
 def query_topic_counts(spark: SparkSession, queries: DataFrame, model_terms: DataFrame, vectors: DataFrame,

@@ -1,8 +1,9 @@
 """Jobs over a folder of stored tables: each takes (spark, base) and returns a DataFrame.
 
 `base` is the folder holding one Parquet dataset per table (see
-`threadscope.sources.tables`). Parameters take the documented defaults; call
-the operators directly for other settings. Jobs that write (snapshots, model
+`threadscope.sources.tables`). Parameters take the documented defaults; jobs that
+read words also take a stop list (MLlib's English one by default). Call the
+operators directly for other settings. Jobs that write (snapshots, model
 files, quarantine tables) write under a fresh folder of the session's shared
 checkpoint directory.
 """
@@ -11,11 +12,13 @@ from __future__ import annotations
 
 import datetime as _dt
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadscope.operators import clusters as cl
+from threadscope.operators import ingest
 from threadscope.operators import keywords as kw
 from threadscope.operators import merge as mg
 from threadscope.operators import posts as po
@@ -23,7 +26,7 @@ from threadscope.operators import reports as rp
 from threadscope.operators import search as se
 from threadscope.operators import tfidf
 from threadscope.operators import vectors as vo
-from threadscope.sources import store
+from threadscope.sources import listing, store
 from threadscope.sources.tables import Tables
 
 log = logging.getLogger(__name__)
@@ -77,8 +80,8 @@ def detect_image_url(spark: SparkSession, base: str) -> DataFrame:
     return po.image_urls(Tables(spark, base).posts)
 
 
-def tokenize(spark: SparkSession, base: str) -> DataFrame:
-    return po.post_tokens(Tables(spark, base).posts)
+def tokenize(spark: SparkSession, base: str, stop_words: Sequence[str] | None = None) -> DataFrame:
+    return po.post_tokens(Tables(spark, base).posts, stop_words)
 
 
 def snippets(spark: SparkSession, base: str) -> DataFrame:
@@ -107,8 +110,8 @@ def approx_text_length_quantiles(spark: SparkSession, base: str) -> DataFrame:
     return rp.approx_text_length_quantiles(Tables(spark, base).posts)
 
 
-def approx_top_terms(spark: SparkSession, base: str) -> DataFrame:
-    return rp.frequent_terms(Tables(spark, base).posts)
+def approx_top_terms(spark: SparkSession, base: str, stop_words: Sequence[str] | None = None) -> DataFrame:
+    return rp.frequent_terms(Tables(spark, base).posts, stop_words)
 
 
 # ---- stored embeddings -------------------------------------------------------------------------
@@ -204,46 +207,47 @@ def recent_cluster_posts(spark: SparkSession, base: str) -> DataFrame:
 
 # ---- TF-IDF --------------------------------------------------------------------------------
 
-def vocabulary(spark: SparkSession, base: str) -> DataFrame:
+def vocabulary(spark: SparkSession, base: str, stop_words: Sequence[str] | None = None) -> DataFrame:
     docs = po.eligible_posts(Tables(spark, base).posts)
-    voc, _ = tfidf.corpus_vocabulary(docs, 5, 0.7, 5000)
+    voc, _ = tfidf.corpus_vocabulary(docs, 5, 0.7, 5000, stop_words)
     return voc.terms
 
 
-def idf_weights(spark: SparkSession, base: str) -> DataFrame:
+def idf_weights(spark: SparkSession, base: str, stop_words: Sequence[str] | None = None) -> DataFrame:
     docs = po.eligible_posts(Tables(spark, base).posts)
-    voc, _ = tfidf.corpus_vocabulary(docs, 1, None, 3000)
+    voc, _ = tfidf.corpus_vocabulary(docs, 1, None, 3000, stop_words)
     return voc.terms.select("term", "df", "idf")
 
 
-def tfidf_matrix(spark: SparkSession, base: str) -> DataFrame:
+def tfidf_matrix(spark: SparkSession, base: str, stop_words: Sequence[str] | None = None) -> DataFrame:
     docs = po.eligible_posts(Tables(spark, base).posts)
-    return tfidf.tfidf_matrix(docs, 5, 0.7, 5000)
+    return tfidf.tfidf_matrix(docs, 5, 0.7, 5000, stop_words)
 
 
-def tfidf_apply(spark: SparkSession, base: str) -> DataFrame:
+def tfidf_apply(spark: SparkSession, base: str, stop_words: Sequence[str] | None = None) -> DataFrame:
     t = Tables(spark, base)
-    return tfidf.apply_stored(t.topic_queries, t.model_terms, DEFAULT_VERSION, "query_id", "text") \
+    return tfidf.apply_stored(t.topic_queries, t.model_terms, DEFAULT_VERSION, "query_id", "text", stop_words) \
         .select("query_id", "term", "weight")
 
 
-def embed_queries(spark: SparkSession, base: str) -> DataFrame:
+def embed_queries(spark: SparkSession, base: str, stop_words: Sequence[str] | None = None) -> DataFrame:
     t = Tables(spark, base)
-    return tfidf.embed_texts(t.topic_queries, t.model_terms, DEFAULT_VERSION, "query_id", "text") \
+    return tfidf.embed_texts(t.topic_queries, t.model_terms, DEFAULT_VERSION, "query_id", "text", stop_words) \
         .select("query_id", "vector")
 
 
 # ---- search ----------------------------------------------------------------------------------
 
-def nearest_cluster(spark: SparkSession, base: str) -> DataFrame:
+def nearest_cluster(spark: SparkSession, base: str, stop_words: Sequence[str] | None = None) -> DataFrame:
     t = Tables(spark, base)
-    return se.nearest_cluster(t.topic_queries, t.model_terms, t.post_vectors, t.posts, DEFAULT_VERSION, 8)
+    return se.nearest_cluster(t.topic_queries, t.model_terms, t.post_vectors, t.posts, DEFAULT_VERSION, 8,
+                              stop_words=stop_words)
 
 
-def topic_search(spark: SparkSession, base: str) -> DataFrame:
+def topic_search(spark: SparkSession, base: str, stop_words: Sequence[str] | None = None) -> DataFrame:
     t = Tables(spark, base)
     return se.topic_search(spark, t.topic_queries, t.model_terms, t.post_vectors, t.posts, t.cluster_topics,
-                           DEFAULT_VERSION, 8)
+                           DEFAULT_VERSION, 8, stop_words)
 
 
 def query_topic_counts(spark: SparkSession, base: str) -> DataFrame:
@@ -345,83 +349,55 @@ def clean_pending_posts(spark: SparkSession, base: str) -> DataFrame:
 
 # ---- landed listing pages -------------------------------------------------------------------
 
-def _parsed(spark: SparkSession, base: str):
-    from threadscope.sources import listing
-
-    pages = Tables(spark, base).listing_pages
-    return pages, listing.parse_pages(pages)
+def _parsed(spark: SparkSession, base: str) -> DataFrame:
+    return listing.parse_pages(Tables(spark, base).listing_pages)
 
 
 def parse_listing_posts(spark: SparkSession, base: str) -> DataFrame:
-    from threadscope.sources import listing
-
-    pages, parsed = _parsed(spark, base)
-    return listing.listing_posts(parsed, pages, SITE_BASE)
+    return listing.listing_posts(_parsed(spark, base), SITE_BASE)
 
 
 def listing_next_cursor(spark: SparkSession, base: str) -> DataFrame:
-    from threadscope.sources import listing
-
-    _, parsed = _parsed(spark, base)
-    return listing.next_cursors(parsed)
+    return listing.next_cursors(_parsed(spark, base))
 
 
 def parse_created_at(spark: SparkSession, base: str) -> DataFrame:
-    from threadscope.sources import listing
-
-    _, parsed = _parsed(spark, base)
-    return listing.time_attributes(parsed)
+    return listing.time_attributes(_parsed(spark, base))
 
 
 def extract_post_id(spark: SparkSession, base: str) -> DataFrame:
-    from threadscope.sources import listing
-
-    _, parsed = _parsed(spark, base)
-    return listing.entry_post_ids(parsed)
+    return listing.entry_post_ids(_parsed(spark, base))
 
 
 def resolve_post_url(spark: SparkSession, base: str) -> DataFrame:
-    from threadscope.sources import listing
-
-    _, parsed = _parsed(spark, base)
-    return listing.entry_post_urls(parsed, SITE_BASE)
+    return listing.entry_post_urls(_parsed(spark, base), SITE_BASE)
 
 
 def ingest_budget(spark: SparkSession, base: str) -> DataFrame:
-    from threadscope.operators import ingest
-
-    pages, parsed = _parsed(spark, base)
-    return ingest.admitted_pages(pages, parsed, 200, 200).drop("visit")
+    return ingest.admitted_pages(_parsed(spark, base), 200, 200).drop("visit")
 
 
 def ingest_counts(spark: SparkSession, base: str) -> DataFrame:
-    from threadscope.operators import ingest
-
-    pages, parsed = _parsed(spark, base)
-    return ingest.ingest_counts(ingest.admitted_pages(pages, parsed, 200, 200))
+    return ingest.ingest_counts(ingest.admitted_pages(_parsed(spark, base), 200, 200))
 
 
 def crawl_coverage(spark: SparkSession, base: str) -> DataFrame:
-    from threadscope.operators import ingest
-    from threadscope.sources import listing
-
-    pages, parsed = _parsed(spark, base)
-    parsed = store.cut_lineage(parsed)
-    return ingest.crawl_coverage(pages, parsed, listing.listing_posts(parsed, pages, SITE_BASE))
+    parsed = store.cut_lineage(_parsed(spark, base))
+    return ingest.crawl_coverage(parsed, listing.listing_posts(parsed, SITE_BASE))
 
 
 def scrape_ingest(spark: SparkSession, base: str) -> DataFrame:
-    """Crawler job: admit pages by budget, parse entries, merge them into a new post-store snapshot."""
-    from threadscope.operators import ingest
-    from threadscope.sources import listing
+    """Crawler job: admit pages by budget, parse entries, merge them into a new post-store snapshot.
 
+    The rows saved per page are kept as a table beside the store; the total is logged.
+    """
     t = Tables(spark, base)
-    pages = t.listing_pages
-    parsed = store.cut_lineage(listing.parse_pages(pages))
-    admitted = store.cut_lineage(ingest.admitted_pages(pages, parsed, 200, 200))
-    ingest.log_ingest(ingest.ingest_counts(admitted))
-    rows = ingest.admitted_rows(listing.listing_posts(parsed, pages, SITE_BASE), admitted)
-    merged = mg.merge_posts(t.posts, rows, ["crawl_id", "visit", "page_no", "page_id", "position"])
     root = store.work_root(spark, "posts")
+    parsed = store.cut_lineage(listing.parse_pages(t.listing_pages))
+    admitted = store.cut_lineage(ingest.admitted_pages(parsed, 200, 200))
+    store.write_snapshot(ingest.page_log(admitted), f"{root}/page_log", "scrape_ingest")
+    log.info("total saved or updated rows: %s", admitted.agg(F.sum("n_rows")).first()[0] or 0)
+    rows = ingest.admitted_rows(listing.listing_posts(parsed, SITE_BASE), admitted)
+    merged = mg.merge_posts(t.posts, rows, ["crawl_id", "visit", "page_no", "page_id", "position"])
     store.write_snapshot(merged, root, "scrape_ingest")
     return store.read_snapshot(spark, root)

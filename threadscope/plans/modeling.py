@@ -21,6 +21,7 @@ from threadscope.operators import keywords as kw
 from threadscope.operators import merge as mg
 from threadscope.operators import models as md
 from threadscope.operators import posts as po
+from threadscope.operators import search as se
 from threadscope.operators import tfidf
 from threadscope.operators import vectors as vo
 from threadscope.operators.sizing import small_side
@@ -322,9 +323,9 @@ def ingest_cycle_pages(spark: SparkSession, pages: DataFrame, posts: DataFrame,
     timings: dict[str, float] = {}
     with stage("ingest", timings):
         parsed = store.cut_lineage(listing.parse_pages(pages))
-        rows = listing.listing_posts(parsed, pages, site_base)
+        rows = listing.listing_posts(parsed, site_base)
         if budget is not None:
-            admitted = store.cut_lineage(ingest.admitted_pages(pages, parsed, budget, 200))
+            admitted = store.cut_lineage(ingest.admitted_pages(parsed, budget, 200))
             rows = ingest.admitted_rows(rows, admitted)
             order = ["crawl_id", "visit", "page_no", "page_id", "position"]
         else:
@@ -351,7 +352,9 @@ def refit_cycle(spark: SparkSession, cur_posts: DataFrame, vectors: DataFrame, t
 
     with stage("cluster", timings):
         cluster_embeddings_job(spark, cur_posts, cur_vectors, f"{root}/clusters", version, k, cluster_limit)
-        lab_posts = store.read_snapshot(spark, f"{root}/clusters/posts")
+        # Later stages read this run's labels only: the store keeps older labels of posts outside the fit.
+        lab_posts = mg.with_run_labels(store.read_snapshot(spark, f"{root}/clusters/posts"),
+                                       store.read_snapshot(spark, f"{root}/clusters/assignments"))
 
     with stage("keywords", timings):
         terms = kw.format_topic_terms(spark, lab_posts, cur_vectors, model_terms, version, k, topn)
@@ -363,6 +366,10 @@ def refit_cycle(spark: SparkSession, cur_posts: DataFrame, vectors: DataFrame, t
     with stage("project", timings):
         coords = project_2d(cur_vectors, lab_posts, version)
         store.write_snapshot(coords, f"{root}/coordinates", version)
+    with stage("index", timings):
+        index = se.topic_index(spark, cur_vectors, lab_posts, store.read_snapshot(spark, f"{root}/cluster_topics"),
+                               version, k)
+        store.write_snapshot(index, f"{root}/topic_index", version)
     store.publish(spark, f"{root}/cycle", f"{ts:%Y%m%dT%H%M%S}", root)
     log.info("refresh cycle stages: %s", {k: round(v, 1) for k, v in timings.items()})
     return (store.read_snapshot(spark, f"{root}/cluster_topics")

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from threadscope.functions import text as tx
+from threadscope.sources.tables import LISTING_PAGES
 
 VOID = frozenset("area base br col embed hr img input keygen link meta param source track wbr".split())
 
@@ -47,6 +48,8 @@ PARSED = T.StructType([
     T.StructField("next_href", T.StringType()),
     T.StructField("has_next_span", T.BooleanType()),
     T.StructField("times", T.ArrayType(T.StringType())),
+    T.StructField("complete", T.BooleanType()),
+    *[f for f in LISTING_PAGES.fields if f.name not in ("page_id", "html")],
 ])
 
 
@@ -178,7 +181,7 @@ def parse_page(html: str | None) -> tuple[list[dict], str | None, bool, list[str
 
 
 def _parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    schema = pa.schema([
+    parsed_fields = [
         ("page_id", pa.int64()),
         ("entries", pa.list_(pa.struct([
             ("position", pa.int32()), ("fullname", pa.string()), ("comments_href", pa.string()),
@@ -187,11 +190,14 @@ def _parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         ("next_href", pa.string()),
         ("has_next_span", pa.bool_()),
         ("times", pa.list_(pa.string())),
-    ])
+        ("complete", pa.bool_()),
+    ]
     for b in batches:
+        page_fields = [f for f in b.schema if f.name not in ("page_id", "html")]
+        schema = pa.schema([*parsed_fields, *page_fields])
         ids = b.column("page_id").to_pylist()
         pages = b.column("html").to_pylist()
-        out = {"page_id": [], "entries": [], "next_href": [], "has_next_span": [], "times": []}
+        out = {"page_id": [], "entries": [], "next_href": [], "has_next_span": [], "times": [], "complete": []}
         for pid, h in zip(ids, pages):
             entries, nxt, has_span, times = parse_page(h)
             out["page_id"].append(pid)
@@ -199,11 +205,14 @@ def _parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             out["next_href"].append(nxt)
             out["has_next_span"].append(has_span)
             out["times"].append(times)
+            out["complete"].append(None if h is None else h.rstrip()[-7:].lower() == "</html>")
+        out |= {f.name: b.column(f.name) for f in page_fields}
         yield pa.RecordBatch.from_pydict(out, schema=schema)
 
 
 def parse_pages(pages: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """One row per page: its entries' raw fields, the next-button link and all time attributes.
+    """One row per page: its entries' raw fields, the next-button link, all time attributes, whether the
+    document is complete, and the page's own columns (crawl, forum, page number, cursor, time).
 
     Pages arrive in as many splits as the files allow; when that is fewer than
     the cluster's parallelism (for example one large row group) they are spread
@@ -211,7 +220,7 @@ def parse_pages(pages: DataFrame, min_partitions: int | None = None) -> DataFram
     """
     spark = pages.sparkSession
     want = min_partitions or spark.sparkContext.defaultParallelism
-    p = pages.select("page_id", "html")
+    p = pages.select(*[f.name for f in LISTING_PAGES.fields])
     if p.rdd.getNumPartitions() < want:
         p = p.repartition(want, "page_id")
     return p.mapInArrow(_parse_batches, PARSED)
@@ -219,7 +228,7 @@ def parse_pages(pages: DataFrame, min_partitions: int | None = None) -> DataFram
 
 def entry_rows(parsed: DataFrame) -> DataFrame:
     """(page_id, entry fields...) for every entry of every page, in page order."""
-    return parsed.select("page_id", F.explode("entries").alias("e")).select("page_id", "e.*")
+    return parsed.select("page_id", "forum", F.explode("entries").alias("e")).select("page_id", "forum", "e.*")
 
 
 def entry_post_ids(parsed: DataFrame) -> DataFrame:
@@ -232,23 +241,21 @@ def entry_post_urls(parsed: DataFrame, base: str) -> DataFrame:
     return e.select("page_id", "position", tx.resolve_post_url("title_href", base).alias("post_url"))
 
 
-def listing_posts(parsed: DataFrame, pages: DataFrame, base: str) -> DataFrame:
+def listing_posts(parsed: DataFrame, base: str) -> DataFrame:
     """One row per entry with a post id: the crawler's stored fields, keyed by (page_id, position)."""
     e = entry_rows(parsed)
     pid = tx.extract_post_id("fullname", "comments_href")
     url = tx.resolve_post_url("title_href", base)
     title = F.when(F.col("has_title"), tx.normalize_whitespace("title_text")).otherwise(F.lit(""))
     rows = e.select(
-        "page_id", "position", pid.alias("post_id"), title.alias("title"), F.lit("").alias("body"),
+        "page_id", "position", "forum", pid.alias("post_id"), title.alias("title"), F.lit("").alias("body"),
         tx.mask_author(F.coalesce("author_text", F.lit(""))).alias("author_masked"),
         tx.parse_created_at("time_datetime").alias("created_at"),
         url.alias("post_url"), tx.flag_ads("text").alias("is_ad"))
     rows = rows.where(F.col("post_id").isNotNull() & (F.col("post_id") != F.lit("")))
-    forums = pages.select("page_id", "forum")
-    return (rows.join(forums, "page_id")
-            .select("page_id", "position", "post_id", "forum", "title", "body",
-                    F.col("title").alias("clean_text"), "author_masked", "created_at", "post_url",
-                    tx.detect_image_url("post_url").alias("image_url"), "is_ad"))
+    return rows.select("page_id", "position", "post_id", "forum", "title", "body",
+                       F.col("title").alias("clean_text"), "author_masked", "created_at", "post_url",
+                       tx.detect_image_url("post_url").alias("image_url"), "is_ad")
 
 
 def next_cursors(parsed: DataFrame) -> DataFrame:
@@ -263,9 +270,11 @@ def time_attributes(parsed: DataFrame) -> DataFrame:
                     tx.parse_created_at("raw").alias("created_at"))
 
 
-def page_row_counts(parsed: DataFrame) -> DataFrame:
-    """(page_id, n_rows): entries with a post id per page, 0 for pages without any."""
+def page_summaries(parsed: DataFrame) -> DataFrame:
+    """One small row per page: its own columns, entries with a post id (n_rows) and the next cursor (next_after)."""
     def has_id(e):
         return tx.extract_post_id(e["fullname"], e["comments_href"]).isNotNull()
 
-    return parsed.select("page_id", F.size(F.filter("entries", has_id)).cast("long").alias("n_rows"))
+    return parsed.select("page_id", "crawl_id", "forum", "page_no", "after", "fetched_at", "complete",
+                         F.size(F.filter("entries", has_id)).cast("long").alias("n_rows"),
+                         tx.next_cursor("next_href").alias("next_after"))

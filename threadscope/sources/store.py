@@ -125,15 +125,33 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def batch_name(batch_id: int) -> str:
+    """Snapshot name of a micro-batch; names sort in batch order."""
+    return f"batch-{batch_id:010d}"
+
+
 def write_batch(df: DataFrame, table_root: str, batch_id: int) -> str:
     """Write one micro-batch's rows of an append-only table, once per batch id."""
-    return write_snapshot(df, table_root, f"batch-{batch_id:010d}", once=True)
+    return write_snapshot(df, table_root, batch_name(batch_id), once=True)
 
 
-def read_batches(spark: SparkSession, table_root: str, schema: T.StructType) -> DataFrame:
-    """All published batches of an append-only table (each batch id once)."""
+def last_batch(spark: SparkSession, table_root: str) -> str | None:
+    """Name of the latest published micro-batch, by batch id."""
     m = _markers(spark, table_root)
-    if m is None:
-        return spark.createDataFrame([], schema)
-    paths = [r["path"] for r in m.groupBy("snapshot").agg(F.max_by("path", "published_at").alias("path")).collect()]
-    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+    return None if m is None else m.agg(F.max("snapshot")).first()[0]
+
+
+def read_batches(spark: SparkSession, table_root: str, schema: T.StructType | None = None,
+                 after: str | None = None) -> DataFrame | None:
+    """The published batches of an append-only table (each batch id once), or those after the batch `after`.
+
+    Without any batch: an empty table, or None when no schema is given.
+    """
+    m = _markers(spark, table_root)
+    if m is not None and after is not None:
+        m = m.where(F.col("snapshot") > F.lit(after))
+    found = [] if m is None else m.groupBy("snapshot").agg(F.max_by("path", "published_at").alias("path")).collect()
+    if not found:
+        return None if schema is None else spark.createDataFrame([], schema)
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(*[r["path"] for r in found])
