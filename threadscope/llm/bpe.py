@@ -2,8 +2,9 @@
 
 The merges of a vocabulary are compiled into a transducer that reads a word byte by byte. A state is
 what the encoder still has to remember: the last token it emitted and the bytes whose tokens later
-bytes could still change. States and transitions are made when a text first needs them. A token is
-emitted once all continuations agree on it, which happens within a bounded number of bytes.
+bytes could still change. States and transitions are made when a text first needs them, and words that
+leave the same to remember share a state. A token is emitted as soon as all continuations agree on it,
+which happens within a bounded number of bytes.
 
 Two facts make this exact. The BPE encoding of a prefix ends in exactly one token, and a sequence of
 tokens is the encoding of its bytes if and only if every two neighbours are the encoding of theirs.
@@ -17,10 +18,10 @@ from __future__ import annotations
 
 import base64
 import codecs
-import gc
 import hashlib
 import os
 import uuid
+from bisect import insort
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -35,11 +36,8 @@ from threadscope.llm.texts import kept_columns, map_texts
 # Splits a text into the pieces that are encoded separately.
 PIECES = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 
-# Bytes read before certain tokens are looked for and emitted; a shorter word is emitted at its end.
-LOOKAHEAD = 32
-
 # Encoded pieces, and states and neighbour checks, that a task remembers before it starts afresh.
-MAX_PIECES = 1_000_000
+MAX_PIECES = 500_000
 MAX_REMEMBERED = 250_000
 
 
@@ -49,22 +47,31 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
-class State:
-    """Where the encoder is: the last emitted token, and the bytes read since with the last token of each prefix."""
+class State(dict):
+    """What a read prefix leaves to remember; maps the next byte to the next state and the ids that are then certain.
+
+    `before` is the last emitted token and `pending` the bytes read since. `last[i]` is the last token of the first
+    i pending bytes, and `open` lists the places where a later token can still start.
+    """
 
-    __slots__ = ("before", "pending", "last", "after")
+    __slots__ = ("transducer", "before", "pending", "last", "open", "rest")
 
-    def __init__(self, before: bytes, pending: bytes, last: tuple[bytes, ...]):
-        self.before, self.pending, self.last = before, pending, last
-        self.after: dict[int, tuple[State, tuple[bytes, ...]]] | None = None
+    def __init__(self, transducer: Transducer, before: bytes, pending: bytes, last: tuple[bytes, ...], open_: tuple[int, ...]):
+        self.transducer, self.before, self.pending, self.last, self.open = transducer, before, pending, last, open_
+        self.rest = self.ids(len(pending))
 
-    def chain(self, end: int) -> list[bytes]:
-        """The tokens of the first `end` pending bytes."""
-        tokens = []
+    def ids(self, end: int) -> bytes:
+        """The ids of the first `end` pending bytes."""
+        ids = b""
         while end:
-            tokens.append(self.last[end])
-            end -= len(tokens[-1])
-        return tokens[::-1]
+            token = self.last[end]
+            ids = self.transducer.ids[token] + ids
+            end -= len(token)
+        return ids
+
+    def __missing__(self, byte: int) -> tuple[State, bytes]:
+        found = self[byte] = self.transducer.step(self, bytes((byte,)))
+        return found
 
 
 class Transducer:
@@ -72,11 +79,12 @@ class Transducer:
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
-        self.longest = max(map(len, ranks))
+        self.ids = {token: rank.to_bytes(4, "little") for token, rank in ranks.items()}
         self.prefixes = {t[:i] for t in ranks for i in range(1, len(t))}
         self.neighbours: dict[tuple[bytes, bytes], bool] = {}
         self.grown: dict[bytes, tuple | None] = {}
-        self.start, self.states = State(b"", b"", (b"",)), 1
+        self.states: dict[tuple[bytes, bytes], State] = {}
+        self.start = State(self, b"", b"", (b"",), (0,))
 
     def edges(self, token: bytes) -> tuple[list[tuple[bytes, int]], list[tuple[bytes, int]]] | None:
         """How a token's first and last part grow while it is merged, each with the highest rank merged until it is used up.
@@ -134,54 +142,55 @@ class Transducer:
         self.neighbours[left, right] = known
         return known
 
-    def step(self, state: State, byte: bytes) -> tuple[State, tuple[bytes, ...]]:
-        """The next state and the tokens that are now certain."""
-        before, last = state.before, state.last
-        pending = state.pending + byte
-        end = len(pending)
-        for at in range(max(0, end - self.longest), end):
+    def step(self, state: State, byte: bytes) -> tuple[State, bytes]:
+        """The next state and the ids that are now certain."""
+        before, pending, last = state.before, state.pending + byte, state.last
+        for at in state.open:
             token = pending[at:]
             if token in self.ranks and self.stand_together(last[at] or before, token):
                 break
-        read = State(before, pending, (*last, token))
-        agreed = [] if end % LOOKAHEAD else self._agreed(read)
-        if agreed:
-            done = sum(map(len, agreed))
-            read = State(agreed[-1], pending[done:], (b"", *read.last[done + 1:]))
-        self.states += 1
-        return read, tuple(agreed)
-
-    def _agreed(self, state: State) -> list[bytes]:
-        """Tokens that every continuation keeps: those shared by all prefixes after which a token could still start."""
-        pending = state.pending
-        end = len(pending)
-        agreed = state.chain(end)
-        for i in range(max(0, end - self.longest), end):
-            if pending[i:] in self.prefixes:
-                other = state.chain(i)
-                same = next((k for k, (a, b) in enumerate(zip(agreed, other)) if a != b), min(len(agreed), len(other)))
-                agreed = agreed[:same]
-        return agreed
-
-    def encode(self, piece: bytes) -> Iterator[bytes]:
-        """The tokens of one piece."""
-        if piece in self.ranks:
-            yield piece
-            return
-        if self.states > MAX_REMEMBERED:
-            self.start, self.states = State(b"", b"", (b"",)), 1
-        state = self.start
-        for i, byte in enumerate(piece):
-            known = state.after.get(byte) if state.after else None
-            if known is None:
-                known = self.step(state, piece[i: i + 1])
-                if state.after is None:
-                    state.after = {}
-                state.after[byte] = known
-            state, tokens = known
-            if tokens:
-                yield from tokens
-        yield from state.chain(len(state.pending))
+        last = (*last, token)
+        still_open = [at for at in state.open if pending[at:] in self.prefixes]
+        still_open.append(len(pending))
+        # Walking back token by token from all open places leads to the last border that they share.
+        border = 0
+        if still_open[0]:
+            borders = still_open.copy()
+            while borders[0] != borders[-1]:
+                latest = borders.pop()
+                insort(borders, latest - len(last[latest]))
+            border = borders[0]
+            still_open = [at - border for at in still_open]
+            # The token before the border matters only to one that starts there.
+            before = b"" if still_open[0] else last[border]
+        key = before, pending[border:]
+        known = self.states.get(key)
+        if known is None:
+            known = self.states[key] = State(self, *key, (b"", *last[border + 1:]), tuple(still_open))
+        certain = b""
+        while border:
+            certain = self.ids[last[border]] + certain
+            border -= len(last[border])
+        return known, certain
+
+    def forget(self) -> None:
+        """Drop all states; they refer to each other, so each is emptied."""
+        for state in (self.start, *self.states.values()):
+            state.clear()
+        self.states.clear()
+
+    def encode(self, piece: bytes) -> bytes:
+        """The ids of one piece, as little-endian 32-bit integers."""
+        if piece in self.ids:
+            return self.ids[piece]
+        if len(self.states) > MAX_REMEMBERED:
+            self.forget()
+        state, ids = self.start, b""
+        for byte in piece:
+            state, certain = state[byte]
+            if certain:
+                ids += certain
+        return ids + state.rest
 
 
 class _Pieces(dict):
@@ -194,8 +203,7 @@ class _Pieces(dict):
     def __missing__(self, piece: str) -> bytes:
         if len(self) > MAX_PIECES:
             self.clear()
-        ranks = self.transducer.ranks
-        ids = self[piece] = np.array([ranks[t] for t in self.transducer.encode(piece.encode())], "<u4").tobytes()
+        ids = self[piece] = self.transducer.encode(piece.encode())
         return ids
 
 
@@ -203,8 +211,6 @@ class Codec:
     """Encodes texts to ids and ids to text."""
 
     def __init__(self, ranks: dict[bytes, int]):
-        # The remembered states hold no reference cycles; searching them for some takes a fifth of the time.
-        gc.disable()
         self.pieces = _Pieces(Transducer(ranks))
         self.tokens = {i: t for t, i in ranks.items()}
 
