@@ -1,7 +1,7 @@
 """Running numpy and string code over whole texts inside Spark tasks.
 
 `map_texts` appends computed columns to a table in one narrow pass. Texts reach
-the function a few megabytes at a time, so a task's memory is bounded by the
+the function about a megabyte at a time, so a task's memory is bounded by the
 slice size plus the longest single text.
 """
 
@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from threadscope.sources.store import work_root
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 # White space that separates words: space, and tab to carriage return.
 BLANK = np.zeros(256, dtype=bool)
