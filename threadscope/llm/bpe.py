@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import base64
 import codecs
+import gc
 import hashlib
 import os
 import uuid
@@ -235,6 +236,8 @@ def task_codec(run: str, shared: Broadcast) -> Codec:
     """The codec of this Python worker, kept from task to task of a run with what it has already encoded."""
     if run not in _task_codecs:
         _task_codecs.clear()
+        # A codec's states refer to each other: free an earlier run's before a new one grows.
+        gc.collect()
         _task_codecs[run] = Codec(shared.value)
     return _task_codecs[run]
 

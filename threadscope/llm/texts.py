@@ -65,13 +65,16 @@ def map_texts(df: DataFrame, text_col: str, new: str | T.StructType,
     """
     fields = new if isinstance(new, T.StructType) else T.StructType.fromDDL(new)
     carried = kept_columns(df, fields.fieldNames(), keep)
-    rows = df.select(*[F.col(f"`{c}`") for c in carried], F.col(f"`{text_col}`").cast("string").alias(_TEXT))
+    # A text that is carried along anyway is sent to the Python worker once.
+    source = text_col if text_col in carried and df.schema[text_col].dataType == T.StringType() else _TEXT
+    own = [F.col(f"`{text_col}`").cast("string").alias(_TEXT)] if source == _TEXT else []
+    rows = df.select(*[F.col(f"`{c}`") for c in carried], *own)
     schema = T.StructType([rows.schema[c] for c in carried] + fields.fields)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, _TEXT, slice_bytes):
-                made = [x if isinstance(x, pa.Array) else pa.array(x) for x in compute(part.column(_TEXT))]
+            for part in slices(batch, source, slice_bytes):
+                made = [x if isinstance(x, pa.Array) else pa.array(x) for x in compute(part.column(source))]
                 yield pa.RecordBatch.from_arrays([part.column(c) for c in carried] + made,
                                                  names=carried + fields.fieldNames())
 
