@@ -105,6 +105,29 @@ def test_repeated_passages(docs, nothing):
     assert repeated_passages.remove_repeats(nothing).count() == 0
 
 
+def test_common_passage_does_not_crowd_a_bucket(spark, monkeypatch):
+    """Invented texts: a passage that all share, too short to repeat alone, and for some a longer one, amid own words."""
+    own = lambda i, side: " ".join(hashlib.md5(f"{side}{i}{j}".encode()).hexdigest() for j in range(6))
+    texts = [own(i, "a") + PROSE[: 230 + i % 7 if i % 3 == 0 else 120] + own(i, "b") for i in range(400)]
+    sort = repeated_passages._sort_bucket
+
+    def sort_few(batches):
+        parts = list(batches)
+        assert sum(p.num_rows for p in parts) <= 150, "too many suffixes in one bucket"
+        yield from sort(iter(parts))
+
+    monkeypatch.setattr(repeated_passages, "BUCKET_ROWS", 30)
+    monkeypatch.setattr(repeated_passages, "_sort_bucket", sort_few)
+    seen = collections.Counter(t[i: i + 200] for t in texts for i in range(len(t) - 199))
+    expected = {}
+    for doc, t in enumerate(texts):
+        gone = {j for i in range(len(t) - 199) if seen[t[i: i + 200]] > 1 for j in range(i, i + 200)}
+        expected[doc] = "".join(c for j, c in enumerate(t) if j not in gone)
+    assert 0 < sum(len(expected[i]) < len(t) for i, t in enumerate(texts)) < len(texts)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id: bytes(r.kept).decode() for r in repeated_passages.remove_repeats(docs).collect()} == expected
+
+
 def test_shards_are_even_and_gapless(spark, docs, nothing):
     assert sharding.shard_documents(nothing, 5).count() == 0 and sharding.shard_documents(docs, 3).count() == docs.count()
     same = spark.range(3000).selectExpr("id AS doc_id", "'copy' AS text")

@@ -5,6 +5,7 @@ anchor. Equal windows have the same anchor at the same offset, so it is enough t
 and, reversed, the text before it. Sampled splitters range-partition these suffixes by their leading bytes. Each
 bucket sorts its suffixes by multikey quicksort; two windows are equal exactly when they fall into the same class
 of both orders. Splitters never part suffixes that share their leading bytes, so no match lies across a bucket's edge.
+Leading bytes with more suffixes than a bucket holds are not sorted: their windows are counted by a 128-bit hash.
 
 Three steps keep the sorted part small: anchors that occur once are dropped after a count, surroundings that occur
 twice or more as a whole need no sorting and go in once, and equal texts are taken as one.
@@ -19,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from threadscope.llm.rolling import hash_sums, span_hashes
@@ -33,6 +34,9 @@ LEAD_BYTES = 16
 # Suffixes that one bucket sorts.
 BUCKET_ROWS = 40_000
 
+# Neighbouring windows that are first counted as one, by the bytes they share.
+BLOCK = 13
+
 _POSITION_BITS = np.uint64(28)
 _MIX = np.uint64(0x94D049BB133111EB)
 
@@ -175,6 +179,33 @@ def _sort_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                       pa.array(start[last] + WINDOW)], names=["key", "start", "end"])
 
 
+def _more_than_once(rows: DataFrame, data: Column) -> DataFrame:
+    """The rows whose `data` occurs in two rows or more."""
+    hashed = rows.withColumn("hash", F.unhex(F.md5(data)))
+    return hashed.join(hashed.groupBy("hash").count().where("count > 1").select("hash"), "hash", "left_semi").drop("hash")
+
+
+def count_windows(suffixes: DataFrame) -> DataFrame:
+    """(key, start, end) of the byte spans that repeated windows cover, found by counting instead of sorting.
+
+    Blocks of windows go first: if the bytes that all windows of a block share occur once, so does each window.
+    """
+    # A window is numbered by its bytes before the anchor.
+    least, most = F.col("offset") - F.col("windows") + 1, F.col("offset").cast("int")
+    block = F.col("block") * BLOCK
+    blocks = suffixes.withColumn("block", F.explode(F.sequence(F.floor(least / BLOCK).cast("int"), F.floor(most / BLOCK).cast("int"))))
+    shared = F.substring("around", most - block + 1, F.lit(WINDOW - BLOCK + 1))
+    open_blocks = _more_than_once(blocks.select("key", "first", "block", shared.alias("shared")), F.col("shared")).select(
+        "key", "first", "block").distinct()
+    windows = suffixes.join(open_blocks, ["key", "first"]).withColumn(
+        "left", F.explode(F.sequence(F.greatest(least, block).cast("int"), F.least(most, block + BLOCK - 1).cast("int"))))
+    found = _more_than_once(windows.select("key", "first", (F.col("first") + most - F.col("left")).alias("start"),
+                                           F.substring("around", most - F.col("left") + 1, F.lit(WINDOW)).alias("window")), F.col("window"))
+    in_a_row = F.col("start") - F.dense_rank().over(Window.partitionBy("key", "first").orderBy("start"))
+    return (found.select("key", "first", "start", in_a_row.alias("run")).groupBy("key", "first", "run")
+            .agg(F.min("start").alias("start"), (F.max("start") + WINDOW).alias("end")).select("key", "start", "end"))
+
+
 def find_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(key, start, end) of byte spans that are repeated elsewhere; `key` is the text's xxhash64."""
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text")).withColumn("key", F.xxhash64("text"))
@@ -201,9 +232,14 @@ def find_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     cut = texts.join(wanted, same).select(texts["key"], "text", "runs").mapInArrow(
         _cut_surroundings, "key bigint, first bigint, windows smallint, offset smallint, lead binary, around binary")
     suffixes = written(cut, "suffixes")
-    buckets = max(1, suffixes.count() // BUCKET_ROWS)
-    partly = suffixes.repartitionByRange(buckets, "lead").mapInArrow(_sort_bucket, "key bigint, start bigint, end bigint")
-    return whole.union(partly)
+    leads = suffixes.groupBy("lead").count().where(F.col("count") > BUCKET_ROWS)
+    crowded = [r["lead"] for r in leads.select("lead").collect()]
+    counted = suffixes.where(F.col("lead").isin(crowded))
+    sorted_part = suffixes.where(~F.col("lead").isin(crowded))
+    buckets = max(1, sorted_part.count() // BUCKET_ROWS)
+    partly = sorted_part.repartitionByRange(buckets, "lead").mapInArrow(_sort_bucket, "key bigint, start bigint, end bigint")
+    found = whole.union(partly)
+    return found.union(count_windows(counted)) if crowded else found
 
 
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
