@@ -73,6 +73,18 @@ def test_personal_data(spark, nothing):
     assert privacy.redact(nothing).count() == 0
 
 
+def test_numbers_next_to_each_other_are_redacted(spark):
+    # Invented numbers.
+    texts = {"call +1 (826) 555-4081 190.137.223.204 now": "call <phone> <ip> now",
+             "call +1 (208) 555-1177 4111111111111111 now": "call <phone> <card> now",
+             "call +1 (208) 555-1177 4111 1111 1111 1111 now": "call <phone> <card> now",
+             "call +44 20 7946 0958 10.0.0.1 now": "call <phone> <ip> now",
+             "pay 4111 1111 1111 1111 5500-0000-0000-0004 now": "pay <card> <card> now",
+             "pay 4111111111111111 27.65.93.188 now": "pay <card> <ip> now"}
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert [r.text for r in privacy.redact(docs).orderBy("doc_id").collect()] == list(texts.values())
+
+
 def test_bpe_matches_library_and_round_trips(docs, nothing):
     tiktoken = pytest.importorskip("tiktoken")
     ranks = bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))

@@ -1,7 +1,8 @@
 """Personal data in text: fixed patterns, plus credentials found by weak supervision.
 
-E-mail addresses, IP addresses, payment cards and phone numbers follow fixed patterns. Any other word
-with a digit is a candidate for a credential. Labelers (shape patterns, word lists and the words before
+E-mail addresses, IP addresses, payment cards and phone numbers follow fixed patterns. These take a number and
+the one next to it as a single match and drop it as too long, so dropped matches are searched for the valid card
+and phone numbers in them. Any other word with a digit is a candidate for a credential. Labelers (shape patterns, word lists and the words before
 it) vote yes, no or nothing on each candidate. Expectation-maximisation over the counts of all vote
 combinations estimates how reliable each labeler is, without labelled data; a logistic classifier on
 the candidate's form learns from the resulting probabilities and makes the final decision. Only counts
@@ -31,6 +32,13 @@ _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
+# Card numbers as they are printed: in one piece or in the usual groups.
+_PRINTED_CARDS = [re.compile(rf"(?<![0-9+]){shape}(?![0-9])") for shape in (
+    "[0-9]{13,19}",
+    r"(?<![0-9]-)[2-6][0-9]{3}([ -])[0-9]{4}\1[0-9]{4}\1[0-9]{4}\1[0-9]{3}",
+    r"(?<![0-9]-)[2-6][0-9]{3}([ -])[0-9]{4}\1[0-9]{4}\1[0-9]{4}",
+    r"(?<![0-9]-)3[0-9]{3}([ -])[0-9]{6}\1[0-9]{4,5}")]
+_DIGITS = re.compile("[0-9]+")
 _WITH_DIGIT = re.compile(r"(?<!\S)[^\s0-9]*+[0-9]\S*+")
 _WORDS_BEFORE = re.compile(r"\S+")
 
@@ -62,22 +70,66 @@ def luhn(digits: str) -> bool:
     return (sum(values[::2]) + sum(sum(divmod(2 * d, 10)) for d in values[1::2])) % 10 == 0
 
 
-def pattern_spans(text: str) -> list[tuple[int, int, int]]:
-    """(kind, start, end) of everything that the fixed patterns match, by kind and start."""
-    spans = [(0, *s) for s in _emails(text)]
+def is_card(number: str) -> bool:
+    digits = number.replace(" ", "").replace("-", "")
+    return 13 <= len(digits) <= 19 and luhn(digits)
+
+
+def pattern_spans(text: str) -> tuple[list[tuple[int, int, int]], list[tuple[int, int, int]]]:
+    """(kind, start, end) of everything that the fixed patterns match, by kind and start, and of too long matches."""
+    spans, dropped = [(0, *s) for s in _emails(text)], []
     if not re.search("[0-9]", text):
-        return spans
+        return spans, dropped
     for m in _IP.finditer(text):
         if all(len(part) <= 4300 and int(part) <= 255 for part in m[0].split(".")):
             spans.append((1, *m.span()))
     for m in _CARD.finditer(text):
-        digits = m[0].replace(" ", "").replace("-", "")
-        if 13 <= len(digits) <= 19 and luhn(digits):
+        if is_card(m[0]):
             spans.append((2, *m.span()))
+        elif len(m[0]) > 13:
+            dropped.append((2, *m.span()))
     for m in _PHONE.finditer(text):
-        if 9 <= sum(c.isdigit() for c in m[0]) <= 15:
+        digits = sum(c.isdigit() for c in m[0])
+        if 9 <= digits <= 15:
             spans.append((3, *m.span()))
-    return spans
+        elif digits > 15:
+            dropped.append((3, *m.span()))
+    return spans, dropped
+
+
+def adjoining_numbers(text: str, spans: list[tuple[int, int, int]], dropped: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
+    """(kind, start, end) of the valid card and phone numbers within dropped matches."""
+    found = []
+    for _, low, high in (d for d in dropped if d[0] == 2):
+        done = low
+        for first in _DIGITS.finditer(text, low, high):
+            if first.start() >= done:
+                printed = (shape.match(text, first.start(), high) for shape in _PRINTED_CARDS)
+                card = next((m for m in printed if m and is_card(m[0])), None)
+                if card:
+                    found.append((2, *card.span()))
+                    done = card.end()
+    others = {s for k, s, _ in [*spans, *found] if k in (1, 2)}
+    for _, low, high in (d for d in dropped if d[0] == 3):
+        # A phone number ends before the next address or card. Those of +1 and +7 have 11 digits, others up to 15.
+        digits, end = 0, None
+        for m in _DIGITS.finditer(text, low, high):
+            digits += len(m[0])
+            if digits > 15 or m.start() in others and m.start() > low + 1:
+                break
+            if digits >= 9:
+                end = m.end()
+            if digits == 11 and text[low + 1] in "17":
+                break
+        if end:
+            found.append((3, low, end))
+    return sorted(found)
+
+
+def number_spans(text: str) -> tuple[list[tuple[int, int, int]], list[tuple[int, int, int]]]:
+    """What the fixed patterns match, and what they miss next to other numbers."""
+    spans, dropped = pattern_spans(text)
+    return spans, adjoining_numbers(text, spans, dropped) if dropped else []
 
 
 def _vote(yes: bool, no: bool) -> str:
@@ -159,7 +211,7 @@ def fit_classifier(signatures: list[str], counts: np.ndarray, steps: int = 30) -
 def learn_credentials(docs: DataFrame, text_col: str = "text") -> frozenset[str]:
     """Signatures of credentials, learnt from the counts over all texts."""
     def count(texts: pa.Array) -> list:
-        seen = Counter(s for t in texts.to_pylist() if t for _, _, s in candidates(t, pattern_spans(t)))
+        seen = Counter(s for t in texts.to_pylist() if t for _, _, s in candidates(t, [x for found in number_spans(t) for x in found]))
         rows = [list(seen.items())] + [[]] * (len(texts) - 1)
         return [pa.array(rows, pa.map_(pa.string(), pa.int64()))]
 
@@ -168,21 +220,25 @@ def learn_credentials(docs: DataFrame, text_col: str = "text") -> frozenset[str]
     return fit_classifier([r.signature for r in totals], np.array([r.n for r in totals], float))
 
 
-_SPANS = "spans array<struct<kind: string, start: bigint, end: bigint>>"
-_SPANS_TYPE = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
+_SPANS = "spans array<struct<kind: string, start: bigint, end: bigint, fixed: boolean>>"
+_SPANS_TYPE = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("fixed", pa.bool_())]))
 
 
-def _all_spans(text: str | None, accepted: frozenset[str]) -> list[tuple[int, int, int]]:
-    found = pattern_spans(text or "")
-    return found + [(4, s, e) for s, e, signature in candidates(text or "", found) if signature in accepted]
+def _all_spans(text: str | None, accepted: frozenset[str]) -> list[tuple[int, int, int, bool]]:
+    fixed, more = number_spans(text or "")
+    secret = [(4, s, e) for s, e, signature in candidates(text or "", fixed + more) if signature in accepted]
+    return sorted([(*x, True) for x in fixed] + [(*x, False) for x in more + secret])
 
 
 def find_personal_data(docs: DataFrame, text_col: str = "text", keep: list[str] | None = None) -> DataFrame:
-    """Append `spans`: kind, start and end of all personal data, by kind and start."""
+    """Append `spans`: kind, start and end of all personal data, by kind and start.
+
+    `fixed` tells whether a fixed pattern matches exactly this span.
+    """
     accepted = learn_credentials(docs, text_col)
 
     def find(texts: pa.Array) -> list:
-        return [pa.array([[{"kind": KINDS[k], "start": s, "end": e} for k, s, e in _all_spans(t, accepted)]
+        return [pa.array([[{"kind": KINDS[k], "start": s, "end": e, "fixed": f} for k, s, e, f in _all_spans(t, accepted)]
                           for t in texts.to_pylist()], _SPANS_TYPE)]
 
     return map_texts(docs, text_col, _SPANS, find, keep)
@@ -196,7 +252,7 @@ def redact(docs: DataFrame, text_col: str = "text") -> DataFrame:
         if text is None:
             return None
         parts, done = [], 0
-        for start, end, kind in sorted((s, e, k) for k, s, e in _all_spans(text, accepted)):
+        for start, end, kind in sorted((s, e, k) for k, s, e, _ in _all_spans(text, accepted)):
             if start >= done:
                 parts += [text[done:start], f"<{KINDS[kind]}>"]
             done = max(done, end)
@@ -210,7 +266,7 @@ def personal_data(spark: SparkSession, base: str) -> DataFrame:
     """For every document: counts per kind, and the spans as kind:start:end."""
     found = find_personal_data(spark.read.parquet(f"{base}/documents.parquet"), keep=["doc_id"])
     named = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
-    fixed = F.filter("spans", lambda s: s["kind"] != KINDS[4])
-    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
+    fixed = F.filter("spans", lambda s: s["fixed"])
+    count = lambda kind: F.size(F.filter(fixed, lambda s: s["kind"] == kind)).cast("long")
     return found.select("doc_id", *[count(kind).alias(f"n_{kind}") for kind in KINDS[:4]],
                         F.sha2(named(fixed), 256).alias("base_sha256"), named("spans").alias("spans"))
