@@ -185,6 +185,36 @@ def test_licences(docs, nothing):
     assert licenses.find_licenses(docs).where("size(matches) > 0").count() == 0 and licenses.find_licenses(nothing).count() == 0
 
 
+def test_common_licences_are_told_apart(spark):
+    # Licence texts with invented holders.
+    bsd = [licenses.SENTENCES[s][0] for s in ["bsd-grant", "bsd-source", "bsd-binary"]]
+    grant = ("This {} is free software{} you can redistribute it and/or modify\nit under the terms of the GNU {} as published by\n"
+             "the Free Software Foundation{} either version {} of the License, or\n(at your option) any later version.")
+    texts = {
+        "BSD-3-Clause": "\n\n".join([*bsd, "3. Neither the name of Example Org nor the names of its\n   contributors may be used to endorse or "
+                                    "promote products derived from\n   this software without specific prior written permission."]),
+        "BSD-2-Clause": "\n\n".join(bsd),
+        "GPL-2.0-or-later": grant.format("program", ";", "General Public License", ";", 2),
+        "GPL-3.0-or-later": grant.format("program", ":", "General Public License", ",", 3),
+        "LGPL-2.1-or-later": grant.format("library", ";", "Lesser General Public License", ";", 2.1),
+        "AGPL-3.0-or-later": grant.format("program", ":", "Affero General Public License", ",", 3),
+        "GPL-3.0-only": "GNU GENERAL PUBLIC LICENSE\n  Version 3, 29 June 2007\n\nPreamble\n\n"
+                        + grant.format("program", ":", "General Public License", ",", 3),
+        "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy was not distributed",
+        "ISC": licenses.SENTENCES["isc-grant"][0],
+        "CC0-1.0": "To the extent possible under law, Example Org has waived all copyright and related or neighboring rights to Things.",
+        "Unlicense": "This is free and unencumbered software released into the public domain.",
+    }
+    recogniser = licenses.Recogniser()
+    assert {k: [m["license"] for m in recogniser.licences(t)] for k, t in texts.items()} == {k: [k] for k in texts}
+    for name, variants in licenses.SENTENCES.items():
+        for sentence in variants:
+            assert name in [s for _, _, s in recogniser.sentences(sentence.replace("...", "Example"))], sentence
+    own = licenses.find_licenses(spark.createDataFrame([("Use it well.",)], "text string"), sentences={"own": ["Use it well."]},
+                                 rules=[("Own", ["own"])])
+    assert own.first().matches[0].license == "Own"
+
+
 def test_pipeline_keeps_columns(spark, docs, tmp_path):
     docs.write.parquet(str(tmp_path / "documents.parquet"))
     spark.createDataFrame([(1, "not in any text")], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
