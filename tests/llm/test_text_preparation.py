@@ -7,6 +7,7 @@ import re
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
@@ -150,6 +151,20 @@ def test_shards_are_even_and_gapless(spark, docs, nothing):
     assert max(map(len, shards.values())) - min(map(len, shards.values())) <= 3
 
 
+def test_shards_hold_the_documents_in_slot_order(docs, monkeypatch):
+    monkeypatch.setattr(sharding, "PART_BYTES", 20_000)
+    out = sharding.shard_documents(docs, 3)
+    assert out.columns == [*docs.columns, "shard", "slot"]
+    assert collections.Counter(map(tuple, out.select(docs.columns).collect())) == collections.Counter(map(tuple, docs.collect()))
+    slots = collections.defaultdict(list)
+    for path in out.inputFiles():
+        shard = re.search(r"/shard=(\d+)/", path)[1]
+        own = pq.ParquetFile(path.removeprefix("file://")).read(columns=["slot"])["slot"].to_pylist()
+        assert own == sorted(own)
+        slots[shard] += own
+    assert all(sorted(s) == list(range(len(s))) for s in slots.values())
+
+
 def test_toxicity_held_out(spark, docs, nothing):
     rng = np.random.default_rng(1)
     rows = [(i, " ".join(rng.choice(PROSE.split(), 40)) + (" insultword" if i % 4 == 0 else ""), "en") for i in range(600)]
