@@ -18,8 +18,6 @@ linked with nothing and kept. Rows that share an id are one document. Nothing de
 
 from __future__ import annotations
 
-from itertools import combinations
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -34,6 +32,9 @@ MIN_PERCENT = 85
 COLLECTIONS = 12
 COLLECTION_HASHES = 3
 
+# Differences to a centre are told apart by size, in steps of this share of the centre's set.
+BANDS = 64
+
 _rng = np.random.default_rng(11)
 _FACTORS = _rng.integers(1, 1 << 62, COLLECTIONS * COLLECTION_HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -98,46 +99,70 @@ def _sets(texts: pa.Array) -> list:
     return [pa.ListArray.from_arrays(at.astype(np.int32), hashes.view(np.int64))]
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (a, b) whose whole shingle sets are similar enough."""
+def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Each pair (a, b) with its whole shingle sets and `alike`, whether they are similar enough."""
     both = (pairs.join(sets.toDF("b", "set_b"), "b").join(sets.toDF("a", "set_a"), "a")
             .withColumn("shared", F.size(F.array_intersect("set_a", "set_b"))))
-    return both.where(100 * F.col("shared") >= MIN_PERCENT * (F.size("set_a") + F.size("set_b") - F.col("shared"))).select("a", "b")
+    return both.withColumn("alike", 100 * F.col("shared") >= MIN_PERCENT * (F.size("set_a") + F.size("set_b") - F.col("shared")))
 
 
-def _separated_pairs(stars: DataFrame, groups: DataFrame, sets: DataFrame) -> DataFrame:
-    """Pairs of one centre's members that could be similar although they are in different groups.
+def _meetings(stars: DataFrame, groups: DataFrame) -> DataFrame:
+    """One centre's members that are in different groups and share an early shingle, as sides 1 and 2.
 
-    A member is described by its difference to the centre. Two members can only be similar when their differences
-    share enough shingles, and then the first one they share, rarest first, comes early in both. So members meet on
-    such early shingles alone: copies with many edits of their own meet nobody.
+    A member is described by its difference `own` to the centre. Two members can only be similar when their differences
+    share enough shingles, and then the first one they share, rarest first, comes early in both. How early depends on
+    the sizes of both differences. So the member with the smaller one looks for partners by band of their difference's
+    size, with a limit for each band. Documents that fill in a common template differently meet nobody.
     """
     placed = (stars.join(groups.withColumnRenamed("node", "b"), "b", "left")
-              .select("a", "b", F.coalesce("component", "b").alias("component")))
+              .withColumn("component", F.coalesce("component", "b")))
     split = placed.groupBy("a").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("a")
-    differences = (placed.join(split, "a").join(sets.toDF("b", "set_b"), "b").join(sets.toDF("a", "set_a"), "a")
-                   .select("a", "b", "component", F.size("set_b").alias("size"),
-                           F.concat(F.array_except("set_b", "set_a"), F.array_except("set_a", "set_b")).alias("own")))
-    differences = written(differences, "differences")
-    tokens = differences.select("a", "b", F.explode("own").alias("token"))
+    members = written(placed.join(split, "a").select("a", "b", "component", "size", "own", F.size("own").alias("d"),
+                                                     F.ceil(F.col("size_a") / BANDS).alias("width")), "differences")
+    tokens = members.select("a", "b", F.explode("own").alias("token"))
     common = tokens.groupBy("a", "token").agg(F.count("*").alias("n")).where("n > 1")
     # Shingles that only one member has can't be shared: they count towards the rank and are left out.
     ranked = (tokens.join(common, ["a", "token"]).groupBy("a", "b").agg(F.array_sort(F.collect_list(F.struct("n", "token"))).alias("shared"))
-              .join(differences.withColumn("d", F.size("own")).drop("own"), ["a", "b"]))
+              .join(members.drop("own"), ["a", "b"]))
     limit = (100 - MIN_PERCENT) / (100 + MIN_PERCENT)
-    early = (ranked.select("a", "b", "component", "size", "d", (F.col("d") - F.size("shared")).alias("unique"), F.posexplode("shared"))
-             .select("a", "b", "component", "size", "d", "col.token", (F.col("unique") + F.col("pos") + 1).alias("rank"))
-             .where(F.col("rank") <= limit * F.col("size") * (1 + 100 / MIN_PERCENT) + 1.001))
+    # A similar partner's set is at most this different.
+    apart = limit * F.col("size") * (1 + 100 / MIN_PERCENT)
+    early = (ranked.withColumns({"apart": apart, "unique": F.col("d") - F.size("shared")})
+             .select("a", "b", "component", "size", "d", "width", "apart", "unique", F.posexplode("shared"))
+             .select("a", "b", "component", "size", "d", "width", "apart", "col.token", (F.col("unique") + F.col("pos") + 1).alias("rank"))
+             .where(F.col("rank") <= F.col("apart") + 1.001))
     early = written(early, "early-shingles")
     names = ["b", "component", "size", "d", "rank"]
-    left, right = (early.select("a", "token", *[F.col(c).alias(f"{c}_{side}") for c in names]) for side in (1, 2))
-    allowed = limit * (F.col("size_1") + F.col("size_2"))
-    return (left.join(right, ["a", "token"]).where("b_1 < b_2 AND component_1 != component_2")
+    own_band = F.floor(F.col("d") / F.col("width"))
+    bands = early.withColumn("band", F.explode(F.sequence(own_band, F.floor((F.col("d") + F.col("apart")) / F.col("width")))))
+    least = F.greatest("d", F.col("band") * F.col("width"))
+    left = (bands.where(F.col("rank") <= (F.col("d") - least + F.col("apart")) / 2 + 1.001)
+            .select("a", "token", "band", *[F.col(c).alias(f"{c}_1") for c in names]))
+    right = early.select("a", "token", own_band.alias("band"), *[F.col(c).alias(f"{c}_2") for c in names])
+    return left.join(right, ["a", "token", "band"])
+
+
+def _separated_pairs(stars: DataFrame, groups: DataFrame) -> DataFrame:
+    """Pairs of one centre's members that could be similar although they are in different groups."""
+    allowed = (100 - MIN_PERCENT) / (100 + MIN_PERCENT) * (F.col("size_1") + F.col("size_2"))
+    return (_meetings(stars, groups).where("component_1 != component_2 AND (d_1 < d_2 OR d_1 = d_2 AND b_1 < b_2)")
             .where((F.col("rank_1") <= (F.col("d_1") - F.col("d_2") + allowed) / 2 + 1.001)
                    & (F.col("rank_2") <= (F.col("d_2") - F.col("d_1") + allowed) / 2 + 1.001))
             .select(F.col("b_1").alias("a"), F.col("b_2").alias("b")).distinct())
 
 
+def _table_keys(nodes: DataFrame) -> DataFrame:
+    """(node, key): the tables' keys that a node can share with another one.
+
+    A key pairs two collections, so it is only made from collection hashes that another node has too.
+    """
+    collections = nodes.select("node", F.posexplode("sketch").alias("c", "hash")).select("node", F.xxhash64("c", "hash").alias("part"))
+    shared = collections.groupBy("part").agg(F.count("*").alias("n")).where("n > 1").select("part")
+    parts = collections.join(shared, "part").groupBy("node").agg(F.sort_array(F.collect_list("part")).alias("parts"))
+    pairs = F.flatten(F.transform("parts", lambda x, i: F.transform(F.slice("parts", i + 2, COLLECTIONS), lambda y: F.xxhash64(x, y))))
+    return parts.where(F.size("parts") > 1).select("node", F.explode(pairs).alias("key"))
+
+
 def group_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id, n_shingles, component_id, kept) for every document; the smallest id of a group is kept."""
     named = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
@@ -147,22 +172,23 @@ def group_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
              .agg(F.min("id").alias("node"), F.first("size").alias("size"), F.first("sketch").alias("sketch")))
     nodes = written(nodes, "sets")
 
-    keys = F.array(*[F.xxhash64(F.lit(i * COLLECTIONS + j), F.col("sketch")[i], F.col("sketch")[j])
-                     for i, j in combinations(range(COLLECTIONS), 2)])
-    keyed = nodes.select("node", F.explode(keys).alias("key"))
+    keyed = written(_table_keys(nodes), "keys")
     shared = keyed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
     members = written(keyed.join(shared, "key"), "buckets")
 
     # A bucket's centre is the member that meets most others over all its buckets.
     met = members.groupBy("node").agg(F.sum("n").alias("met"))
-    centres = members.join(met, "node").groupBy("key").agg(F.max(F.struct("met", (-F.col("node")).alias("minus"))).alias("best"))
-    stars = written(members.join(centres, "key").select((-F.col("best.minus")).alias("a"), F.col("node").alias("b"))
+    centres = members.join(met, "node").groupBy("key").agg(F.min(F.struct((-F.col("met")).alias("minus"), "node")).alias("best"))
+    stars = written(members.join(centres, "key").select(F.col("best.node").alias("a"), F.col("node").alias("b"))
                     .where("a != b").distinct(), "stars")
     compared = stars.select(F.col("a").alias("id")).union(stars.select("b")).distinct()
     sets = written(map_texts(named.join(compared, "id", "left_semi"), "text", "shingles array<bigint>", _sets, ["id"])
                    .dropDuplicates(["id"]), "shingles")
-    links = written(_confirmed(stars, sets), "links")
-    more = _confirmed(_separated_pairs(stars, connected_components(links), sets), sets)
+    own = F.concat(F.array_except("set_b", "set_a"), F.array_except("set_a", "set_b"))
+    stars = written(_compared(stars, sets).select("a", "b", "alike", F.size("set_a").alias("size_a"), F.size("set_b").alias("size"),
+                                                  own.alias("own")), "comparisons")
+    links = stars.where("alike").select("a", "b")
+    more = _compared(_separated_pairs(stars, connected_components(links)), sets).where("alike").select("a", "b")
     groups = connected_components(links.union(more))
 
     found = nodes.join(groups, "node", "left").select("set_1", "set_2", F.coalesce("component", "node").alias("component"))
