@@ -18,7 +18,6 @@ from __future__ import annotations
 
 import base64
 import codecs
-import gc
 import hashlib
 import os
 import uuid
@@ -28,11 +27,10 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadscope.llm.texts import kept_columns, map_texts
+from threadscope.llm.texts import free_others, keep_for, kept_columns, map_texts
 
 # Splits a text into the pieces that are encoded separately.
 PIECES = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
@@ -229,46 +227,37 @@ class Codec:
         yield decoder.decode(b"", final=True)
 
 
-_task_codecs: dict[str, Codec] = {}
+def _codec(spark: SparkSession, ranks_path: str | None) -> tuple[str, Callable[[], Codec]]:
+    """A run's name, and a function that gives the worker's codec; the rank file is read once, by the caller's process.
 
-
-def task_codec(run: str, shared: Broadcast) -> Codec:
-    """The codec of this Python worker, kept from task to task of a run with what it has already encoded."""
-    if run not in _task_codecs:
-        _task_codecs.clear()
-        # A codec's states refer to each other: free an earlier run's before a new one grows.
-        gc.collect()
-        _task_codecs[run] = Codec(shared.value)
-    return _task_codecs[run]
-
-
-def _codec(spark: SparkSession, ranks_path: str | None) -> Callable[[], Codec]:
-    """A function that gives the task's codec; the rank file is read once, by the caller's process."""
+    A Python worker keeps its codec, with what it has already encoded, until it works for another run.
+    """
     path = ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     shared, run = spark.sparkContext.broadcast(read_ranks(path)), uuid.uuid4().hex
-    return lambda: task_codec(run, shared)
+    return run, lambda: keep_for(run, lambda: Codec(shared.value))
 
 
 def encode_texts(docs: DataFrame, text_col: str = "text", ranks_path: str | None = None,
                  keep: list[str] | None = None) -> DataFrame:
     """Append `token_ids`, the ids of each text; the rank file defaults to the one in TOKENIZER_DIR."""
-    codec = _codec(docs.sparkSession, ranks_path)
+    run, codec = _codec(docs.sparkSession, ranks_path)
 
     def encode(texts: pa.Array) -> list:
         ids = [codec().encode(t or "") for t in texts.to_pylist()]
         ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
         return [pa.ListArray.from_arrays(ends, np.concatenate(ids).astype(np.int32))]
 
-    return map_texts(docs, text_col, "token_ids array<int>", encode, keep)
+    return map_texts(docs, text_col, "token_ids array<int>", encode, keep, run_name=run)
 
 
 def decode_texts(tokens: DataFrame, ids_col: str = "token_ids", ranks_path: str | None = None) -> DataFrame:
     """Append `decoded`, the UTF-8 bytes of each list of ids, and `decoded_text`, the same as text."""
-    codec = _codec(tokens.sparkSession, ranks_path)
+    name, codec = _codec(tokens.sparkSession, ranks_path)
     carried = kept_columns(tokens, ["decoded", "decoded_text"])
     schema = tokens.select(*carried).withColumns({"decoded": F.lit(b""), "decoded_text": F.lit("")}).schema
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        free_others(name)
         for batch in batches:
             ids = [np.array(x or [], "<u4") for x in batch.column(ids_col).to_pylist()]
             yield pa.RecordBatch.from_arrays(
@@ -282,7 +271,7 @@ def decode_texts(tokens: DataFrame, ids_col: str = "token_ids", ranks_path: str
 def check_round_trip(docs: DataFrame, text_col: str = "text", ranks_path: str | None = None,
                      keep: list[str] | None = None) -> DataFrame:
     """Append digests of each text's ids and of the bytes they decode to, without storing the ids."""
-    codec = _codec(docs.sparkSession, ranks_path)
+    run, codec = _codec(docs.sparkSession, ranks_path)
 
     def digest(texts: pa.Array) -> list:
         counts, ids_sha, decoded_sha = [], [], []
@@ -296,7 +285,8 @@ def check_round_trip(docs: DataFrame, text_col: str = "text", ranks_path: str |
             decoded_sha.append(decoded.hexdigest())
         return [pa.array(counts, pa.int64()), pa.array(ids_sha), pa.array(decoded_sha)]
 
-    return map_texts(docs, text_col, "n_tokens bigint, ids_sha256 string, decoded_sha256 string", digest, keep)
+    return map_texts(docs, text_col, "n_tokens bigint, ids_sha256 string, decoded_sha256 string", digest, keep,
+                     run_name=run)
 
 
 def token_round_trip(spark: SparkSession, base: str) -> DataFrame:

@@ -7,6 +7,7 @@ slice size plus the longest single text.
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -26,6 +27,25 @@ BLANK[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
 
 _TEXT = "__text"
 
+# What this Python worker keeps from task to task, by the run it belongs to.
+_kept: dict[str, object] = {}
+
+
+def keep_for(run: str, make: Callable[[], object]) -> object:
+    """What `make` returns, made once per Python worker and run."""
+    if run not in _kept:
+        _kept[run] = make()
+    return _kept[run]
+
+
+def free_others(run: str | None) -> None:
+    """Drop what this worker has kept for other runs, so that it leaves its memory to the work at hand."""
+    others = [r for r in _kept if r != run]
+    for r in others:
+        del _kept[r]
+    if others:
+        gc.collect()
+
 
 def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of all texts in a row, and each text's offset into them (nulls are empty)."""
@@ -58,10 +78,11 @@ def kept_columns(df: DataFrame, new: list[str], keep: list[str] | None = None) -
 
 def map_texts(df: DataFrame, text_col: str, new: str | T.StructType,
               compute: Callable[[pa.Array], list], keep: list[str] | None = None,
-              slice_bytes: int = SLICE_BYTES) -> DataFrame:
+              slice_bytes: int = SLICE_BYTES, run_name: str | None = None) -> DataFrame:
     """Append the columns `new` (a schema) that `compute` makes from each slice of texts.
 
-    `keep` names the input columns to carry along (all by default).
+    `keep` names the input columns to carry along (all by default). `run_name` is the run under which `compute` keeps
+    things in the workers (see `keep_for`).
     """
     fields = new if isinstance(new, T.StructType) else T.StructType.fromDDL(new)
     carried = kept_columns(df, fields.fieldNames(), keep)
@@ -72,6 +93,7 @@ def map_texts(df: DataFrame, text_col: str, new: str | T.StructType,
     schema = T.StructType([rows.schema[c] for c in carried] + fields.fields)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        free_others(run_name)
         for batch in batches:
             for part in slices(batch, source, slice_bytes):
                 made = [x if isinstance(x, pa.Array) else pa.array(x) for x in compute(part.column(source))]
