@@ -45,6 +45,6 @@ def duck(sf001):
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
     for t in ["listing_pages", "posts", "post_updates", "post_vectors", "model_terms", "cluster_topics",
-              "topic_queries"]:
+              "topic_queries", "cycle_log"]:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{sf001}/{t}.parquet')")
     return con

@@ -37,7 +37,7 @@ def test_refresh_processes_every_page_and_post(spark, sf001, tmp_path):
     pending = posts.where("NOT coalesce(is_ad, false) AND clean_text IS NULL")
     assert pending.count() == 0
     eligible = posts.where("NOT coalesce(is_ad, false) AND coalesce(clean_text, '') != ''").select(F.col("id").alias("post_row_id"))
-    vectors = store.read_snapshot(spark, f"{root}/post_vectors/{modeling.DEFAULT_VERSION}")
+    vectors = store.read_snapshot(spark, root, snapshot=f"post_vectors/{modeling.DEFAULT_VERSION}")
     assigned = store.read_snapshot(spark, f"{root}/clusters/assignments")
     assert eligible.join(vectors, "post_row_id", "left_anti").count() == 0
     assert eligible.join(assigned, "post_row_id", "left_anti").count() == 0

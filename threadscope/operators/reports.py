@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadscope.functions import text as tx
@@ -25,6 +25,35 @@ def ad_rate_by_forum(posts: DataFrame) -> DataFrame:
             .withColumn("ad_rate", F.col("n_ads") / F.col("n_posts")))
 
 
+CYCLE_STAGES = ("ingest", "clean", "embed", "cluster", "keywords", "project")
+
+
+def _seconds(start: Column, end: Column) -> Column:
+    """Seconds from start to end (times without zone), with fractions."""
+    days = F.datediff(end, start) * 86_400
+    within = [F.hour(t) * 3600 + F.minute(t) * 60 + F.extract(F.lit("SECOND"), t) for t in (start, end)]
+    return (days + within[1] - within[0]).cast("double")
+
+
+def stage_timings(log: DataFrame) -> DataFrame:
+    """Per refresh cycle: its start, the seconds each stage took, and the whole cycle's when every stage ended.
+
+    A stage without a start or an end has no time. Repeated log lines change nothing, as only first and last times count.
+    """
+    def time(stage: str, event: str) -> Column:
+        return F.when((F.col("stage") == stage) & (F.col("event") == event), F.col("logged_at"))
+
+    spans = log.groupBy("cycle_id").agg(
+        F.min("logged_at").alias("started_at"), F.max("logged_at").alias("last_at"),
+        *[F.min(time(s, "start")).alias(f"{s}_start") for s in CYCLE_STAGES], *[F.max(time(s, "end")).alias(f"{s}_end") for s in CYCLE_STAGES])
+    took = spans.select("cycle_id", "started_at", "last_at",
+                        *[_seconds(F.col(f"{s}_start"), F.col(f"{s}_end")).alias(f"{s}_s") for s in CYCLE_STAGES])
+    complete = F.lit(True)
+    for s in CYCLE_STAGES:
+        complete = complete & F.col(f"{s}_s").isNotNull()
+    return took.withColumn("total_s", F.when(complete, _seconds(F.col("started_at"), F.col("last_at")))).drop("last_at")
+
+
 def topic_trend_weekly(posts: DataFrame, k: int = 8) -> DataFrame:
     """Posts per topic per calendar week (weeks start on Monday)."""
     p = posts.where(F.col("cluster_id").between(0, k - 1) & F.col("created_at").isNotNull())
@@ -94,3 +123,10 @@ TOPIC_TREND_WEEKLY_SQL = ("SELECT CAST(date_trunc('week', created_at) AS DATE) A
 TOPIC_FORUM_MIX_SQL = ("SELECT cluster_id, forum, count(*) AS n_posts, "
                        "count(*) / sum(count(*)) OVER (PARTITION BY cluster_id) AS share "
                        "FROM posts WHERE cluster_id BETWEEN 0 AND 7 GROUP BY 1, 2")
+
+STAGE_TIMINGS_SQL = ("WITH s AS (SELECT cycle_id, min(logged_at) AS started_at, max(logged_at) AS last_at, " +
+                     ", ".join(f"date_diff('microsecond', min(logged_at) FILTER (stage = '{s}' AND event = 'start'), "
+                               f"max(logged_at) FILTER (stage = '{s}' AND event = 'end')) / 1e6 AS {s}_s" for s in CYCLE_STAGES) +
+                     " FROM cycle_log GROUP BY 1) SELECT * EXCLUDE (last_at), CASE WHEN " +
+                     " AND ".join(f"{s}_s IS NOT NULL" for s in CYCLE_STAGES) +
+                     " THEN date_diff('microsecond', started_at, last_at) / 1e6 END AS total_s FROM s")

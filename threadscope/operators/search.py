@@ -8,15 +8,19 @@ queries, a micro-batch of a stream, or every post of the store.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from threadscope.functions import text as tx
 from threadscope.functions import vectors as vx
+from threadscope.functions.leaders import Leaders
 from threadscope.operators import clusters as cl
 from threadscope.operators import tfidf
+from threadscope.operators import vectors as vo
 from threadscope.operators.posts import eligible_posts
 from threadscope.operators.sizing import small_side
 from threadscope.sources.store import cut_lineage
@@ -86,6 +90,66 @@ def topic_search(spark: SparkSession, queries: DataFrame, model_terms: DataFrame
     return answer(queries, model_terms, index, version, stop_words)
 
 
+# Search texts that are sent to every task at once, and posts that a task compares with them at once.
+BLOCK_QUERIES, SLICE_POSTS = 16_384, 256
+
+
+def nearest_posts(queries: DataFrame, model_terms: DataFrame, vectors: DataFrame, posts: DataFrame, version: str, n: int = 5,
+                  stop_words: Sequence[str] | None = None, block_queries: int = BLOCK_QUERIES) -> DataFrame:
+    """(query_id, rank, id, title, post_url, distance): the n stored posts closest in meaning to each search text.
+
+    Distance is 1 - cosine, to 12 decimals; ties go to the lower id. A post with several vectors counts once, at its
+    least distance. A text without a known term finds nothing.
+
+    Equal texts are searched once. They come in blocks of bounded size, each sent to every task; a task multiplies
+    its posts' vectors with the whole block and keeps n posts per text, so no row is made per text and post.
+    """
+    texts = queries.select("query_id", tx.lower_squeezed("text").alias("norm"))
+    embedded = tfidf.embed_texts(texts.select("norm").distinct(), model_terms, version, "norm", "norm", stop_words)
+    searches = cut_lineage(cut_lineage(embedded.where("matched")).select(F.monotonically_increasing_id().alias("search"), "norm", "vector"))
+    width = tfidf.basis_width(model_terms, version)
+    stored = (vo.version_slice(vectors, version).where((F.size("vector") == width) & ~vx.is_zero("vector"))
+              .join(posts.select(F.col("id").alias("post_row_id")), "post_row_id", "left_semi"))
+    candidates = cut_lineage(stored.groupBy("post_row_id").agg(F.collect_set("vector").alias("vectors")))
+
+    blocks = -(-searches.count() // block_queries)
+    found = queries.sparkSession.createDataFrame([], "search long, id long, distance double")
+    for block in range(blocks):
+        some = searches.where(F.pmod(F.xxhash64("norm"), F.lit(blocks)) == block).select("search", "vector").toArrow()
+        if some.num_rows:
+            found = found.union(_closest(candidates, some, n))
+    order = Window.partitionBy("search").orderBy("distance", "id")
+    top = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= n)
+    return (top.join(posts.select("id", "title", "post_url"), "id")
+            .join(searches.select("search", "norm"), "search").join(texts, "norm")
+            .select("query_id", "rank", "id", "title", "post_url", "distance"))
+
+
+def _closest(candidates: DataFrame, searches: pa.Table, n: int) -> DataFrame:
+    """(search, id, distance): each task's n closest posts for every search of a block."""
+    names = searches["search"].to_numpy()
+    matrix = searches["vector"].combine_chunks().flatten().to_numpy().reshape(len(names), -1)
+    shared = candidates.sparkSession.sparkContext.broadcast((names, matrix / np.linalg.norm(matrix, axis=1, keepdims=True)))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names, wanted = shared.value
+        best = Leaders(len(names), n, np.inf)
+        for batch in batches:
+            for start in range(0, batch.num_rows, SLICE_POSTS):
+                part = batch.slice(start, SLICE_POSTS)
+                own = part.column("vectors")
+                rows = own.flatten().flatten().to_numpy().reshape(-1, wanted.shape[1])
+                apart = np.round(1 - wanted @ (rows / np.linalg.norm(rows, axis=1, keepdims=True)).T, 12)
+                firsts = own.offsets.to_numpy()[:-1]
+                apart = np.minimum.reduceat(apart, firsts - firsts[0], axis=1)
+                search, post = np.nonzero(apart <= best.limits[:, None])
+                best.add(search, apart[search, post], part.column("post_row_id").to_numpy()[post])
+        search, ids, distance = best.found()
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in (names[search], ids, distance)], names=["search", "id", "distance"])
+
+    return candidates.mapInArrow(run, "search long, id long, distance double")
+
+
 def query_topic_counts(spark: SparkSession, queries: DataFrame, model_terms: DataFrame, vectors: DataFrame,
                        posts: DataFrame, version: str, k: int = 8,
                        stop_words: Sequence[str] | None = None) -> DataFrame:
@@ -152,6 +216,14 @@ QUERY_TOPIC_COUNTS_SQL = (_routed_sql("SELECT query_id, text FROM topic_queries"
                           "n_queries, coalesce(a.n_distinct_texts, 0) AS n_distinct_texts FROM range(8) r LEFT JOIN "
                           "agg a ON a.cluster_id = r.range")
 
+SEARCH_POSTS_SQL = ("WITH " + tfidf.embed_sql("SELECT query_id, text FROM topic_queries", "query_id", "text", "tfidf_svd_v2") +
+                    ", cand AS (SELECT post_row_id AS id, vector FROM post_vectors WHERE model_version = 'tfidf_svd_v2' AND "
+                    "post_row_id IN (SELECT id FROM posts) AND len(vector) = (SELECT n FROM width) AND NOT "
+                    "list_bool_and(list_transform(vector, lambda x: x = 0))), d AS (SELECT query_id, id, "
+                    "min(round(1 - list_cosine_similarity(e.vector, c.vector), 12)) AS distance FROM embm e, cand c WHERE matched "
+                    "GROUP BY 1, 2), r AS (SELECT *, row_number() OVER (PARTITION BY query_id ORDER BY distance, id) AS rank FROM d) "
+                    "SELECT query_id, rank, id, title, post_url, distance FROM r JOIN posts USING (id) WHERE rank <= 5")
+
 UNMATCHED_QUERIES_SQL = ("WITH q AS (SELECT query_id, text, submitted_at, " +
                          tx.NORMALIZE_SQL.format(x="lower(coalesce(text, ''))") + " AS text_norm FROM topic_queries), "
                          "qq AS (SELECT * FROM q WHERE text_norm <> ''), "

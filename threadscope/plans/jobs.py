@@ -250,6 +250,12 @@ def topic_search(spark: SparkSession, base: str, stop_words: Sequence[str] | Non
                            DEFAULT_VERSION, 8, stop_words)
 
 
+def search_posts(spark: SparkSession, base: str, stop_words: Sequence[str] | None = None) -> DataFrame:
+    """The five stored posts closest in meaning to each search text, across all topics."""
+    t = Tables(spark, base)
+    return se.nearest_posts(t.topic_queries, t.model_terms, t.post_vectors, t.posts, DEFAULT_VERSION, 5, stop_words)
+
+
 def query_topic_counts(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     return se.query_topic_counts(spark, t.topic_queries, t.model_terms, t.post_vectors, t.posts, DEFAULT_VERSION, 8)
@@ -386,6 +392,15 @@ def crawl_coverage(spark: SparkSession, base: str) -> DataFrame:
     return ingest.crawl_coverage(parsed, listing.listing_posts(parsed, SITE_BASE))
 
 
+def crawl_saturation(spark: SparkSession, base: str) -> DataFrame:
+    """How many listed posts are new in each refresh cycle's crawl of a forum, to spot saturated and missed listings."""
+    return ingest.crawl_saturation(store.cut_lineage(listing.parse_pages(Tables(spark, base).refresh_pages)))
+
+
+def crawl_stage_timings(spark: SparkSession, base: str) -> DataFrame:
+    return rp.stage_timings(Tables(spark, base).cycle_log)
+
+
 def scrape_ingest(spark: SparkSession, base: str) -> DataFrame:
     """Crawler job: admit pages by budget, parse entries, merge them into a new post-store snapshot.
 

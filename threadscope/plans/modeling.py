@@ -10,7 +10,6 @@ import logging
 import time
 from contextlib import contextmanager
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -100,11 +99,11 @@ def embed(docs: DataFrame, version: str, dim: int = 128, stop_words=None):
     return vecs, model
 
 
-def embed_corpus_job(spark: SparkSession, posts: DataFrame, stored_vectors: DataFrame, root: str,
-                     version: str, limit: int | None = 5000, dim: int = 128, stop_words=None) -> DataFrame | None:
+def embed_corpus_job(spark: SparkSession, posts: DataFrame, root: str, version: str, limit: int | None = 5000,
+                     dim: int = 128, stop_words=None) -> DataFrame | None:
     """Embed the newest eligible posts, store vocabulary, idf and basis under `version`, replace its vectors.
 
-    Returns the new vectors, or None (and writes nothing) when the corpus is too small.
+    Model and vectors become visible together, as vectors mean nothing in another basis. Returns the new vectors, or None (and writes nothing) when the corpus is too small.
     """
     corpus = po.latest_posts(posts, limit).select("id", "clean_text")
     try:
@@ -114,18 +113,22 @@ def embed_corpus_job(spark: SparkSession, posts: DataFrame, stored_vectors: Data
         return None
     ts = run_timestamp()
     vecs = store.cut_lineage(vecs)
-    store.write_snapshot(model, f"{root}/model_terms/{version}", version)
     new_rows = vecs.withColumn("created_at", F.lit(ts).cast("timestamp_ntz"))
     # Each version is its own table, so a refit replaces one version and rewrites nothing else.
-    store.write_snapshot(new_rows.select(*[f.name for f in POST_VECTORS.fields]), f"{root}/post_vectors/{version}",
-                         version)
+    store.write_together({f"model_terms/{version}": model,
+                          f"post_vectors/{version}": new_rows.select(*[f.name for f in POST_VECTORS.fields])}, root)
     return vecs
 
 
+def stored_model_terms(spark: SparkSession, root: str, version: str) -> DataFrame | None:
+    """The vocabulary and basis that the last embedding job stored under `version`."""
+    return store.read_snapshot(spark, root, MODEL_TERMS, f"model_terms/{version}")
+
+
 def vectors_after_refit(stored_vectors: DataFrame, root: str, version: str) -> DataFrame:
     """The vector table as readers see it after a refit: other versions as stored, `version` refitted."""
     spark = stored_vectors.sparkSession
-    new = store.read_snapshot(spark, f"{root}/post_vectors/{version}", POST_VECTORS)
+    new = store.read_snapshot(spark, root, POST_VECTORS, f"post_vectors/{version}")
     others = stored_vectors.where(F.col("model_version") != F.lit(version))
     return others if new is None else others.unionByName(new)
 
@@ -133,7 +136,7 @@ def vectors_after_refit(stored_vectors: DataFrame, root: str, version: str) -> D
 def embed_corpus(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     root = store.work_root(spark, "embed_corpus")
-    out = embed_corpus_job(spark, t.posts, t.post_vectors, root, DEFAULT_VERSION, 5000, 128)
+    out = embed_corpus_job(spark, t.posts, root, DEFAULT_VERSION, 5000, 128)
     if out is None:
         return spark.createDataFrame([], "post_row_id bigint, method string, dim int, vector array<double>, "
                                          "model_version string")
@@ -344,11 +347,11 @@ def refit_cycle(spark: SparkSession, cur_posts: DataFrame, vectors: DataFrame, t
     ts = run_timestamp()
     timings: dict[str, float] = {}
     with stage("embed", timings):
-        vecs = embed_corpus_job(spark, cur_posts, vectors, root, version, embed_limit, 128)
+        vecs = embed_corpus_job(spark, cur_posts, root, version, embed_limit, 128)
         if vecs is None:
             raise CorpusTooSmall("refresh found too few posts to embed")
         cur_vectors = vectors_after_refit(vectors, root, version)
-        model_terms = store.read_snapshot(spark, f"{root}/model_terms/{version}", MODEL_TERMS)
+        model_terms = stored_model_terms(spark, root, version)
 
     with stage("cluster", timings):
         cluster_embeddings_job(spark, cur_posts, cur_vectors, f"{root}/clusters", version, k, cluster_limit)
@@ -380,8 +383,3 @@ def refresh_topics(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     return refresh_cycle(spark, t.listing_pages, t.posts, t.post_vectors, t.cluster_topics,
                          store.work_root(spark, "refresh"), DEFAULT_VERSION, 12)
-
-
-def basis_matrix(basis: DataFrame) -> np.ndarray:
-    rows = basis.orderBy("term_idx").collect()
-    return np.array([r["loading"] for r in rows], dtype=np.float64)

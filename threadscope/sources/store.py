@@ -5,7 +5,9 @@ snapshot folder, never the one being read. A snapshot counts as published only
 once a small marker table naming it has been written after it; readers take the
 newest published snapshot. Each write attempt gets its own folder, so nothing is
 ever overwritten or deleted; a replayed batch whose snapshot name is already
-published is skipped, so retries change nothing.
+published is skipped, so retries change nothing. Tables that belong together
+share a root and are published by one marker file, so readers see all of them
+or none.
 
 All folders live under the cluster's shared checkpoint directory
 (`spark.checkpoint.dir`), or a root the caller passes in.
@@ -80,20 +82,41 @@ def write_snapshot(df: DataFrame, table_root: str, snapshot: str,
     spark = df.sparkSession
     if once and is_published(spark, table_root, snapshot):
         return snapshot_path(spark, table_root, snapshot)
+    path = _write(df, table_root, snapshot, partition_by)
+    publish(spark, table_root, snapshot, path)
+    return path
+
+
+def _write(df: DataFrame, table_root: str, snapshot: str, partition_by: list[str] | None = None) -> str:
+    """Write a snapshot that readers don't see yet; returns its path."""
     path = f"{table_root.rstrip('/')}/snapshots/{snapshot}-{uuid.uuid4().hex[:12]}"
     w = df.write.mode("errorifexists")
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
-    publish(spark, table_root, snapshot, path)
     return path
 
 
+def write_together(tables: dict[str, DataFrame], root: str) -> None:
+    """Write several tables under one root and publish them at once.
+
+    Each is read with `read_snapshot(spark, root, schema, name)`. When a write fails, none of them is published and
+    readers keep the earlier ones.
+    """
+    paths = {name: _write(df, root, name) for name, df in tables.items()}
+    _mark(next(iter(tables.values())).sparkSession, root, paths)
+
+
 def publish(spark: SparkSession, table_root: str, snapshot: str, path: str) -> None:
     """Mark a completely written snapshot as the newest one."""
+    _mark(spark, table_root, {snapshot: path})
+
+
+def _mark(spark: SparkSession, root: str, paths: dict[str, str]) -> None:
+    """One marker file for all the snapshots: it appears as a whole."""
     now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
-    marker = spark.createDataFrame([(snapshot, path, now)], MARKER_SCHEMA)
-    marker.coalesce(1).write.mode("append").parquet(f"{table_root.rstrip('/')}/_published")
+    marker = spark.createDataFrame([(snapshot, path, now) for snapshot, path in paths.items()], MARKER_SCHEMA)
+    marker.coalesce(1).write.mode("append").parquet(f"{root.rstrip('/')}/_published")
 
 
 def snapshot_path(spark: SparkSession, table_root: str, snapshot: str | None = None) -> str | None:

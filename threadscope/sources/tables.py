@@ -82,8 +82,18 @@ TOPIC_QUERIES = T.StructType([
     T.StructField("submitted_at", T.TimestampNTZType()),
 ])
 
+CYCLE_LOG = T.StructType([
+    T.StructField("log_id", T.LongType()),
+    T.StructField("cycle_id", T.LongType()),
+    T.StructField("stage", T.StringType()),
+    T.StructField("event", T.StringType()),
+    T.StructField("logged_at", T.TimestampNTZType()),
+])
+
 SCHEMAS = {
     "listing_pages": LISTING_PAGES,
+    "refresh_pages": LISTING_PAGES,
+    "cycle_log": CYCLE_LOG,
     "posts": POSTS,
     "post_updates": POST_UPDATES,
     "post_vectors": POST_VECTORS,
