@@ -61,4 +61,4 @@ def test_filled_in_templates_do_not_meet(spark, monkeypatch):
     monkeypatch.setattr(nd, "_meetings", lambda *a: counts.append(meetings(*a).count()) or meetings(*a))
     found = nd.group_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
     assert found.where("kept").count() == 1500
-    assert sum(counts) < 10 * len(rows)
+    assert counts and sum(counts) < 10 * len(rows)

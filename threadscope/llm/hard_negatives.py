@@ -25,6 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from threadscope.functions.leaders import Leaders
 from threadscope.llm.texts import written
 
 # Anchors that are sent to every task at once, and rows that a task bounds at once: their product is held in memory.
@@ -100,32 +101,6 @@ class AnchorTree:
         return tuple(np.concatenate(x) for x in zip(*found))
 
 
-class Best:
-    """The highest scores of each group seen so far, ties to the smaller id."""
-
-    def __init__(self, groups: int, most: int):
-        self.scores = np.full((groups, most), _NONE)
-        self.ids = np.zeros((groups, most), np.int64)
-
-    def add(self, group: np.ndarray, score: np.ndarray, ids: np.ndarray) -> None:
-        better = score >= self.scores[group, -1]
-        group, score, ids = group[better], score[better], ids[better]
-        touched, most = np.unique(group), self.scores.shape[1]
-        group = np.concatenate([group, np.repeat(touched, most)])
-        score = np.concatenate([score, self.scores[touched].ravel()])
-        ids = np.concatenate([ids, self.ids[touched].ravel()])
-        order = np.lexsort((ids, -score, group))
-        group = group[order]
-        rank = np.arange(len(group)) - np.searchsorted(group, group)
-        top = rank < most
-        self.scores[group[top], rank[top]], self.ids[group[top], rank[top]] = score[order][top], ids[order][top]
-
-    def found(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """(group, id, score) of all of them."""
-        group, at = np.nonzero(self.scores != _NONE)
-        return group, self.ids[group, at], self.scores[group, at]
-
-
 def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Ids, labels and vectors, some rows at a time."""
     for batch in batches:
@@ -146,13 +121,15 @@ def _positives(points: DataFrame, tree: AnchorTree, most: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tree = shared.value
-        best = Best(len(tree.ids), most)
+        # Leaders have the lowest keys, so scores are negated.
+        best = Leaders(len(tree.ids), most, -_NONE)
         for ids, labels, vectors in _read(batches):
             anchor, row, score = tree.candidates(
-                vectors, lambda level, low, high: (tree.labels[level, None] == labels) & (high >= best.scores[level, -1:]))
+                vectors, lambda level, low, high: (tree.labels[level, None] == labels) & (-high <= best.limits[level, None]))
             own = (tree.labels[anchor] == labels[row]) & (tree.ids[anchor] != ids[row])
-            best.add(anchor[own], score[own], ids[row[own]])
-        yield pa.RecordBatch.from_arrays([pa.array(x) for x in best.found()], names=["anchor", "id", "score"])
+            best.add(anchor[own], -score[own], ids[row[own]])
+        anchor, ids, keys = best.found()
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in (anchor, ids, -keys)], names=["anchor", "id", "score"])
 
     return _top(points.mapInArrow(run, "anchor long, id long, score long"), ["anchor"], most, "nr")
 
@@ -172,9 +149,9 @@ def _negatives(points: DataFrame, tree: AnchorTree, positive: np.ndarray, most:
         top = np.array([high_percent * p // 100 for p in positive.ravel().tolist()], object).reshape(positive.shape)
         bottom, top = (np.where(there, x, 0).astype(np.int64) for x in (bottom, top))
         open_ = there & (bottom <= top)
-        best = Best(positive.size, most)
+        best = Leaders(positive.size, most, -_NONE)
         for ids, labels, vectors in _read(batches):
-            least = np.where(open_, np.maximum(bottom, best.scores[:, -1].reshape(positive.shape)), np.iinfo(np.int64).max).min(axis=1)
+            least = np.where(open_, np.maximum(bottom, -best.limits.reshape(positive.shape)), np.iinfo(np.int64).max).min(axis=1)
             greatest = np.where(open_, top, _NONE).max(axis=1)
             anchor, row, score = tree.candidates(vectors, lambda level, low, high: (tree.labels[level, None] != labels)
                                                  & (high >= least[level, None]) & (low <= greatest[level, None]))
@@ -182,8 +159,9 @@ def _negatives(points: DataFrame, tree: AnchorTree, positive: np.ndarray, most:
             anchor, row, score = anchor[other], row[other], score[other]
             for k in range(positive.shape[1]):
                 inside = open_[anchor, k] & (bottom[anchor, k] <= score) & (score <= top[anchor, k])
-                best.add(anchor[inside] * positive.shape[1] + k, score[inside], ids[row[inside]])
-        yield pa.RecordBatch.from_arrays([pa.array(x) for x in best.found()], names=["pair", "id", "score"])
+                best.add(anchor[inside] * positive.shape[1] + k, -score[inside], ids[row[inside]])
+        pair, ids, keys = best.found()
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in (pair, ids, -keys)], names=["pair", "id", "score"])
 
     return _top(points.mapInArrow(run, "pair long, id long, score long"), ["pair"], most, "rank")
 
