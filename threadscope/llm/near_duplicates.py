@@ -26,12 +26,16 @@ from pyspark.sql import functions as F
 from threadscope.llm.components import connected_components
 from threadscope.llm.rolling import LOWER, find_words, hash_sums, ngram_hashes, span_hashes
 from threadscope.llm.texts import map_texts, utf8, written
+from threadscope.operators.sizing import small_side
 
 SHINGLE_WORDS = 5
 MIN_PERCENT = 85
 COLLECTIONS = 12
 COLLECTION_HASHES = 3
 
+# Size of an id in a task's memory, and the most that all ids to compare may take there.
+ID_BYTES, ID_BROADCAST_BYTES = 32, 64 << 20
+
 # Differences to a centre are told apart by size, in steps of this share of the centre's set.
 BANDS = 64
 
@@ -181,8 +185,9 @@ def group_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     centres = members.join(met, "node").groupBy("key").agg(F.min(F.struct((-F.col("met")).alias("minus"), "node")).alias("best"))
     stars = written(members.join(centres, "key").select(F.col("best.node").alias("a"), F.col("node").alias("b"))
                     .where("a != b").distinct(), "stars")
-    compared = stars.select(F.col("a").alias("id")).union(stars.select("b")).distinct()
-    sets = written(map_texts(named.join(compared, "id", "left_semi"), "text", "shingles array<bigint>", _sets, ["id"])
+    compared = written(stars.select(F.col("a").alias("id")).union(stars.select("b")).distinct(), "compared")
+    # As long as the ids are few enough for every task, texts are picked where they are read.
+    sets = written(map_texts(named.join(small_side(compared, ID_BYTES, max_bytes=ID_BROADCAST_BYTES), "id", "left_semi"), "text", "shingles array<bigint>", _sets, ["id"])
                    .dropDuplicates(["id"]), "shingles")
     own = F.concat(F.array_except("set_b", "set_a"), F.array_except("set_a", "set_b"))
     stars = written(_compared(stars, sets).select("a", "b", "alike", F.size("set_a").alias("size_a"), F.size("set_b").alias("size"),
