@@ -35,9 +35,11 @@ from threadscope.llm.texts import free_others, keep_for, kept_columns, map_texts
 # Splits a text into the pieces that are encoded separately.
 PIECES = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 
-# Encoded pieces, and states and neighbour checks, that a task remembers before it starts afresh.
-MAX_PIECES = 500_000
+# Encoded pieces, and states and neighbour checks, that a worker remembers before it starts afresh. All together take
+# about 250 MB; with 100,000 states it is half of that, and encoding takes up to twice as long.
+MAX_PIECES = 200_000
 MAX_REMEMBERED = 250_000
+MET_PIECES = 1 << 22
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -76,8 +78,8 @@ class State(dict):
 class Transducer:
     """Encodes bytes by merge ranks; states and transitions are built on demand."""
 
-    def __init__(self, ranks: dict[bytes, int]):
-        self.ranks = ranks
+    def __init__(self, ranks: dict[bytes, int], remembered: int = MAX_REMEMBERED):
+        self.ranks, self.remembered = ranks, remembered
         self.ids = {token: rank.to_bytes(4, "little") for token, rank in ranks.items()}
         self.prefixes = {t[:i] for t in ranks for i in range(1, len(t))}
         self.neighbours: dict[tuple[bytes, bytes], bool] = {}
@@ -120,7 +122,7 @@ class Transducer:
         known = self.neighbours.get((left, right))
         if known is not None:
             return known
-        if len(self.neighbours) > MAX_REMEMBERED:
+        if len(self.neighbours) > self.remembered:
             self.neighbours.clear()
         firsts, lasts, none = firsts[0], self.edges(left)[1], len(self.ranks) + 1
         i = j = 0
@@ -182,7 +184,7 @@ class Transducer:
         """The ids of one piece, as little-endian 32-bit integers."""
         if piece in self.ids:
             return self.ids[piece]
-        if len(self.states) > MAX_REMEMBERED:
+        if len(self.states) > self.remembered:
             self.forget()
         state, ids = self.start, b""
         for byte in piece:
@@ -193,24 +195,33 @@ class Transducer:
 
 
 class _Pieces(dict):
-    """Encoded pieces as little-endian 32-bit ids; a missing one is encoded."""
+    """Encoded pieces as little-endian 32-bit ids; a missing one is encoded.
+
+    Most pieces of a corpus occur once, so a piece is remembered when it comes a second time. `met` marks the hashes of
+    pieces that have come before; a clash only remembers a piece early.
+    """
 
     def __init__(self, transducer: Transducer):
         super().__init__()
         self.transducer = transducer
+        self.met = bytearray(MET_PIECES)
 
     def __missing__(self, piece: str) -> bytes:
-        if len(self) > MAX_PIECES:
-            self.clear()
-        ids = self[piece] = self.transducer.encode(piece.encode())
+        ids = self.transducer.encode(piece.encode())
+        at = hash(piece) % MET_PIECES
+        if self.met[at]:
+            if len(self) > MAX_PIECES:
+                self.clear()
+            self[piece] = ids
+        self.met[at] = 1
         return ids
 
 
 class Codec:
     """Encodes texts to ids and ids to text."""
 
-    def __init__(self, ranks: dict[bytes, int]):
-        self.pieces = _Pieces(Transducer(ranks))
+    def __init__(self, ranks: dict[bytes, int], remembered: int = MAX_REMEMBERED):
+        self.pieces = _Pieces(Transducer(ranks, remembered))
         self.tokens = {i: t for t, i in ranks.items()}
 
     def encode(self, text: str) -> np.ndarray:
@@ -227,20 +238,23 @@ class Codec:
         yield decoder.decode(b"", final=True)
 
 
-def _codec(spark: SparkSession, ranks_path: str | None) -> tuple[str, Callable[[], Codec]]:
+def _codec(spark: SparkSession, ranks_path: str | None, remembered: int = MAX_REMEMBERED) -> tuple[str, Callable[[], Codec]]:
     """A run's name, and a function that gives the worker's codec; the rank file is read once, by the caller's process.
 
     A Python worker keeps its codec, with what it has already encoded, until it works for another run.
     """
     path = ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     shared, run = spark.sparkContext.broadcast(read_ranks(path)), uuid.uuid4().hex
-    return run, lambda: keep_for(run, lambda: Codec(shared.value))
+    return run, lambda: keep_for(run, lambda: Codec(shared.value, remembered))
 
 
 def encode_texts(docs: DataFrame, text_col: str = "text", ranks_path: str | None = None,
-                 keep: list[str] | None = None) -> DataFrame:
-    """Append `token_ids`, the ids of each text; the rank file defaults to the one in TOKENIZER_DIR."""
-    run, codec = _codec(docs.sparkSession, ranks_path)
+                 keep: list[str] | None = None, remembered: int = MAX_REMEMBERED) -> DataFrame:
+    """Append `token_ids`, the ids of each text; the rank file defaults to the one in TOKENIZER_DIR.
+
+    `remembered` limits the states that each Python worker keeps in memory.
+    """
+    run, codec = _codec(docs.sparkSession, ranks_path, remembered)
 
     def encode(texts: pa.Array) -> list:
         ids = [codec().encode(t or "") for t in texts.to_pylist()]
