@@ -33,8 +33,8 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, base: str) -> Dat
 
 
 def encode(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Append each text's token ids."""
-    return bpe.encode_texts(docs)
+    """Append each text's token ids, with half the encoder's usual memory: earlier stages have filled the executors."""
+    return bpe.encode_texts(docs, remembered=100_000)
 
 
 STAGES = [
