@@ -99,3 +99,13 @@ def test_large_batch_path_gives_the_same_store(spark, sf001, monkeypatch):
     large = rows_of(mg.merge_posts(store, batch, ["update_id"]))
     assert small == large
     assert len(small) == store.count() + batch.join(store, "post_id", "left_anti").select("post_id").distinct().count()
+
+
+def test_history_is_the_same_in_chunks_of_any_size(spark):
+    rows = [upd(u, "aa", "f", t) for u, t in enumerate("xxyyyxxzz")] + [upd(3, "aa", "f", "y"), upd(40, "aa", "g", "z"), upd(41, "aa", "f", "w"),
+                                                                       upd(5, "bb", "f", "b", "i.png"), upd(6, "bb", "f", "b", None), upd(7, "B B", "f", "bad")]
+    feed = spark.createDataFrame(rows, POST_UPDATES)
+    for chunk in (1, 2, 4, 1000):
+        got = sorted((r.post_id, r.version, r.valid_from, r.valid_to, r.n_updates, r.title, r.image_url) for r in mg.post_history(feed, chunk).collect())
+        assert got == [("aa", 1, 0, 2, 2, "x", None), ("aa", 2, 2, 5, 3, "y", None), ("aa", 3, 5, 7, 2, "x", None), ("aa", 4, 7, 41, 3, "z", None),
+                       ("aa", 5, 41, None, 1, "w", None), ("bb", 1, 5, 6, 1, "b", "i.png"), ("bb", 2, 6, None, 1, "b", None)]

@@ -188,3 +188,30 @@ def test_sparse_distances_match_numpy(spark):
     for i in range(30):
         for c in range(4):
             assert got[(i, c)] == pytest.approx(np.linalg.norm(x[i] - centres[c]), abs=1e-9)
+
+
+def test_a_saved_model_is_the_same_bit_for_bit(spark, sf001, tmp_path):
+    from threadscope.plans import modeling
+    from threadscope.sources.tables import Tables
+
+    terms = Tables(spark, sf001).model_terms
+    for _ in range(2):
+        modeling.save_model(terms, str(tmp_path), modeling.DEFAULT_VERSION, "copy")
+    want = {r.term: (r.term_idx, r.df, r.idf.hex(), [x.hex() for x in r.loading])
+            for r in terms.where(terms.model_version == modeling.DEFAULT_VERSION).collect()}
+    loaded = modeling.load_model(spark, str(tmp_path), "copy").collect()
+    assert len(loaded) == len(want) and {r.model_version for r in loaded} == {"copy"}
+    assert {r.term: (r.term_idx, r.df, r.idf.hex(), [x.hex() for x in r.loading]) for r in loaded} == want
+
+
+def test_newest_vectors_come_with_their_titles(spark):
+    import datetime as dt
+
+    from threadscope.operators import vectors as vo
+    from threadscope.sources.tables import POST_VECTORS
+
+    day = dt.datetime(2024, 1, 1)
+    rows = [(i, "m", 1, [float(i)], "v", day) for i in (1, 2, 3, 3, 9)] + [(3, "m", 1, [0.5], "v", day), (2, "m", 1, [7.0], "w", day)]
+    posts = spark.createDataFrame([(1, "one"), (2, None), (3, "three")], "id long, title string")
+    found = vo.vectors_with_titles(spark.createDataFrame(rows, POST_VECTORS), posts, "v", 3).collect()
+    assert sorted((r.post_row_id, list(r.vector), r.title) for r in found) == [(2, [2.0], ""), (3, [0.5], "three"), (3, [3.0], "three")]

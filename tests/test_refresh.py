@@ -55,3 +55,16 @@ def test_a_failed_refit_keeps_the_pages(spark, sf001, tmp_path, monkeypatch):
     refresh.refresh_stream(spark, landing, none, t.post_vectors, t.cluster_topics, root, str(tmp_path / "log")).awaitTermination()
     assert refresh.current_cycle(spark, root) is None
     assert refresh.current_posts(spark, root).count() > 0
+
+
+def test_refresh_stream_appends_changes_and_labels_posts(spark, sf001, tmp_path):
+    t, root, landing = Tables(spark, sf001), str(tmp_path / "state"), str(tmp_path / "landing")
+    t.listing_pages.limit(4).coalesce(1).write.parquet(landing)
+    refresh.refresh_stream(spark, landing, t.posts, t.post_vectors, t.cluster_topics, root, str(tmp_path / "log"), k=3).awaitTermination()
+    cycle = refresh.current_cycle(spark, root)
+    assert refresh.current_topics(spark, root, modeling.DEFAULT_VERSION, 3).count() == 3
+    assert store.read_snapshot(spark, f"{cycle}/clusters/posts") is None
+    labels = store.read_snapshot(spark, f"{cycle}/clusters/assignments").select(F.col("post_row_id").alias("id"), "cluster_id")
+    posts = refresh.current_posts(spark, root)
+    assert posts.join(labels, ["id", "cluster_id"], "left_semi").count() == labels.count()
+    assert posts.count() > t.posts.count()

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadscope.functions import text as tx
@@ -143,6 +143,41 @@ def latest_update_per_post(updates: DataFrame) -> DataFrame:
     return agg.select("post_id", *[F.col("l." + c).alias(c) for c in FEED_COLUMNS], "n_updates", "first_fetched_at")
 
 
+# Updates of one post that are put in order together: a post with very many updates is spread over several tasks.
+HISTORY_CHUNK = 100_000
+
+
+def post_history(updates: DataFrame, chunk: int = HISTORY_CHUNK) -> DataFrame:
+    """Every post's versions: (post_id, version, valid_from, valid_to, n_updates, contents).
+
+    A version begins at a post's first update and wherever its contents differ from the update before. Updates are
+    compared inside chunks of update ids; what chunks have to know of each other is one row per post and chunk.
+    """
+    contents = [x for c in VALUE_COLUMNS for x in (F.col(c), F.col(c).isNull())]
+    u = (ok_updates(updates).select("post_id", "update_id", *VALUE_COLUMNS).dropDuplicates(["post_id", "update_id"])
+         .withColumns({"chunk": F.floor(F.col("update_id") / chunk), "digest": F.struct(F.xxhash64(*contents), F.xxhash64(F.lit(1), *contents))}))
+    in_chunk, chunks = Window.partitionBy("post_id", "chunk").orderBy("update_id"), Window.partitionBy("post_id").orderBy("chunk")
+    before = (u.groupBy("post_id", "chunk").agg(F.count(F.lit(1)).alias("n"), F.max_by("digest", "update_id").alias("last"))
+              .select("post_id", "chunk", F.lag("last").over(chunks).alias("last_before"),
+                      (F.sum("n").over(chunks) - F.col("n")).alias("n_before")))
+    begins = (u.withColumns({"previous": F.lag("digest").over(in_chunk), "nr": F.row_number().over(in_chunk)})
+              .join(before, ["post_id", "chunk"])
+              .where(~F.col("digest").eqNullSafe(F.coalesce("previous", "last_before")))
+              .withColumn("nr", F.col("nr") + F.col("n_before")))
+    later = chunks.rowsBetween(1, Window.unboundedFollowing)
+    total = u.groupBy("post_id").agg(F.count(F.lit(1)).alias("total"))
+    # A chunk in which no version begins has no row here, so the next row is the next beginning.
+    around = (begins.groupBy("post_id", "chunk").agg(F.count(F.lit(1)).alias("n_versions"), F.min(F.struct("update_id", "nr")).alias("first"))
+              .select("post_id", "chunk", (F.sum("n_versions").over(chunks) - F.col("n_versions")).alias("versions_before"),
+                      F.first("first").over(later).alias("first_after"))
+              .join(total, "post_id"))
+    following = F.coalesce(F.lead(F.struct("update_id", "nr")).over(in_chunk), F.col("first_after"))
+    return (begins.join(around, ["post_id", "chunk"])
+            .withColumns({"following": following, "version": (F.row_number().over(in_chunk) + F.col("versions_before")).cast("int")})
+            .select("post_id", "version", F.col("update_id").alias("valid_from"), F.col("following.update_id").alias("valid_to"),
+                    (F.coalesce("following.nr", F.col("total") + 1) - F.col("nr")).alias("n_updates"), *VALUE_COLUMNS))
+
+
 def cross_forum_post_ids(updates: DataFrame) -> DataFrame:
     """Posts delivered under two or more forums, with the forum of their first delivery."""
     u = updates.where(valid_post_key())
@@ -251,6 +286,14 @@ CROSS_FORUM_POST_IDS_SQL = ("SELECT post_id, list_sort(list(DISTINCT forum)) AS
                             "first_forum, count(DISTINCT update_id) AS n_updates FROM post_updates WHERE post_id IS "
                             "NOT NULL AND post_id <> '' GROUP BY post_id HAVING count(DISTINCT forum) >= 2")
 
+POST_HISTORY_SQL = (f"WITH u AS (SELECT DISTINCT post_id, update_id, {_VALUES} FROM post_updates WHERE regexp_full_match(post_id, '[a-z0-9]+')), "
+                    f"b AS (SELECT *, CAST(struct_pack({_VALUES}) IS DISTINCT FROM lag(struct_pack({_VALUES})) OVER w AS INTEGER) AS begins "
+                    "FROM u WINDOW w AS (PARTITION BY post_id ORDER BY update_id)), v AS (SELECT *, CAST(sum(begins) OVER (PARTITION BY post_id "
+                    "ORDER BY update_id) AS INTEGER) AS version FROM b), g AS (SELECT post_id, version, min(update_id) AS valid_from, count(*) AS "
+                    "n_updates FROM v GROUP BY 1, 2) SELECT post_id, version, valid_from, lead(valid_from) OVER (PARTITION BY post_id ORDER BY "
+                    f"version) AS valid_to, n_updates, {_VALUES} FROM g JOIN (SELECT post_id, update_id AS valid_from, {_VALUES} FROM u) USING "
+                    "(post_id, valid_from)")
+
 _NEW_TEXT = tx.CLEAN_SQL.format(x="coalesce(title, '') || ' ' || coalesce(body, '')")
 _CHOSEN = ("SELECT id FROM posts WHERE NOT coalesce(is_ad, false) AND coalesce(clean_text, '') = '' "
            "ORDER BY id DESC LIMIT 2000")

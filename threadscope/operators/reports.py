@@ -9,11 +9,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadscope.functions import text as tx
-from threadscope.operators.posts import eligible_posts
+from threadscope.functions import vectors as vx
+from threadscope.operators.posts import eligible_posts, not_ad
 
 
 def ad_rate_by_forum(posts: DataFrame) -> DataFrame:
@@ -62,6 +63,36 @@ def topic_trend_weekly(posts: DataFrame, k: int = 8) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n_posts")))
 
 
+def emerging_terms(posts: DataFrame, weeks: int = 4, min_posts: int = 3, topn: int = 10,
+                   stop_words: Sequence[str] | None = None) -> DataFrame:
+    """Per week, the terms whose share of posts rose most against the `weeks` calendar weeks before.
+
+    The score is the rise in standard errors of the difference of two shares. Each week's counts are added to the weeks
+    that look back on it, so nothing but counts is shuffled.
+    """
+    p = (posts.where(F.col("created_at").isNotNull() & (F.col("clean_text") != F.lit("")) & not_ad())
+         .select(F.date_trunc("week", "created_at").cast("date").alias("week"), "clean_text"))
+    terms = p.select("week", F.explode(F.array_distinct(tx.tokenize("clean_text", stop_words))).alias("term"))
+
+    def with_weeks_before(counts: DataFrame, key: list[str], now: str, before: str) -> DataFrame:
+        looks_back = F.explode(F.sequence(F.lit(0), F.lit(weeks))).alias("ago")
+        return (counts.select("*", looks_back)
+                .groupBy(F.date_add("week", F.col("ago") * 7).alias("week_start"), *key)
+                .agg(F.sum(F.when(F.col("ago") == 0, F.col("count")).otherwise(0)).alias(now),
+                     F.sum(F.when(F.col("ago") > 0, F.col("count")).otherwise(0)).alias(before)).where(F.col(now) > 0))
+
+    totals = with_weeks_before(p.groupBy("week").count(), [], "n", "m").where("m > 0")
+    counted = with_weeks_before(terms.groupBy("week", "term").count(), ["term"], "x", "y").where(F.col("x") >= min_posts)
+    # One row per calendar week.
+    shares = counted.join(F.broadcast(totals), "week_start").withColumns({
+        "share": F.col("x") / F.col("n"), "share_before": F.col("y") / F.col("m"), "p": (F.col("x") + F.col("y")) / (F.col("n") + F.col("m"))})
+    error = F.sqrt(F.col("p") * (1 - F.col("p")) * (1 / F.col("n") + 1 / F.col("m")))
+    scored = shares.where("share > share_before").withColumn("score", F.try_divide(F.col("share") - F.col("share_before"), error))
+    order = Window.partitionBy("week_start").orderBy(vx.round_sig("score").desc(), "term")
+    return (scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= topn)
+            .select("week_start", "rank", "term", F.col("x").alias("n_posts"), "share", "share_before", "score"))
+
+
 def topic_forum_mix(posts: DataFrame, k: int = 8) -> DataFrame:
     """Which forums feed each topic: counts and shares within the topic."""
     counts = (posts.where(F.col("cluster_id").between(0, k - 1))
@@ -130,3 +161,14 @@ STAGE_TIMINGS_SQL = ("WITH s AS (SELECT cycle_id, min(logged_at) AS started_at,
                      " FROM cycle_log GROUP BY 1) SELECT * EXCLUDE (last_at), CASE WHEN " +
                      " AND ".join(f"{s}_s IS NOT NULL" for s in CYCLE_STAGES) +
                      " THEN date_diff('microsecond', started_at, last_at) / 1e6 END AS total_s FROM s")
+
+EMERGING_TERMS_SQL = ("WITH p AS (SELECT id, CAST(date_trunc('week', created_at) AS DATE) AS week, clean_text FROM posts WHERE created_at IS NOT "
+                      "NULL AND clean_text <> '' AND NOT coalesce(is_ad, false)), t AS (SELECT DISTINCT id, week, unnest(" +
+                      tx.tokens_sql("clean_text") + ") AS term FROM p), c AS (SELECT week, term, count(*) AS x FROM t GROUP BY 1, 2), "
+                      "w AS (SELECT week, count(*) AS n FROM p GROUP BY 1), tot AS (SELECT a.week, a.n, sum(b.n) AS m FROM w a JOIN w b ON "
+                      "b.week < a.week AND b.week >= a.week - 28 GROUP BY 1, 2), s AS (SELECT c.week, c.term, c.x, n, m, coalesce((SELECT sum(d.x) "
+                      "FROM c d WHERE d.term = c.term AND d.week < c.week AND d.week >= c.week - 28), 0) AS y FROM c JOIN tot USING (week) WHERE "
+                      "c.x >= 3), z AS (SELECT *, x / n AS share, y / m AS share_before, (x + y) / (n + m) AS q FROM s), r AS (SELECT *, (share - "
+                      "share_before) / sqrt(q * (1 - q) * (1 / n + 1 / m)) AS score FROM z WHERE share > share_before), k AS (SELECT *, row_number() "
+                      "OVER (PARTITION BY week ORDER BY round(score, 10) DESC, term) AS rank FROM r) SELECT week AS week_start, rank, term, x AS "
+                      "n_posts, share, share_before, score FROM k WHERE rank <= 10")

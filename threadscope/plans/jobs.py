@@ -43,7 +43,7 @@ def run_timestamp() -> _dt.datetime:
 # ---- selections over the post store ---------------------------------------------------------
 
 def scan_tables(spark: SparkSession, base: str) -> DataFrame:
-    """The post-store columns the model jobs read, through the declared schema (only these are scanned)."""
+    """The columns of `posts` that the model jobs read, through the declared schema (only these are scanned)."""
     return Tables(spark, base).posts.select("id", "post_id", "forum", "clean_text", "is_ad", "cluster_id",
                                             "created_at")
 
@@ -98,6 +98,10 @@ def topic_trend_weekly(spark: SparkSession, base: str) -> DataFrame:
     return rp.topic_trend_weekly(Tables(spark, base).posts, 8)
 
 
+def emerging_terms(spark: SparkSession, base: str, stop_words: Sequence[str] | None = None) -> DataFrame:
+    return rp.emerging_terms(Tables(spark, base).posts, stop_words=stop_words)
+
+
 def topic_forum_mix(spark: SparkSession, base: str) -> DataFrame:
     return rp.topic_forum_mix(Tables(spark, base).posts, 8)
 
@@ -319,6 +323,10 @@ def latest_update_per_post(spark: SparkSession, base: str) -> DataFrame:
     return mg.latest_update_per_post(Tables(spark, base).post_updates)
 
 
+def post_history(spark: SparkSession, base: str) -> DataFrame:
+    return mg.post_history(Tables(spark, base).post_updates)
+
+
 def cross_forum_post_ids(spark: SparkSession, base: str) -> DataFrame:
     return mg.cross_forum_post_ids(Tables(spark, base).post_updates)
 

@@ -189,8 +189,11 @@ def spread(rows: DataFrame) -> DataFrame:
 
 def cluster_embeddings_job(spark: SparkSession, posts: DataFrame, vectors: DataFrame, root: str,
                            version: str = DEFAULT_VERSION, k: int = 8, limit: int | None = 5000,
-                           topn: int = 3) -> DataFrame:
-    """Cluster a version's newest vectors, write labels, assignments and representatives; return labels."""
+                           topn: int = 3, write_posts: bool = True) -> DataFrame:
+    """Cluster a version's newest vectors, write labels, assignments and representatives; return labels.
+
+    Without `write_posts` the labels are stored as assignments only, and no new post store is written.
+    """
     length = vo.version_length(vectors, version)
     pts = vo.vectors_with_titles(vectors, posts, version, limit)
     if length is not None:
@@ -199,11 +202,12 @@ def cluster_embeddings_job(spark: SparkSession, posts: DataFrame, vectors: DataF
     labelled, centres, _ = md.kmeans_dense(pts, k)
     labelled = store.cut_lineage(labelled)
     labels = labelled.select("post_row_id", "cluster_id")
-    one_label = labels.groupBy("post_row_id").agg(F.min("cluster_id").alias("cluster_id"))
-    # At most `limit` labels: shipped to every task when that bound is small, so the store is not shuffled.
-    new_posts = mg.update_cluster_ids(posts, small_side(one_label.withColumnRenamed("post_row_id", "id"),
-                                                        LABEL_ROW_BYTES, limit))
-    store.write_snapshot(new_posts, f"{root}/posts", f"{version}-k{k}")
+    if write_posts:
+        one_label = labels.groupBy("post_row_id").agg(F.min("cluster_id").alias("cluster_id"))
+        # At most `limit` labels: shipped to every task when that bound is small, so the store is not shuffled.
+        new_posts = mg.update_cluster_ids(posts, small_side(one_label.withColumnRenamed("post_row_id", "id"),
+                                                            LABEL_ROW_BYTES, limit))
+        store.write_snapshot(new_posts, f"{root}/posts", f"{version}-k{k}")
     store.write_snapshot(labels.select(F.lit(version).alias("model_version"), F.lit(k).alias("k"),
                                        "post_row_id", "cluster_id"), f"{root}/assignments", f"{version}-k{k}")
     reps = representatives_of(labelled, centres, topn)
@@ -342,7 +346,7 @@ def ingest_cycle_pages(spark: SparkSession, pages: DataFrame, posts: DataFrame,
 
 def refit_cycle(spark: SparkSession, cur_posts: DataFrame, vectors: DataFrame, topics: DataFrame, root: str,
                 version: str = DEFAULT_VERSION, k: int = 12, embed_limit: int | None = None,
-                cluster_limit: int | None = None, topn: int = 10) -> DataFrame:
+                cluster_limit: int | None = None, topn: int = 10, write_posts: bool = True) -> DataFrame:
     """Embed, cluster, describe and project the current posts; publish the cycle and return its topic rows."""
     ts = run_timestamp()
     timings: dict[str, float] = {}
@@ -354,10 +358,10 @@ def refit_cycle(spark: SparkSession, cur_posts: DataFrame, vectors: DataFrame, t
         model_terms = stored_model_terms(spark, root, version)
 
     with stage("cluster", timings):
-        cluster_embeddings_job(spark, cur_posts, cur_vectors, f"{root}/clusters", version, k, cluster_limit)
+        cluster_embeddings_job(spark, cur_posts, cur_vectors, f"{root}/clusters", version, k, cluster_limit,
+                               write_posts=write_posts)
         # Later stages read this run's labels only: the store keeps older labels of posts outside the fit.
-        lab_posts = mg.with_run_labels(store.read_snapshot(spark, f"{root}/clusters/posts"),
-                                       store.read_snapshot(spark, f"{root}/clusters/assignments"))
+        lab_posts = mg.with_run_labels(cur_posts, store.read_snapshot(spark, f"{root}/clusters/assignments"))
 
     with stage("keywords", timings):
         terms = kw.format_topic_terms(spark, lab_posts, cur_vectors, model_terms, version, k, topn)
