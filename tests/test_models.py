@@ -109,11 +109,9 @@ def test_one_document_writes_nothing(spark, tmp_path):
                                     None)], "id bigint, post_id string, forum string, title string, body string, "
                                   "clean_text string, author_masked string, created_at timestamp_ntz, post_url "
                                   "string, image_url string, is_ad boolean, cluster_id int")
-    vectors = spark.createDataFrame([], "post_row_id bigint, method string, dim int, vector array<double>, "
-                                        "model_version string, created_at timestamp_ntz")
     root = str(tmp_path / "emb")
-    assert modeling.embed_corpus_job(spark, posts, vectors, root, "v", 10, 8) is None
-    assert store.snapshot_path(spark, root + "/post_vectors") is None
+    assert modeling.embed_corpus_job(spark, posts, root, "v", 10, 8) is None
+    assert store.snapshot_path(spark, root) is None
 
 
 def test_dimension_is_capped(spark):
