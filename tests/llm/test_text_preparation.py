@@ -185,12 +185,35 @@ def test_language_model_is_normalised_and_counts_match(docs, nothing):
     expected = sorted(round(sum(np.log10((counts[x] + 1) / (total + len(counts) + 1)) for x in t), 4) for t in w.values())
     got = language_model.score_texts(docs, F.lit(True)).collect()
     assert sorted(round(r.base_score, 4) for r in got) == expected and all(r.score < 0 and r.train_tokens == total for r in got)
-    model = language_model.initial_model(np.arange(language_model.CLASSES, dtype=float))
-    one, two, normal = language_model.log_probabilities(model)
-    assert np.allclose(np.exp(one[3] + two[5] - normal[3, 5]).sum(), 1, atol=1e-3)
+    known = language_model.Symbols.of(np.arange(1000, 1011, dtype=np.uint64) << np.uint64(20))
+    model = language_model.initial_model(known, np.arange(known.end + 1, dtype=float))
+    model += np.random.default_rng(1).normal(0, 1, model.shape).astype(np.float32)
+    every = np.arange(known.end + 1)
+    texts = np.column_stack([np.full_like(every, 3), np.full_like(every, 7), every]).ravel()
+    third = language_model.log_probabilities(model, known, texts, np.arange(0, len(texts) + 1, 3))[2::3]
+    assert np.isclose(np.exp(third).sum(), 1, atol=1e-4)
     assert language_model.score_texts(nothing, F.lit(True)).count() == 0
 
 
+def test_language_model_learns_from_context(spark):
+    """Two made-up languages that share no word: the words before a word tell which language follows."""
+    from pyspark.sql import functions as F
+
+    rng = np.random.default_rng(5)
+    texts = [(i, " ".join(f"{'ab'[i % 2]}{n}" for n in rng.integers(0, 60, 80))) for i in range(1500)]
+    table = spark.createDataFrame(texts, "doc_id long, text string").coalesce(1)
+    scored = language_model.score_texts(table, F.col("doc_id") % 5 != 0)
+    gain = scored.where("doc_id % 5 = 0").agg(F.sum(F.col("score") - F.col("base_score")) / F.sum("n_tokens")).first()[0]
+    assert gain > 0.15  # a perfect model gains log10(2) = 0.30 a token
+
+
+def test_frequent_words_are_all_those_above_a_count(spark):
+    counts = spark.range(1000).selectExpr("id as word", "id div 10 + 1 as n")
+    words, times = language_model.frequent_words(counts, 300)
+    assert 200 < len(words) <= 300 and sorted(words) == list(range(1000 - len(words), 1000)) and all(np.diff(times) <= 0)
+    assert len(language_model.frequent_words(counts, 2000)[0]) == 1000
+
+
 def test_licences(docs, nothing):
     recogniser = licenses.Recogniser()
     assert [m["license"] for m in recogniser.licences("Hello there.\nReleased under the MIT License.\nBye.")] == ["MIT"]

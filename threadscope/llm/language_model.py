@@ -1,21 +1,27 @@
 """Language-model scores: a log-bilinear neural model trained with noise-contrastive estimation.
 
-Words are counted over the whole corpus. Each of the most frequent words is a class of its own, and all other words
-share classes by their ending. The neural model predicts a token's class from the two tokens before it; the
-counts give the word's share of its class. Both parts are normalised, so a text's score is a true log-probability.
-
-Training passes over every training text: each task trains a copy of the model on its own texts and the copies
-are averaged by their number of tokens, a few times over. Scoring looks up frequent words in a table of bounded
-size; all other words meet their counts in a join, so no text's words and no vocabulary pass through one place.
+Words are counted over the whole corpus. Every word that occurs often enough has vectors of its own, so the model grows
+with the corpus. The two tokens before a token give a context vector. From it the model predicts first the token's
+group, then the word within the group. Groups hold words of similar frequency and about as many words as there are
+groups, so a token costs two small matrix products, whatever the vocabulary. Rare words share groups by their
+ending, and the counts give a word's share of such a group. All parts are normalised, so a text's score is a true
+log-probability.
+
+Training passes over every training text: each task trains a copy of the model on its own texts, and each vector
+becomes the mean of its copies, weighted by the word's occurrences, a few times over. Scoring looks up frequent words in
+a table of bounded size; all other words meet their counts in a join, so no text's words and no vocabulary pass
+through one place.
 
 Words are lower-case (A-Z) runs of bytes other than white space, and every text has one end token. A null or
-empty text is its end token alone. Without training texts every word is unknown. Computed columns take the
-place of input columns of the same name.
+empty text is its end token alone. Without training texts every word is unknown. Rows that repeat are scored and
+learned from each time. Computed columns take the place of input columns of the same name.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -27,15 +33,13 @@ from threadscope.llm.texts import kept_columns, map_texts, slices, utf8, written
 
 ENDING_BITS = 7
 ENDINGS = 1 << ENDING_BITS
-OWN_CLASS = 383
-END = ENDINGS + OWN_CLASS
-CLASSES = END + 1
 DIMENSIONS = 12
-NOISE = 24
+GROUP_NOISE, WORD_NOISE = 16, 4
 ROUNDS = 2
 
-# Frequent words whose counts every task holds; all others are joined.
+# Frequent words whose counts (and vectors, from OWN_COUNT occurrences on) every task holds; all others are joined.
 HEAD_WORDS = 1 << 17
+OWN_COUNT = 20
 
 _END_HASH = np.uint64(1 << 62)
 
@@ -64,17 +68,39 @@ def _find(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return np.where(table[at] == hashes, at, -1)
 
 
-def classes_of(tokens: np.ndarray, own: np.ndarray) -> np.ndarray:
-    """Class number of each token; `own` holds the sorted hashes of words that are their own class."""
-    at = _find(own, tokens)
-    return np.where(tokens == _END_HASH, END, np.where(at >= 0, ENDINGS + at, tokens % np.uint64(ENDINGS))).astype(np.int64)
+@dataclass
+class Symbols:
+    """What the model tells apart: words of their own by falling frequency, then the endings, then the end token."""
+
+    hashes: np.ndarray
+    ranks: np.ndarray
+
+    @classmethod
+    def of(cls, by_frequency: np.ndarray) -> Symbols:
+        ranks = np.argsort(by_frequency)
+        return cls(by_frequency[ranks], ranks)
+
+    def __post_init__(self) -> None:
+        self.own = len(self.hashes)
+        self.end = self.own + ENDINGS
+        self.group_size = max(1, math.isqrt(self.own))
+        self.word_groups = -(-self.own // self.group_size)
+        self.groups = self.word_groups + ENDINGS + 1
 
+    def number(self, tokens: np.ndarray) -> np.ndarray:
+        at = _find(self.hashes, tokens)
+        shared = np.where(tokens == _END_HASH, self.end, self.own + (tokens % np.uint64(ENDINGS)).astype(np.int64))
+        return np.where(at >= 0, self.ranks[at], shared) if self.own else shared
 
-def contexts(classes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The classes one and two tokens before each token; a text begins after end tokens."""
-    one = np.append(END, classes[:-1])
-    two = np.append(END, one[:-1])
-    two[offsets[:-1]] = END
+    def group(self, symbols: np.ndarray) -> np.ndarray:
+        return np.where(symbols < self.own, symbols // self.group_size, symbols - self.own + self.word_groups)
+
+
+def contexts(symbols: np.ndarray, offsets: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray]:
+    """The symbols one and two tokens before each token; a text begins after end tokens."""
+    one = np.append(end, symbols[:-1])
+    two = np.append(end, one[:-1])
+    two[offsets[:-1]] = end
     return one, two
 
 
@@ -102,82 +128,156 @@ def count_words(docs: DataFrame, text_col: str = "text", most: int = 2_000_000)
     return words.groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def initial_model(class_counts: np.ndarray) -> np.ndarray:
-    """Parameters as rows: context vectors for one and two tokens back, output vectors, and the output bias."""
-    rng = np.random.default_rng(3)
-    vectors = rng.normal(0, 0.1, (3 * DIMENSIONS, CLASSES))
-    return np.vstack([vectors, np.log((class_counts + 1) / (class_counts.sum() + CLASSES))]).astype(np.float32)
+def initial_model(symbols: Symbols, counts: np.ndarray) -> np.ndarray:
+    """One column per symbol, then one per group, from the symbols' counts.
 
+    Rows are the context vectors for one and two tokens back, the output vector and the output bias.
+    """
+    groups = symbols.group(np.arange(len(counts)))
+    in_group = np.bincount(groups, counts + 1, symbols.groups)
+    vectors = np.random.default_rng(3).normal(0, 0.1, (3 * DIMENSIONS, len(counts) + symbols.groups))
+    return np.vstack([vectors, np.log(np.append((counts + 1) / in_group[groups], in_group / in_group.sum()))]).astype(np.float32)
 
-def train_slice(model: np.ndarray, squares: np.ndarray, classes: np.ndarray, offsets: np.ndarray, noise: np.ndarray,
-                rng: np.random.Generator, rate: float = 0.05, batch: int = 16_384) -> None:
-    """Noise-contrastive steps over all tokens of some texts, in place; equal (context, token) triples count as one."""
-    one, two = contexts(classes, offsets)
-    triples, weight = np.unique((two * CLASSES + one) * CLASSES + classes, return_counts=True)
+
+def _noise_step(model: np.ndarray, slope: np.ndarray, context: np.ndarray, weight: np.ndarray, target: np.ndarray,
+                drawn: np.ndarray, log_true: np.ndarray, log_drawn: np.ndarray) -> np.ndarray:
+    """Add the slopes of telling the target columns from drawn ones; returns the slope of the context vectors.
+
+    `drawn` has a row per noise sample, and a column per target or one for all. The logs are those of the expected
+    number of noise samples in each column.
+    """
+    d, columns = DIMENSIONS, model.shape[1]
+    out = model[2 * d: 3 * d]
+    true, false = out[:, target], out[:, drawn]
+    up = weight * (1 / (1 + np.exp(-np.clip((context * true).sum(0) + model[-1, target] - log_true, -30, 30))) - 1)
+    scores = np.einsum("dkn,dn->kn", false, context) if drawn.shape[1] > 1 else false[:, :, 0].T @ context
+    down = weight / (1 + np.exp(-np.clip(scores + model[-1, drawn] - log_drawn, -30, 30)))
+    if drawn.shape[1] > 1:
+        for i in range(d):
+            slope[2 * d + i] += np.bincount(drawn.ravel(), (down * context[i]).ravel(), columns)
+        slope[-1] += np.bincount(drawn.ravel(), down.ravel(), columns)
+        back = np.einsum("dkn,kn->dn", false, down)
+    else:
+        np.add.at(slope[2 * d: 3 * d].T, drawn[:, 0], down @ context.T)
+        np.add.at(slope[-1], drawn[:, 0], down.sum(1))
+        back = false[:, :, 0] @ down
+    for i in range(d):
+        slope[2 * d + i] += np.bincount(target, up * context[i], columns)
+    slope[-1] += np.bincount(target, up, columns)
+    return back + up * true
+
+
+def train_slice(model: np.ndarray, squares: np.ndarray, known: Symbols, symbols: np.ndarray, offsets: np.ndarray,
+                group_noise: np.ndarray, rng: np.random.Generator, rate: float = 0.05) -> None:
+    """Noise-contrastive steps over all tokens of some texts, in place; equal (context, token) triples count as one.
+
+    A step takes about as many triples as the model has columns, so that updating all columns costs little a token.
+    """
+    batch = min(max(model.shape[1], 1024), 32_768)
+    d, size, first_group = DIMENSIONS, known.group_size, known.end + 1
+    one, two = contexts(symbols, offsets, known.end)
+    triples, counts = np.unique((two * first_group + one) * first_group + symbols, return_counts=True)
     order = rng.permutation(len(triples))
-    log_noise = np.log(NOISE * noise).astype(np.float32)
-    d = DIMENSIONS
-    for part in np.array_split(order, max(1, len(order) // batch)):
-        context, target = np.divmod(triples[part], CLASSES)
-        two, one = np.divmod(context, CLASSES)
-        w = weight[part].astype(np.float32)
+    log_noise = np.log(GROUP_NOISE * group_noise).astype(np.float32)
+    for part in np.array_split(order, -(-len(order) // batch)):
+        context, target = np.divmod(triples[part], first_group)
+        two, one = np.divmod(context, first_group)
+        weight = counts[part].astype(np.float32)
         r = model[:d, one] + model[d: 2 * d, two]
-        drawn = rng.choice(CLASSES, NOISE, p=noise)
-        true = (r * model[2 * d: 3 * d, target]).sum(0) + model[-1, target] - log_noise[target]
-        false = model[2 * d: 3 * d, drawn].T @ r + (model[-1, drawn] - log_noise[drawn])[:, None]
-        up = w * (1 / (1 + np.exp(-np.clip(true, -30, 30))) - 1)
-        down = w / (1 + np.exp(-np.clip(false, -30, 30)))
-        back = up * model[2 * d: 3 * d, target] + model[2 * d: 3 * d, drawn] @ down
         slope = np.zeros_like(model)
+        groups = known.group(target)
+        drawn = rng.choice(known.groups, (GROUP_NOISE, 1), p=group_noise)
+        back = _noise_step(model, slope, r, weight, first_group + groups, first_group + drawn, log_noise[groups], log_noise[drawn])
+        words = np.flatnonzero(target < known.own)
+        if len(words) and size > 1:
+            first = groups[words] * size
+            members = np.minimum(size, known.own - first)
+            drawn = first + (rng.random((WORD_NOISE, len(words))) * members).astype(np.int64)
+            log_each = np.log(WORD_NOISE / members).astype(np.float32)
+            back[:, words] += _noise_step(model, slope, r[:, words], weight[words], target[words], drawn, log_each, log_each)
         for i in range(d):
-            slope[i] = np.bincount(one, back[i], CLASSES)
-            slope[d + i] = np.bincount(two, back[i], CLASSES)
-            slope[2 * d + i] = np.bincount(target, up * r[i], CLASSES)
-        slope[-1] = np.bincount(target, up, CLASSES)
-        np.add.at(slope[2 * d: 3 * d].T, drawn, down @ r.T)
-        np.add.at(slope[-1], drawn, down.sum(1))
-        slope /= w.sum()
+            slope[i] = np.bincount(one, back[i], model.shape[1])
+            slope[d + i] = np.bincount(two, back[i], model.shape[1])
         squares += slope * slope
-        model -= rate * slope / (np.sqrt(squares) + 1e-6)
+        model -= rate * slope / np.sqrt(squares)
 
 
-def train(docs: DataFrame, own: np.ndarray, class_counts: np.ndarray, text_col: str = "text", rounds: int = ROUNDS) -> np.ndarray:
+def train(docs: DataFrame, known: Symbols, counts: np.ndarray, text_col: str = "text", rounds: int = ROUNDS) -> np.ndarray:
     """Train on all texts: every round, each task goes on from the shared model and the results are averaged."""
-    noise = (class_counts + 1) / (class_counts + 1).sum()
-    model = initial_model(class_counts)
+    model = initial_model(known, counts)
+    noise = np.exp(model[-1, known.end + 1:].astype(np.float64))
+    noise /= noise.sum()
     texts = docs.select(F.col(text_col).alias("text"))
+    names = [f"p{i}" for i in range(len(model))]
     for number in range(rounds):
-        shared = docs.sparkSession.sparkContext.broadcast(model)
+        shared = docs.sparkSession.sparkContext.broadcast((model, known, noise))
 
         def run(batches: Iterator[pa.RecordBatch], shared=shared, number=number) -> Iterator[pa.RecordBatch]:
-            own_model, squares = shared.value.copy(), np.full_like(shared.value, 1e-4)
-            rng, tokens = np.random.default_rng(number), 0
+            start, known, noise = shared.value
+            own_model, squares, seen = start.copy(), np.ones_like(start), np.zeros(start.shape[1])
+            rng = np.random.default_rng(number)
             for batch in batches:
                 for part in slices(batch, "text"):
                     hashes, offsets = token_hashes(part.column("text"))
-                    train_slice(own_model, squares, classes_of(hashes, own), offsets, noise, rng)
-                    tokens += len(hashes)
-            if tokens:
-                yield pa.RecordBatch.from_arrays([pa.array([tokens], pa.int64()), pa.array([own_model.ravel().tolist()])],
-                                                 names=["tokens", "model"])
-
-        trained = texts.mapInArrow(run, "tokens bigint, model array<double>")
-        mean = (trained.select("tokens", F.posexplode("model").alias("at", "value")).groupBy("at")
-                .agg((F.sum(F.col("tokens") * F.col("value")) / F.sum("tokens")).alias("value")).orderBy("at").toPandas())
-        if len(mean):
-            model = mean["value"].to_numpy(np.float32).reshape(model.shape)
+                    symbols = known.number(hashes)
+                    train_slice(own_model, squares, known, symbols, offsets, noise, rng)
+                    seen += np.bincount(np.append(symbols, known.end + 1 + known.group(symbols)), minlength=len(seen))
+            at = np.flatnonzero(seen)
+            for some in np.array_split(at, -(-len(at) // 10_000)) if len(at) else []:
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in (some, seen[some], *own_model[:, some])],
+                                                 names=["at", "seen", *names])
+
+        trained = texts.mapInArrow(run, "at bigint, seen double, " + ", ".join(f"{p} float" for p in names))
+        mean = trained.groupBy("at").agg(*[(F.sum(F.col("seen") * F.col(p)) / F.sum("seen")).cast("float").alias(p)
+                                           for p in names]).toArrow()
+        model = model.copy()
+        model[:, mean["at"].to_numpy()] = np.array([mean[p].to_numpy() for p in names], np.float32)
     return model
 
 
-def log_probabilities(model: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Class scores by the token one back and two back, and the log normaliser of every pair of contexts."""
-    d = DIMENSIONS
-    one = model[:d].T @ model[2 * d: 3 * d] + model[-1]
-    two = model[d: 2 * d].T @ model[2 * d: 3 * d]
-    # exp(one + two) summed over classes, for all pairs at once, as one matrix product.
-    tops = one.max(1), two.max(1)
-    total = np.exp(one - tops[0][:, None]).astype(np.float64) @ np.exp(two - tops[1][:, None]).astype(np.float64).T
-    return one, two, (np.log(total) + tops[0][:, None] + tops[1]).astype(np.float32)
+def _log_shares(context: np.ndarray, out: np.ndarray, bias: np.ndarray, target: np.ndarray, rows: int = 1024) -> np.ndarray:
+    """Log-probability of each context's target among all columns of `out`, a thousand contexts at a time."""
+    found = np.empty(len(target))
+    for start in range(0, len(target), rows):
+        scores = context[start: start + rows] @ out
+        scores += bias
+        np.clip(scores, -60, 60, out=scores)
+        chosen = scores[np.arange(len(scores)), target[start: start + rows]]
+        found[start: start + rows] = chosen - np.log(np.exp(scores, out=scores).sum(1))
+    return found
+
+
+def log_probabilities(model: np.ndarray, known: Symbols, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Natural log-probability of each token's symbol after the two tokens before it."""
+    d, first_group = DIMENSIONS, known.end + 1
+    one, two = contexts(symbols, offsets, known.end)
+    context = np.ascontiguousarray((model[:d, one] + model[d: 2 * d, two]).T)
+    out, bias, groups = model[2 * d: 3 * d], model[-1], known.group(symbols)
+    result = _log_shares(context, out[:, first_group:], bias[first_group:], groups)
+    order = np.argsort(groups, kind="stable")
+    ends = np.searchsorted(groups[order], np.arange(known.word_groups + 1))
+    for group in np.flatnonzero(np.diff(ends)):
+        tokens = order[ends[group]: ends[group + 1]]
+        first = group * known.group_size
+        members = slice(first, min(first + known.group_size, known.own))
+        result[tokens] += _log_shares(context[tokens], out[:, members], bias[members], symbols[tokens] - first)
+    return result
+
+
+def frequent_words(counts: DataFrame, most: int = HEAD_WORDS) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes and counts of at most `most` words, by falling count: all words from some count on.
+
+    A histogram of the counts gives that count, so only the words returned reach the driver.
+    """
+    level = F.floor(F.log2("n") * 16)
+    steps = counts.groupBy(level.alias("level")).count().orderBy(F.desc("level")).collect()
+    fitting = np.flatnonzero(np.cumsum([r["count"] for r in steps]) <= most)
+    if not len(fitting):
+        return np.zeros(0, np.uint64), np.zeros(0)
+    top = counts.where(level >= steps[fitting[-1]]["level"]).toArrow()
+    words, times = top["word"].to_numpy().astype(np.uint64), top["n"].to_numpy().astype(np.float64)
+    order = np.lexsort((words, -times))
+    return words[order], times[order]
 
 
 def score_texts(docs: DataFrame, training: Column, text_col: str = "text", keep: list[str] | None = None) -> DataFrame:
@@ -188,40 +288,39 @@ def score_texts(docs: DataFrame, training: Column, text_col: str = "text", keep:
     """
     learned = docs.where(training)
     counts = written(count_words(learned, text_col), "word-counts")
-    ending = F.when(F.col("word") == int(_END_HASH), END).otherwise(F.col("word").bitwiseAND(ENDINGS - 1))
-    by_class = counts.groupBy(ending.alias("ending")).agg(F.sum("n").alias("n"), F.count("*").alias("words")).collect()
-    head = counts.orderBy(F.desc("n"), "word").limit(HEAD_WORDS).toPandas()
-    ranked = head[head["word"] != int(_END_HASH)]
-    head = head.sort_values("word")
-    words, times = head["word"].to_numpy().astype(np.uint64), head["n"].to_numpy(np.float64)
-    top = ranked.iloc[:OWN_CLASS].sort_values("word")
-    own, own_times = top["word"].to_numpy().astype(np.uint64), top["n"].to_numpy(np.float64)
-
-    class_counts, class_words = np.zeros(CLASSES), np.zeros(CLASSES)
-    for r in by_class:
-        class_counts[r.ending], class_words[r.ending] = r.n, r.words
-    total, distinct = class_counts.sum(), class_words.sum()
-    np.subtract.at(class_counts, (own % np.uint64(ENDINGS)).astype(int), own_times)
-    np.subtract.at(class_words, (own % np.uint64(ENDINGS)).astype(int), 1)
-    class_counts[ENDINGS: ENDINGS + len(own)] = own_times
-    tables = log_probabilities(train(learned, own, class_counts, text_col))
-    within = np.log10(class_counts + class_words + 1)
-    shared = docs.sparkSession.sparkContext.broadcast((words, np.log10(times + 1), own, within, tables))
+    is_end = F.col("word") == int(_END_HASH)
+    ending = F.when(is_end, ENDINGS).otherwise(F.col("word").bitwiseAND(ENDINGS - 1))
+    by_ending = counts.groupBy(ending.alias("ending")).agg(F.sum("n").alias("n"), F.count("*").alias("words")).collect()
+    words, times = frequent_words(counts)
+    own = (times >= OWN_COUNT) & (words != _END_HASH)
+    known = Symbols.of(words[own])
+
+    shared_n, shared_words = np.zeros(ENDINGS + 1), np.zeros(ENDINGS + 1)
+    for r in by_ending:
+        shared_n[r.ending], shared_words[r.ending] = r.n, r.words
+    total, distinct = shared_n.sum(), shared_words.sum()
+    endings = (words[own] % np.uint64(ENDINGS)).astype(int)
+    shared_n -= np.bincount(endings, times[own], ENDINGS + 1)
+    shared_words -= np.bincount(endings, minlength=ENDINGS + 1)
+    model = train(learned, known, np.append(times[own], shared_n), text_col)
+    within = np.log10(shared_n + shared_words + 1)
+    by_hash = np.argsort(words)
+    shared = docs.sparkSession.sparkContext.broadcast((words[by_hash], np.log10(times[by_hash] + 1), known, within, model))
 
     def score(texts: pa.Array) -> list:
-        words, log_times, own, within, (one_back, two_back, normal) = shared.value
+        words, log_times, known, within, model = shared.value
         tokens, offsets = token_hashes(texts)
-        classes = classes_of(tokens, own)
-        one, two = contexts(classes, offsets)
-        neural = (one_back[one, classes] + two_back[two, classes] - normal[one, two]).astype(np.float64) / np.log(10)
+        symbols = known.number(tokens)
+        neural = log_probabilities(model, known, symbols, offsets) / np.log(10)
         at = _find(words, tokens)
         seen = at >= 0
         log_count = np.where(seen, log_times[at] if len(words) else 0.0, 0.0)
-        in_class = np.where(classes < ENDINGS, log_count - within[classes], 0.0)
+        by_count = (symbols >= known.own) & (symbols < known.end)
+        in_group = np.where(by_count, log_count - within[np.where(by_count, symbols - known.own, 0)], 0.0)
         sums = lambda x: np.add.reduceat(x, offsets[:-1])
         rare = np.flatnonzero(~seen)
         ends = np.searchsorted(rare, offsets).astype(np.int32)
-        return [np.diff(offsets), sums(seen.astype(np.int64)), sums(log_count), sums(neural + in_class),
+        return [np.diff(offsets), sums(seen.astype(np.int64)), sums(log_count), sums(neural + in_group),
                 pa.ListArray.from_arrays(ends, pa.array(tokens[rare].view(np.int64)))]
 
     new = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
