@@ -26,6 +26,7 @@ from threadscope.operators import reports as rp
 from threadscope.operators import search as se
 from threadscope.operators import tfidf
 from threadscope.operators import vectors as vo
+from threadscope.operators import word_search
 from threadscope.sources import listing, store
 from threadscope.sources.tables import Tables
 
@@ -260,6 +261,12 @@ def search_posts(spark: SparkSession, base: str, stop_words: Sequence[str] | Non
     return se.nearest_posts(t.topic_queries, t.model_terms, t.post_vectors, t.posts, DEFAULT_VERSION, 5, stop_words)
 
 
+def keyword_search(spark: SparkSession, base: str, stop_words: Sequence[str] | None = None) -> DataFrame:
+    """The five posts that match each search's words best, known to the topic model or not."""
+    t = Tables(spark, base)
+    return word_search.matching_posts(t.topic_queries, t.posts, 5, stop_words=stop_words)
+
+
 def query_topic_counts(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     return se.query_topic_counts(spark, t.topic_queries, t.model_terms, t.post_vectors, t.posts, DEFAULT_VERSION, 8)
