@@ -8,7 +8,7 @@ ending, and the counts give a word's share of such a group. All parts are normal
 log-probability.
 
 Training passes over every training text: each task trains a copy of the model on its own texts, and each vector
-becomes the mean of its copies, weighted by the word's occurrences, a few times over. Scoring looks up frequent words in
+becomes the mean of its copies, weighted by the word's occurrences. Scoring looks up frequent words in
 a table of bounded size; all other words meet their counts in a join, so no text's words and no vocabulary pass
 through one place.
 
@@ -35,11 +35,11 @@ ENDING_BITS = 7
 ENDINGS = 1 << ENDING_BITS
 DIMENSIONS = 12
 GROUP_NOISE, WORD_NOISE = 16, 4
-ROUNDS = 2
+ROUNDS = 1
 
 # Frequent words whose counts (and vectors, from OWN_COUNT occurrences on) every task holds; all others are joined.
 HEAD_WORDS = 1 << 17
-OWN_COUNT = 20
+OWN_COUNT = 200
 
 _END_HASH = np.uint64(1 << 62)
 
@@ -235,32 +235,53 @@ def train(docs: DataFrame, known: Symbols, counts: np.ndarray, text_col: str = "
     return model
 
 
+def _scores(context: np.ndarray, out: np.ndarray, bias: np.ndarray | float = 0.0) -> np.ndarray:
+    """Scores of all columns of `out`, within limits that keep sums of their exponentials finite."""
+    scores = context @ out
+    scores += bias
+    return np.clip(scores, -40, 40, out=scores)
+
+
 def _log_shares(context: np.ndarray, out: np.ndarray, bias: np.ndarray, target: np.ndarray, rows: int = 1024) -> np.ndarray:
     """Log-probability of each context's target among all columns of `out`, a thousand contexts at a time."""
     found = np.empty(len(target))
     for start in range(0, len(target), rows):
-        scores = context[start: start + rows] @ out
-        scores += bias
-        np.clip(scores, -60, 60, out=scores)
+        scores = _scores(context[start: start + rows], out, bias)
         chosen = scores[np.arange(len(scores)), target[start: start + rows]]
         found[start: start + rows] = chosen - np.log(np.exp(scores, out=scores).sum(1))
     return found
 
 
+def _log_groups(model: np.ndarray, one: np.ndarray, two: np.ndarray, first_group: int, target: np.ndarray, rows: int = 1024) -> np.ndarray:
+    """Log-probability of each token's group. Exponentials are taken once per different symbol before a token."""
+    d = DIMENSIONS
+    out, bias = model[2 * d: 3 * d, first_group:], model[-1, first_group:]
+    (ones, at_one), (twos, at_two) = np.unique(one, return_inverse=True), np.unique(two, return_inverse=True)
+    by_one = np.exp(_scores(model[:d, ones].T, out, bias))
+    by_two = np.exp(_scores(model[d: 2 * d, twos].T, out))
+    found = np.empty(len(target))
+    for start in range(0, len(target), rows):
+        part = slice(start, start + rows)
+        both = by_one[at_one[part]]
+        both *= by_two[at_two[part]]
+        found[part] = np.log(both[np.arange(len(both)), target[part]] / both.sum(1))
+    return found
+
+
 def log_probabilities(model: np.ndarray, known: Symbols, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Natural log-probability of each token's symbol after the two tokens before it."""
-    d, first_group = DIMENSIONS, known.end + 1
+    d = DIMENSIONS
     one, two = contexts(symbols, offsets, known.end)
+    groups = known.group(symbols)
+    result = _log_groups(model, one, two, known.end + 1, groups)
     context = np.ascontiguousarray((model[:d, one] + model[d: 2 * d, two]).T)
-    out, bias, groups = model[2 * d: 3 * d], model[-1], known.group(symbols)
-    result = _log_shares(context, out[:, first_group:], bias[first_group:], groups)
     order = np.argsort(groups, kind="stable")
     ends = np.searchsorted(groups[order], np.arange(known.word_groups + 1))
     for group in np.flatnonzero(np.diff(ends)):
         tokens = order[ends[group]: ends[group + 1]]
         first = group * known.group_size
         members = slice(first, min(first + known.group_size, known.own))
-        result[tokens] += _log_shares(context[tokens], out[:, members], bias[members], symbols[tokens] - first)
+        result[tokens] += _log_shares(context[tokens], model[2 * d: 3 * d, members], model[-1, members], symbols[tokens] - first)
     return result
 
 
