@@ -62,6 +62,12 @@ def fit_vocabulary(counts: DataFrame, n_docs: int, min_df: int = 1, max_df: floa
     """
     stats = counts.groupBy("term").agg(F.sum("count").cast("long").alias("cf"),
                                         F.count(F.lit(1)).alias("df"))
+    return Vocabulary(select_terms(stats, n_docs, min_df, max_df, max_features), n_docs)
+
+
+def select_terms(stats: DataFrame, n_docs: int, min_df: int = 1, max_df: float | None = None,
+                 max_features: int | None = None) -> DataFrame:
+    """The vocabulary that `fit_vocabulary` keeps, from each term's frequencies (term, cf, df)."""
     cond = F.col("df") >= F.lit(min_df)
     if max_df is not None:
         cond = cond & (F.col("df") <= F.lit(float(max_df) * n_docs))
@@ -74,9 +80,8 @@ def fit_vocabulary(counts: DataFrame, n_docs: int, min_df: int = 1, max_df: floa
         numbered = kept.withColumn("term_idx", F.row_number().over(Window.orderBy("term")))
     else:
         numbered = global_row_number(kept, [F.col("term")], out="term_idx")
-    vocab = numbered.select("term", (F.col("term_idx") - 1).cast("int").alias("term_idx"), "cf", "df",
-                            idf.alias("idf"))
-    return Vocabulary(vocab, n_docs)
+    return numbered.select("term", (F.col("term_idx") - 1).cast("int").alias("term_idx"), "cf", "df",
+                           idf.alias("idf"))
 
 
 def corpus_vocabulary(docs: DataFrame, min_df: int = 5, max_df: float | None = 0.7,

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from threadscope.functions import text as tx
 from threadscope.functions import vectors as vx
 from threadscope.operators import clusters as cl
+from threadscope.operators import continuity, cooccurrence
 from threadscope.operators import keywords as kw
 from threadscope.operators import merge as mg
 from threadscope.operators import models as md
@@ -164,6 +165,36 @@ def kmeans_fixed_start(spark: SparkSession, base: str) -> DataFrame:
     return md.lloyd_fixed_start(pts, 8, 10)
 
 
+def keep_topic_ids_job(spark: SparkSession, posts: DataFrame, vectors: DataFrame, root: str, version: str = DEFAULT_VERSION,
+                       k: int = 8, iterations: int = 10) -> DataFrame:
+    """Cluster a version's vectors anew, and number the clusters after the old topics they share most posts with.
+
+    Writes the post store with the new labels; a post with vectors in several clusters takes the lowest of their ids.
+    Returns (new_cluster, topic_id, size, kept): the posts in each cluster and how many of them keep their label.
+    """
+    found = md.lloyd_fixed_start(version_points(vectors, posts, version), k, iterations)
+    sizes, shared = continuity.overlaps(found, posts, k)
+    ids = continuity.best_numbering(shared)
+    labels = found.groupBy(F.col("post_row_id").alias("id")).agg(
+        F.min(F.element_at(F.array(*[F.lit(i) for i in ids]), F.col("cluster_id") + 1)).alias("cluster_id"))
+    store.write_snapshot(mg.update_cluster_ids(posts, small_side(labels, LABEL_ROW_BYTES)), f"{root}/posts", f"{version}-k{k}")
+    return spark.createDataFrame([(c, t, sizes[c], shared[c][t]) for c, t in enumerate(ids)],
+                                 "new_cluster int, topic_id int, size bigint, kept bigint")
+
+
+def keep_topic_ids(spark: SparkSession, base: str) -> DataFrame:
+    """Recluster the stored vectors and keep topic ids stable, so that trends and keywords stay comparable."""
+    t = Tables(spark, base)
+    return keep_topic_ids_job(spark, t.posts, t.post_vectors, store.work_root(spark, "keep_topic_ids"))
+
+
+def term_vectors(spark: SparkSession, base: str) -> DataFrame:
+    """Word vectors of the default vocabulary, learned from the words near each other in all eligible posts."""
+    docs = po.eligible_posts(Tables(spark, base).posts)
+    vocabulary, _ = tfidf.corpus_vocabulary(docs)
+    return cooccurrence.term_vectors(docs, vocabulary.terms)
+
+
 def cluster_balance(spark: SparkSession, pts: DataFrame, ks=(8, 10, 12)) -> DataFrame:
     """Per k: smallest and largest cluster (empty ones count 0), empty clusters and their ratio."""
     pts = store.cut_lineage(pts)
