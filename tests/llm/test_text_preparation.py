@@ -253,6 +253,27 @@ def test_common_licences_are_told_apart(spark):
     assert own.first().matches[0].license == "Own"
 
 
+def test_short_licence_statements():
+    recogniser = licenses.Recogniser()
+    statements = {
+        "SPDX-License-Identifier: MIT": "MIT",
+        "// SPDX-License-Identifier: Apache-2.0\nimport os\nrun(): pass": "Apache-2.0",
+        "/* SPDX-License-Identifier: GPL-2.0-or-later */": "GPL-2.0-or-later",
+        "# Things\n\n## License\nMIT License\nCopyright 2020": "MIT",
+        "Distributed under the MIT License.": "MIT",
+        "This project is licensed under the MIT license - see the [LICENSE](LICENSE) file for details.": "MIT",
+        "Hello. This project is licensed under the MIT license - see the LICENSE file for details. Bye.": "MIT",
+        "Released under the Apache License 2.0.": "Apache-2.0",
+        "Licensed under CC BY 3.0.": "CC-BY-3.0",
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.": "CC-BY-SA-4.0",
+        "MIT License\n\nCopyright (c) 2020 Example\n\n" + "\n\n".join(licenses.SENTENCES[s][0] for s in ("mit-grant", "mit-condition")): "MIT",
+        " *\n" .join(f" * {w}" + " " * 80 for w in licenses.SENTENCES["isc-grant"][0].split()): "ISC",
+    }
+    assert {t: [m["license"] for m in recogniser.licences(t)] for t in statements} == {t: [x] for t, x in statements.items()}
+    for text in ("SPDX-License-Identifier: Example-1.0\n\nMIT", "She studied at MIT.", "See the MIT licence office.", "The license is here.", "MIT"):
+        assert recogniser.licences(text) == []
+
+
 def test_pipeline_keeps_columns(spark, docs, tmp_path):
     docs.write.parquet(str(tmp_path / "documents.parquet"))
     spark.createDataFrame([(1, "not in any text")], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))

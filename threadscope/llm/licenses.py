@@ -5,7 +5,9 @@ digits, single spaces) and mapped to identifiers, and the sequence of identifier
 licence's rule: an ordered list of sentences. A rule matches where its sentences follow each other in the text,
 with nothing but unknown sentences between them. The longest rule at a place wins, so a full licence text is
 reported once and not as its parts. Both tables are parameters. A known sentence ends at the first of `.!?;:` that a
-space follows, and "..." in it stands for any words, such as a holder's name.
+space follows, and "..." in it stands for any words, such as a holder's name. Short statements count too: one-line
+notices ("Released under the MIT License."), with or without a pointer to the licence file, titles on a line of their
+own, and SPDX tags.
 
 Null and empty texts state no licence. Licences named more than once are listed once per place in
 `matches`. Computed columns take the place of input columns of the same name.
@@ -23,7 +25,6 @@ from threadscope.llm.texts import map_texts
 
 # Licence sentences by identifier.
 SENTENCES = {
-    "mit-notice": ["Released under the MIT License.", "Licensed under the MIT License.", "This project is licensed under the MIT License."],
     "mit-grant": ["Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
                   "documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation "
                   "the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to "
@@ -82,13 +83,12 @@ SENTENCES = {
                   "specific prior written permission.",
                   "The name of ... may not be used to endorse or promote products derived from this software without specific prior "
                   "written permission."],
-    "cc-by-nc-4": ["Licensed under CC BY-NC 4.0.", "This work is licensed under CC BY-NC 4.0."],
-    "cc-by-4": ["Licensed under CC BY 4.0.", "This work is licensed under CC BY 4.0."],
-    "cc-by-sa-4": ["Licensed under CC BY-SA 4.0.", "This work is licensed under CC BY-SA 4.0."],
 }
 
-# Names by which a notice calls a licence.
+# Names by which notices and titles call a licence.
 NAMES = {
+    "MIT": ["MIT License", "MIT License (MIT)", "MIT"],
+    "Apache-2.0": ["Apache License 2.0", "Apache License, Version 2.0", "Apache 2.0 License", "Apache Software License 2.0", "Apache 2.0"],
     "GPL-2.0-only": ["GNU General Public License, version 2", "GNU General Public License v2.0", "GPLv2"],
     "GPL-3.0-only": ["GNU General Public License, version 3", "GNU General Public License v3.0", "GPLv3"],
     "LGPL-2.1-only": ["GNU Lesser General Public License, version 2.1", "GNU Lesser General Public License v2.1", "LGPLv2.1"],
@@ -101,13 +101,18 @@ NAMES = {
     "CC0-1.0": ["CC0 1.0", "CC0 1.0 Universal"],
     "Unlicense": ["Unlicense"],
 }
-SENTENCES |= {f"notice {licence}": [f"{start} under {the}{name}." for name in names for the in ("", "the ") for start in (
-    "Licensed", "Released", "Distributed", "This work is licensed", "This project is licensed", "This software is licensed")]
-    for licence, names in NAMES.items()}
+# The Creative Commons licences: terms by their short form.
+_TERMS = {"BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-NC": "Attribution-NonCommercial", "BY-ND": "Attribution-NoDerivatives",
+          "BY-NC-SA": "Attribution-NonCommercial-ShareAlike", "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}
+NAMES |= {f"CC-{short}-{version}": [f"{name}{more}" for name in (f"CC {short} {version}", f"CC-{short}-{version}", f"Creative Commons {terms} {version}")
+                                    for more in ("", " License", " International License", " Unported License")]
+          for short, terms in _TERMS.items() for version in ("2.0", "2.5", "3.0", "4.0")}
+
+_THINGS = ["", *(f"This {thing} is " for thing in ("work", "project", "software", "code", "library", "package", "program", "file"))]
+_NOTICES = [f"{thing}{verb} under {the}" for thing in _THINGS for verb in ("licensed", "released", "distributed", "available") for the in ("", "the ", "a ")]
 
 # Ordered sentences that state a licence.
 RULES = [
-    ("MIT", ["mit-notice"]),
     ("MIT", ["mit-grant", "mit-condition"]),
     ("Apache-2.0", ["apache-2-notice"]),
     ("Apache-2.0", ["apache-2-notice", "apache-2-use"]),
@@ -125,10 +130,6 @@ RULES = [
     ("Unlicense", ["unlicense-grant", "unlicense-terms"]),
     ("CC0-1.0", ["cc0-dedication"]),
     ("CC0-1.0", ["cc0-title"]),
-    ("CC-BY-NC-4.0", ["cc-by-nc-4"]),
-    ("CC-BY-4.0", ["cc-by-4"]),
-    ("CC-BY-SA-4.0", ["cc-by-sa-4"]),
-    *((licence, [f"notice {licence}"]) for licence in NAMES),
 ]
 
 # The GNU licences: a file's grant, with or without the sentences around it, and the licence's own text, which quotes it.
@@ -145,29 +146,60 @@ for _licence, _title, _free, _terms in [
     RULES.append((f"{_licence}-only", [_title]))
 RULES += [("GPL-2.0-only", [*before, "gpl-2-only-terms", *after]) for before in ([], ["free-program"]) for after in ([], ["gpl-warranty"])]
 
-_SENTENCE = re.compile(r"\S(?:[^.!?;:\n]|[.!?;:](?!\s|$)|\n(?!\s*\n))*+[.!?;:]?")
+# A tag's colon does not end its sentence.
+_SENTENCE = re.compile(r"\S(?:[^.!?;:\n]|[.!?;:](?!\s|$)|(?<=License-Identifier):|\n(?!\s*\n))*+[.!?;:]?")
 _LINE = re.compile(r"\S[^\n]*")
 _WORD = re.compile(r"[^\W_]+")
+# Where a notice ends by pointing to the licence's text.
+_POINTER = re.compile(r" see (?:the )?(?:[^ ]+ ){1,12}for (?:more |further |full |the )*(?:details|information|terms|text)$")
 
 
 def normalise(sentence: str) -> str:
     return " ".join(_WORD.findall(sentence.lower()))
 
 
+def _add_short_statements() -> None:
+    """Notices, titles and tags of every named licence; a title goes before any other statement of its licence."""
+    known = {normalise(s) for variants in SENTENCES.values() for s in variants}
+
+    def add(name: str, variants: list[str]) -> bool:
+        new = list({normalise(v): v for v in variants if normalise(v) not in known}.values())
+        known.update(map(normalise, new))
+        if new:
+            SENTENCES[name] = new
+        return bool(new)
+
+    stated = sorted({licence for licence, _ in RULES} | set(NAMES))
+    for licence in stated:
+        if add(f"tag {licence}", [f"SPDX-License-Identifier: {licence}"]):
+            RULES.append((licence, [f"tag {licence}"]))
+    for licence, names in NAMES.items():
+        if add(f"notice {licence}", [f"{notice}{name}." for notice in _NOTICES for name in names]):
+            RULES.append((licence, [f"notice {licence}"]))
+    for licence, names in NAMES.items():
+        if add(f"title {licence}", [f"{the}{name}" for name in names if "License" in name for the in ("", "The ")]):
+            RULES.extend([(licence, [f"title {licence}", *steps]) for other, steps in RULES if other == licence])
+            RULES.append((licence, [f"title {licence}"]))
+
+
+_add_short_statements()
+
+
 class Recogniser:
     """Known sentences and rules, ready for matching."""
 
     def __init__(self, sentences: dict[str, list[str]] = SENTENCES, rules: list[tuple[str, list[str]]] = RULES):
         self.ids = {normalise(s): i for i, variants in sentences.items() for s in variants if "..." not in s}
         self.open = [(*map(normalise, s.split("...", 1)), i) for i, variants in sentences.items() for s in variants if "..." in s]
-        self.longest = 2 * max((len(s) for variants in sentences.values() for s in variants), default=0) + 100
-        self.rules = sorted(rules, key=lambda r: -len(r[1]))
+        self.rules: dict[str, list[tuple[str, list[str]]]] = {}
+        for rule in sorted(rules, key=lambda r: -len(r[1])):
+            self.rules.setdefault(rule[1][0], []).append(rule)
 
     def known(self, sentence: str) -> str | None:
         """The sentence's identifier."""
-        if len(sentence) > self.longest:
-            return None
         words = normalise(sentence)
+        if " see " in words:
+            words = _POINTER.sub("", words)
         return self.ids.get(words) or next((i for head, tail, i in self.open if words.startswith(head) and tail in words[len(head):]), None)
 
     def sentences(self, text: str) -> list[tuple[int, int, str]]:
@@ -188,7 +220,7 @@ class Recogniser:
         """License, start and end of every rule match, from left to right."""
         found, matches, i = self.sentences(text), [], 0
         while i < len(found):
-            for licence, steps in self.rules:
+            for licence, steps in self.rules.get(found[i][2], []):
                 if [s for _, _, s in found[i: i + len(steps)]] == steps:
                     matches.append({"license": licence, "start": found[i][0], "end": found[i + len(steps) - 1][1]})
                     i += len(steps) - 1
