@@ -37,6 +37,9 @@ DIMENSIONS = 12
 GROUP_NOISE, WORD_NOISE = 16, 4
 ROUNDS = 1
 
+# Partitions that one copy of the model trains on at most, once every core has a copy.
+COPY_PARTITIONS = 8
+
 # Frequent words whose counts (and vectors, from OWN_COUNT occurrences on) every task holds; all others are joined.
 HEAD_WORDS = 1 << 17
 OWN_COUNT = 200
@@ -208,6 +211,8 @@ def train(docs: DataFrame, known: Symbols, counts: np.ndarray, text_col: str = "
     noise = np.exp(model[-1, known.end + 1:].astype(np.float64))
     noise /= noise.sum()
     texts = docs.select(F.col(text_col).alias("text"))
+    # More copies than cores would only add vectors to exchange; the other bound keeps tasks short enough to repeat.
+    texts = texts.coalesce(max(docs.sparkSession.sparkContext.defaultParallelism, texts.rdd.getNumPartitions() // COPY_PARTITIONS))
     names = [f"p{i}" for i in range(len(model))]
     for number in range(rounds):
         shared = docs.sparkSession.sparkContext.broadcast((model, known, noise))
