@@ -244,7 +244,11 @@ def _scores(context: np.ndarray, out: np.ndarray, bias: np.ndarray | float = 0.0
     """Scores of all columns of `out`, within limits that keep sums of their exponentials finite."""
     scores = context @ out
     scores += bias
-    return np.clip(scores, -40, 40, out=scores)
+    if not scores.size:
+        return scores
+    # No score is larger than the product of the longest vectors and the largest bias together.
+    most = math.sqrt((context * context).sum(1).max() * (out * out).sum(0).max()) + np.abs(bias).max()
+    return scores if most < 40 else np.clip(scores, -40, 40, out=scores)
 
 
 def _log_shares(context: np.ndarray, out: np.ndarray, bias: np.ndarray, target: np.ndarray, rows: int = 1024) -> np.ndarray:
@@ -258,19 +262,22 @@ def _log_shares(context: np.ndarray, out: np.ndarray, bias: np.ndarray, target:
 
 
 def _log_groups(model: np.ndarray, one: np.ndarray, two: np.ndarray, first_group: int, target: np.ndarray, rows: int = 1024) -> np.ndarray:
-    """Log-probability of each token's group. Exponentials are taken once per different symbol before a token."""
+    """Log-probability of each token's group.
+
+    Exponentials are taken once per different symbol before a token, and sums once per different pair of symbols.
+    """
     d = DIMENSIONS
     out, bias = model[2 * d: 3 * d, first_group:], model[-1, first_group:]
     (ones, at_one), (twos, at_two) = np.unique(one, return_inverse=True), np.unique(two, return_inverse=True)
     by_one = np.exp(_scores(model[:d, ones].T, out, bias))
     by_two = np.exp(_scores(model[d: 2 * d, twos].T, out))
-    found = np.empty(len(target))
-    for start in range(0, len(target), rows):
+    pairs, at_pair = np.unique(at_one * len(twos) + at_two, return_inverse=True)
+    first, second = np.divmod(pairs, len(twos))
+    sums = np.empty(len(pairs), np.float32)
+    for start in range(0, len(pairs), rows):
         part = slice(start, start + rows)
-        both = by_one[at_one[part]]
-        both *= by_two[at_two[part]]
-        found[part] = np.log(both[np.arange(len(both)), target[part]] / both.sum(1))
-    return found
+        sums[part] = np.einsum("ij,ij->i", by_one[first[part]], by_two[second[part]])
+    return np.log(by_one[at_one, target] * by_two[at_two, target] / sums[at_pair])
 
 
 def log_probabilities(model: np.ndarray, known: Symbols, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
