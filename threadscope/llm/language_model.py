@@ -212,7 +212,10 @@ def train(docs: DataFrame, known: Symbols, counts: np.ndarray, text_col: str = "
     noise /= noise.sum()
     texts = docs.select(F.col(text_col).alias("text"))
     # More copies than cores would only add vectors to exchange; the other bound keeps tasks short enough to repeat.
-    texts = texts.coalesce(max(docs.sparkSession.sparkContext.defaultParallelism, texts.rdd.getNumPartitions() // COPY_PARTITIONS))
+    partitions = texts.rdd.getNumPartitions()
+    copies = max(docs.sparkSession.sparkContext.defaultParallelism, partitions // COPY_PARTITIONS)
+    if copies < partitions:
+        texts = texts.coalesce(copies)
     names = [f"p{i}" for i in range(len(model))]
     for number in range(rounds):
         shared = docs.sparkSession.sparkContext.broadcast((model, known, noise))
