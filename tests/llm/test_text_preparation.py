@@ -176,6 +176,16 @@ def test_toxicity_held_out(spark, docs, nothing):
     assert toxicity.score_toxicity(nothing, labels).count() == 0
 
 
+def test_toxicity_learns_from_every_label(spark):
+    """Made-up texts: each toxic word stands in few of the many labelled documents, and all of them become known."""
+    rng = np.random.default_rng(2)
+    texts = [" ".join(rng.choice(PROSE.split(), 5)) + (f" insult{i // 2 % 1000}" if i % 2 else "") for i in range(13_000)]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(12_000)], "doc_id long, toxic int")
+    scored = toxicity.score_toxicity(table, labels).where("doc_id >= 12000").collect()
+    assert np.mean([(r.score >= 0.5) == (r.doc_id % 2 == 1) for r in scored]) > 0.93
+
+
 def test_language_model_is_normalised_and_counts_match(docs, nothing):
     from pyspark.sql import functions as F
 
