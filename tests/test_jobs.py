@@ -5,11 +5,12 @@ import math
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from threadscope.functions import text as tx
-from threadscope.operators import keywords
+from threadscope.operators import keywords, search
 from threadscope.plans import jobs, modeling
 from threadscope.plans.jobs import DEFAULT_VERSION
 from threadscope.sources import listing
@@ -219,3 +220,18 @@ def test_cluster_silhouette_matches_numpy(spark, sf001):
             assert got[c][1] == pytest.approx(float(np.mean(per[c])), abs=1e-9)
         else:
             assert got[c] == (0, None)
+
+
+def test_closest_posts_equal_a_plain_search(spark):
+    """Many slices of posts, some with several vectors and some with the same: single precision alone would mix them up."""
+    rng = np.random.default_rng(4)
+    base = rng.normal(size=16)
+    vectors = [[(base + rng.normal(size=16) * 1e-3).tolist() for _ in range(1 + i % 3 // 2)] for i in range(1500)]
+    vectors[1400] = vectors[7]
+    wanted = base + rng.normal(size=(3, 16))
+    posts = spark.createDataFrame(list(enumerate(vectors)), "post_row_id long, vectors array<array<double>>").coalesce(1)
+    found = search._closest(posts, pa.table({"search": range(3), "vector": pa.array([list(w) for w in wanted])}), 5).collect()
+    for s, w in enumerate(wanted):
+        far = [min(round(1 - np.dot(v, w) / np.linalg.norm(v) / np.linalg.norm(w), 12) for v in own) for own in vectors]
+        got = sorted((round(r.distance, 11), r.id) for r in found if r.search == s)
+        assert [i for _, i in got] == [i for _, i in sorted((round(d, 11), i) for i, d in enumerate(far))[:5]]
