@@ -1,6 +1,7 @@
 """Model fits checked against NumPy on small inputs the tests build, and by their laws."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -213,3 +214,10 @@ def test_newest_vectors_come_with_their_titles(spark):
     posts = spark.createDataFrame([(1, "one"), (2, None), (3, "three")], "id long, title string")
     found = vo.vectors_with_titles(spark.createDataFrame(rows, POST_VECTORS), posts, "v", 3).collect()
     assert sorted((r.post_row_id, list(r.vector), r.title) for r in found) == [(2, [2.0], ""), (3, [0.5], "three"), (3, [3.0], "three")]
+
+
+def test_svd_pass_expands_few_rows_at_once():
+    rows = pa.record_batch([pa.array([[1] * n for n in (3, 0, 4, 9, 1, 1, 0)])], names=["idx"])
+    parts = list(md._row_slices(iter([rows, rows.slice(2, 3)]), 5))
+    assert [[len(x) for x in p["idx"].to_pylist()] for p in parts] == [[3, 0], [4], [9], [1, 1, 0], [4], [9], [1]]
+    assert pa.Table.from_batches(parts) == pa.Table.from_batches([rows, rows.slice(2, 3)])
