@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from threadscope.operators import ingest
 from threadscope.sources import listing
 from threadscope.sources.tables import LISTING_PAGES
@@ -114,3 +116,11 @@ def test_forum_stops_on_repeated_cursor_and_cap(spark):
     parsed = listing.parse_pages(pages)
     adm = ingest.admitted_pages(parsed, budget=200, page_cap=2).orderBy("page_id").collect()
     assert [r["page_id"] for r in adm] == [1, 2, 4, 5]
+
+
+def test_pages_of_one_split_are_spread(spark):
+    """One row group is read by one task, though the file has more splits: the other tasks would get nothing."""
+    ids = spark.range(0, 300, 1, 1).union(spark.range(0, 0, 1, 64))
+    pages = ids.select(*[(F.col("id") if f.name == "page_id" else F.lit(None)).cast(f.dataType).alias(f.name) for f in LISTING_PAGES.fields])
+    parsed = listing.parse_pages(pages)
+    assert parsed.count() == 300 and parsed.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 200
