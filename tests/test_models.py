@@ -5,6 +5,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from threadscope.functions import vectors as vx
 from threadscope.operators import models as md
 from threadscope.operators import tfidf
 from threadscope.operators.ranking import global_row_number
@@ -221,3 +222,9 @@ def test_svd_pass_expands_few_rows_at_once():
     parts = list(md._row_slices(iter([rows, rows.slice(2, 3)]), 5))
     assert [[len(x) for x in p["idx"].to_pylist()] for p in parts] == [[3, 0], [4], [9], [1, 1, 0], [4], [9], [1]]
     assert pa.Table.from_batches(parts) == pa.Table.from_batches([rows, rows.slice(2, 3)])
+
+
+def test_unit_length_computes_its_vector_once(spark):
+    """A vector of random numbers only gets unit length when it isn't computed anew for every element."""
+    rows = spark.range(5).select(vx.l2_normalize(F.array(F.rand(1), F.rand(2), F.rand(3))).alias("v")).collect()
+    assert np.allclose([np.linalg.norm(r.v) for r in rows], 1)
