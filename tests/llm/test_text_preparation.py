@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from threadscope.llm import (bpe, decontamination, language_model, licenses, near_duplicates, privacy, quality,
@@ -176,6 +177,20 @@ def test_toxicity_held_out(spark, docs, nothing):
     assert toxicity.score_toxicity(nothing, labels).count() == 0
 
 
+def test_labels_travel_to_the_texts(spark, docs, capsys):
+    """Texts stay where they were read, also when the planner alone would shuffle both sides."""
+    labels = spark.createDataFrame([(3, 1), (5, 0), (5, 1), (6, None)], "doc_id long, toxic int")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        texts = toxicity.labelled_texts(docs, labels, "doc_id", "text", F.col("lang"))
+        texts.explain()
+        assert sorted((r["text"], r["toxic"]) for r in texts.collect()) == [("a", 1), ("a", 1), (PROSE, 0), (PROSE, 1)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "hashpartitioning" not in capsys.readouterr().out
+
+
 def test_toxicity_learns_from_every_label(spark):
     """Made-up texts: each toxic word stands in few of the many labelled documents, and all of them become known."""
     rng = np.random.default_rng(2)
