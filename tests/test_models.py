@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from threadscope.functions import vectors as vx
 from threadscope.operators import models as md
-from threadscope.operators import tfidf
+from threadscope.operators import search, tfidf
 from threadscope.operators.ranking import global_row_number
 from threadscope.plans import modeling
 from threadscope.sources import store
@@ -228,3 +228,25 @@ def test_unit_length_computes_its_vector_once(spark):
     """A vector of random numbers only gets unit length when it isn't computed anew for every element."""
     rows = spark.range(5).select(vx.l2_normalize(F.array(F.rand(1), F.rand(2), F.rand(3))).alias("v")).collect()
     assert np.allclose([np.linalg.norm(r.v) for r in rows], 1)
+
+
+def test_routing_and_projection_handle_many_vectors_at_once(spark, capsys):
+    """Each vector is compared once, not per element and again for every filter on its topic."""
+    rng = np.random.default_rng(1)
+    vectors, centres = rng.normal(size=(50, 4)), rng.normal(size=(3, 4))
+    vectors[7], centres[2] = 0, centres[1]
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "id long, vector array<double>")
+    routed = search.route(df, centres.tolist())
+    got = {r["id"]: r for r in routed.collect()}
+    unit = centres / np.linalg.norm(centres, axis=1, keepdims=True)
+    for i, v in enumerate(vectors):
+        distances = 1 - unit @ v / (np.linalg.norm(v) or 1)
+        assert got[i]["cluster_id"] == (distances[1] < distances[0] - 1e-11) and abs(got[i]["distance"] - distances.min()) < 1e-12
+
+    weights = spark.createDataFrame([(1, 5, 0.5), (1, 9, 2.0), (2, 9, 1.0), (3, 4, 1.0)], "id long, term_idx int, weight double")
+    basis = spark.createDataFrame([(5, [1.0, 0.0]), (9, [0.0, 1.0]), (9, [0.5, 0.0])], "term_idx int, loading array<double>")
+    projected = tfidf.project(weights, basis, "id", 2)
+    assert {r["id"]: r["z"] for r in projected.collect()} == {1: [1.5, 2.0], 2: [0.5, 1.0]}
+    routed.where("cluster_id = 1").explain()
+    projected.explain()
+    assert "lambdafunction" not in capsys.readouterr().out
