@@ -250,3 +250,13 @@ def test_routing_and_projection_handle_many_vectors_at_once(spark, capsys):
     routed.where("cluster_id = 1").explain()
     projected.explain()
     assert "lambdafunction" not in capsys.readouterr().out
+
+
+def test_a_pass_over_many_partitions_runs_few_tasks(spark):
+    tracker = spark.sparkContext.statusTracker()
+    rows = spark.range(600).repartition(60, "id").selectExpr("array(int(id % 3)) AS idx", "array(1.0D) AS w")
+    before = set(tracker.getJobIdsForGroup(None))
+    assert np.allclose(md._gram_pass(rows, np.eye(3)), 200 * np.eye(3))
+    stages = {s for job in set(tracker.getJobIdsForGroup(None)) - before for s in tracker.getJobInfo(job).stageIds}
+    tasks = [info.numTasks for s in stages if (info := tracker.getStageInfo(s))]
+    assert tasks and max(tasks) <= max(spark.sparkContext.defaultParallelism, 8)
