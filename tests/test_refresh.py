@@ -6,7 +6,7 @@ from threadscope.functions import text as tx
 from threadscope.operators import merge
 from threadscope.plans import modeling
 from threadscope.sources import listing, store
-from threadscope.sources.tables import Tables
+from threadscope.sources.tables import CLUSTER_TOPICS, POST_VECTORS, POSTS, Tables
 from threadscope.streaming import refresh
 
 
@@ -68,3 +68,25 @@ def test_refresh_stream_appends_changes_and_labels_posts(spark, sf001, tmp_path)
     posts = refresh.current_posts(spark, root)
     assert posts.join(labels, ["id", "cluster_id"], "left_semi").count() == labels.count()
     assert posts.count() > t.posts.count()
+
+
+def test_a_refit_reads_the_whole_store_only_twice(spark, tmp_path):
+    n, limit, k, root = 300, 120, 3, str(tmp_path)
+    words = F.concat_ws(" ", *[F.concat(F.lit(f"word{c}"), F.char(F.lit(97) + F.col("id") % m)) for c, m in zip("abcd", (3, 5, 7, 11))])
+    made_up = {"id": F.col("id"), "post_id": F.col("id").cast("string"), "forum": F.lit("f"), "title": words, "clean_text": words}
+    rows = spark.range(1, n + 1).select(*[made_up.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in POSTS.fields])
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for b in batches:
+            read.add(b.num_rows)
+            yield b
+
+    topics = modeling.refit_cycle(spark, rows.mapInArrow(counted, POSTS), spark.createDataFrame([], POST_VECTORS),
+                                  spark.createDataFrame([], CLUSTER_TOPICS), root, k=k, embed_limit=limit, cluster_limit=limit,
+                                  write_posts=False)
+    assert read.value == 2 * n
+    assert topics.where("top_terms != ''").count() == k
+    index = store.read_snapshot(spark, f"{root}/topic_index")
+    assert index.agg(F.sum("size")).first()[0] == limit
+    assert index.where(F.size("recent") == 5).count() == k
